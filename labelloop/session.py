@@ -79,6 +79,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A stable folder under the shared checkpoint folder, for tables that outlive a run."""
+    root = _checkpoint_root(spark)
+    return f"{root}/labelloop/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (survives executor loss)."""
     spark = df.sparkSession
