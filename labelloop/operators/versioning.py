@@ -84,15 +84,5 @@ def fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint(table(spark, root, "samples"), ["round_num"])
 
 
-def verify_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    samples = table(spark, root, "samples")
-    manifest = record_manifest(samples, ["round_num"], work_dir(spark, "manifest"))
-    rounds = samples.select("round_num").distinct()
-    same = rounds.select("round_num", F.col("round_num").alias("against_round"))
-    prev = rounds.select("round_num", (F.col("round_num") - 1).alias("against_round")) \
-        .join(rounds.select(F.col("round_num").alias("against_round")), "against_round", "left_semi")
-    return verify_snapshot(samples, manifest, same.unionByName(prev))
-
-
 def diff_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return diff_snapshots(table(spark, root, "samples"))
