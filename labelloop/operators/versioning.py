@@ -86,3 +86,67 @@ def fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return diff_snapshots(table(spark, root, "samples"))
+
+
+STAGES = ["pre-clean", "post-image-clean", "post-label-clean"]
+
+
+def lineage(snapshots: DataFrame, by: str = "round_num") -> DataFrame:
+    """Chain snapshot fingerprints in (round, stage) order with ``previous_hash``.
+
+    ``snapshots`` has ``by``, ``stage``, ``sample_count`` and ``data_hash``;
+    it holds one row per snapshot, so the ordering window is over a small table.
+    """
+    order = F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage"))
+    w = Window.orderBy(F.col(by), order)
+    return snapshots.withColumn("previous_hash", F.lag("data_hash").over(w))
+
+
+def snapshot_stages(samples: DataFrame, payloads: DataFrame,
+                    max_label_removals: int = 100) -> DataFrame:
+    """All rounds' rows at each cleaning stage, with a ``stage`` column.
+
+    ``post-image-clean`` drops rows whose image has any issue; from the second
+    round on, ``post-label-clean`` also drops the round's lowest-id label issues.
+    """
+    from labelloop.operators import images, labels
+
+    bad = images.health_flags(payloads).filter("any_issue").select("image_ref")
+    cols = samples.columns
+    post_image = samples.join(bad, "image_ref", "left_anti").select(*cols)
+    # rounds after the first: a window over the few distinct round numbers
+    rounds = samples.select("round_num").distinct()
+    after_first = rounds.withColumn("_i", F.row_number().over(Window.orderBy("round_num"))) \
+        .filter(F.col("_i") > 1).select("round_num")
+    issues = labels.label_issues(labels.audited_rows(samples), ["round_num"])
+    w = Window.partitionBy("round_num").orderBy("sample_id")
+    removed = issues.select("round_num", "sample_id") \
+        .withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= max_label_removals)
+    later = post_image.join(after_first, "round_num", "left_semi")
+    post_label = later.join(removed, ["round_num", "sample_id"], "left_anti").select(*cols)
+    return samples.withColumn("stage", F.lit(STAGES[0])) \
+        .unionByName(post_image.withColumn("stage", F.lit(STAGES[1]))) \
+        .unionByName(post_label.withColumn("stage", F.lit(STAGES[2])))
+
+
+def snapshot_lineage(samples: DataFrame, payloads: DataFrame, root: str, run_id: str,
+                     max_label_removals: int = 100) -> DataFrame:
+    """Write every (round, stage) snapshot once and chain their fingerprints.
+
+    All snapshots are one write, partitioned by round and stage and tagged
+    with ``run_id``; an existing ``root`` is never overwritten, so a snapshot
+    is immutable.  Fingerprints are computed from the written table.
+    """
+    staged = snapshot_stages(samples, payloads, max_label_removals).withColumn("run_id", F.lit(run_id))
+    staged.write.mode("errorifexists").partitionBy("round_num", "stage").parquet(root)
+    written = samples.sparkSession.read.parquet(root).filter(F.col("run_id") == F.lit(run_id))
+    fp = fingerprint(written.drop("run_id"), ["round_num", "stage"])
+    return lineage(fp.withColumnRenamed("rows", "sample_count")) \
+        .select("round_num", "stage", "sample_count", "data_hash", "previous_hash")
+
+
+def snapshot_lineage_job(spark: SparkSession, root: str) -> DataFrame:
+    import uuid
+    run_id = f"lineage-{uuid.uuid4().hex[:12]}"
+    return snapshot_lineage(table(spark, root, "samples"), table(spark, root, "payloads"),
+                            f"{work_dir(spark, 'lineage')}/snapshots", run_id)
