@@ -1,0 +1 @@
+"""Structured Streaming versions of the routing, metrics and trigger jobs."""
