@@ -111,8 +111,8 @@ def normal_two_sided(z: float | None) -> float | None:
 
 
 # Applied only to the one result row per group and column.
-_chi2_udf = F.udf(chi2_sf, T.DoubleType())
-_normal_udf = F.udf(normal_two_sided, T.DoubleType())
+_chi2_udf = F.udf(lambda stat, df: chi2_sf(stat, df), T.DoubleType())
+_normal_udf = F.udf(lambda z: normal_two_sided(z), T.DoubleType())
 
 
 # --- numeric ECDF statistics ----------------------------------------------------------
@@ -188,18 +188,58 @@ def _next_in_order(df: DataFrame, keys: list[str], bucket: str, order: str,
         .withColumn(out, F.coalesce("_in", "_carry")).drop("_in", "_carry")
 
 
+#: Most reference rows the merged plan may pair with groups (groups x reference values).
+MAX_MERGED_ROWS = 50_000_000
+
+
 def ecdf_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
-                    group_keys: Sequence[str], buckets: int = RANGE_BUCKETS) -> DataFrame:
+                    group_keys: Sequence[str], buckets: int = RANGE_BUCKETS,
+                    max_merged_rows: int = MAX_MERGED_ROWS) -> DataFrame:
     """Exact KS statistic and Wasserstein-1 distance per group.
 
     ``ref`` has ``ref_keys`` and a finite double ``v``; ``cur`` has
     ``group_keys``, ``ref_keys`` and ``v``.  Each group is compared with the
     reference of the same ``ref_keys``.  Returns ``group_keys``, ``ref_keys``,
     ``n``, ``m``, ``ks_d``, ``w1`` (not normalized) and ``ref_std``.
+
+    When the reference value counts paired with their groups stay within
+    ``max_merged_rows`` (checked on the small count tables), both CDFs are
+    taken from one merged running sum per group.  Beyond that the reference
+    is never paired with groups: :func:`ecdf_statistics_asof` looks each
+    current point up in the reference CDF instead.
     """
     rk, gk = list(ref_keys), list(group_keys)
     ref_counts = ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r"))
     cur_counts = cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c"))
+    groups = cur_counts.select(*gk, *rk).distinct()
+    per_ref = ref_counts.groupBy(*rk).agg(F.count(F.lit(1)).alias("_nv"))
+    paired = groups.join(per_ref, rk).agg(F.sum("_nv")).first()[0] or 0
+    if paired > max_merged_rows:
+        return ecdf_statistics_asof(ref, cur, rk, gk, buckets)
+    keys = [*gk, *rk]
+    ref_stats = ref.groupBy(*rk).agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("v").alias("ref_std"))
+    ref_side = groups.join(ref_counts, rk).select(*keys, "v", "r", F.lit(0).cast("bigint").alias("c"))
+    cur_side = cur_counts.select(*keys, "v", F.lit(0).cast("bigint").alias("r"), "c")
+    points = ref_side.unionByName(cur_side).groupBy(*keys, "v").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+    bounds = _range_bounds(cur_counts.select("v").unionByName(ref_counts.select("v")), buckets)
+    points = points.withColumn("_b", _range_bucket(bounds))
+    totals = cur_counts.groupBy(*keys).agg(F.sum("c").alias("m"))
+    cum = bucketed_running_sum(points, keys, "_b", [F.col("v")], ["r", "c"])
+    cum = _next_in_order(cum, keys, "_b", "v", "v", "next_v")
+    cum = cum.join(totals, keys).join(ref_stats, rk)
+    gap = F.abs(F.col("r_cum") / F.col("n") - F.col("c_cum") / F.col("m"))
+    return cum.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("m").alias("m"), F.first("ref_std").alias("ref_std"),
+        F.max(gap).alias("ks_d"),
+        F.sum(F.coalesce(gap * (F.col("next_v") - F.col("v")), F.lit(0.0))).alias("w1"))
+
+
+def ecdf_statistics_asof(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
+                         group_keys: Sequence[str], buckets: int = RANGE_BUCKETS) -> DataFrame:
+    """The same statistics as :func:`ecdf_statistics`, without pairing the reference with groups."""
+    rk, gk = list(ref_keys), list(group_keys)
+    ref_counts = ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r"))
+    cur_counts = cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c"))
     bounds = _range_bounds(ref_counts.select("v").unionByName(cur_counts.select("v")), buckets)
     b = _range_bucket(bounds)
 
