@@ -130,7 +130,8 @@ def read_log_objects(spark: SparkSession, root: str, as_of: str, lookback_days:
     paths = [p for day in days for p in (f"{base}/{day}", f"{base}/date={day}") if _exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], "line_id bigint, object_key string, line string")
-    raw = spark.read.option("pathGlobFilter", "*.jsonl").option("basePath", base).text(paths) \
+    # the two folder layouts must not be read as partition columns
+    raw = spark.read.option("pathGlobFilter", "*.jsonl").option("recursiveFileLookup", "true").text(paths) \
         .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("line"))
     key = F.regexp_replace("_path", r"^.*?(?=(date=)?\d{4}-\d{2}-\d{2}/[^/]+$)", "")
     return raw.select(F.monotonically_increasing_id().alias("line_id"), key.alias("object_key"), "line")
