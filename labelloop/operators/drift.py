@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelloop.functions.ranking import bucketed_running_sum
-from labelloop.session import table
+from labelloop.session import cut_lineage, table
 
 #: Reference size up to which p-value tests are used instead of distances.
 SMALL_REFERENCE = 1000
@@ -122,6 +122,42 @@ def finite(c: str) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
+def _with_reference(df: DataFrame, stats: DataFrame, rk: list[str], how: str = "inner") -> DataFrame:
+    """Attach per-reference statistics.
+
+    With reference keys this is an equi-join on them.  A single reference
+    (no keys) has one statistics row, which travels as literals; joining on a
+    constant key would be planned as a nested-loop join.
+    """
+    if rk:
+        return df.join(stats, rk, how)
+    row = stats.first()
+    if row is None and how == "inner":
+        df = df.filter(F.lit(False))
+    values = [None if row is None else row[c] for c in stats.columns]
+    return df.select("*", *[F.lit(v).cast(stats.schema[c].dataType).alias(c)
+                            for c, v in zip(stats.columns, values)])
+
+
+def _pair_with_groups(groups: DataFrame, ref_counts: DataFrame, rk: list[str],
+                      gk: list[str]) -> DataFrame:
+    """Reference value counts repeated for every group compared with that reference.
+
+    Keyed references join their groups on the keys.  A single reference is
+    repeated over the collected group keys, whose number the caller has
+    checked.
+    """
+    if rk:
+        return groups.join(ref_counts, rk)
+    keys = [tuple(r) for r in groups.collect()]
+    types = {k: groups.schema[k].dataType for k in gk}
+    structs = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(gk, key)]) for key in keys]
+    if not structs:
+        return ref_counts.filter(F.lit(False)).select(*[F.lit(None).cast(types[k]).alias(k) for k in gk],
+                                                      "v", "r")
+    return ref_counts.select(F.explode(F.array(*structs)).alias("_g"), "v", "r").select("_g.*", "v", "r")
+
+
 def _range_bounds(values: DataFrame, buckets: int) -> list[float]:
     qs = [i / buckets for i in range(1, buckets)]
     row = values.agg(F.percentile_approx("v", qs, 10000).alias("q")).first()
@@ -209,16 +245,21 @@ def ecdf_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
     current point up in the reference CDF instead.
     """
     rk, gk = list(ref_keys), list(group_keys)
-    ref_counts = ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r"))
-    cur_counts = cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c"))
+    # value counts are read by several branches: materialize them once
+    ref_counts = cut_lineage(ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r")))
+    cur_counts = cut_lineage(cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c")))
     groups = cur_counts.select(*gk, *rk).distinct()
     per_ref = ref_counts.groupBy(*rk).agg(F.count(F.lit(1)).alias("_nv"))
-    paired = groups.join(per_ref, rk).agg(F.sum("_nv")).first()[0] or 0
+    if rk:
+        paired = groups.join(per_ref, rk).agg(F.sum("_nv")).first()[0] or 0
+    else:
+        paired = groups.count() * ref_counts.count()
+    ref_stats = reference_stats(ref, rk)
     if paired > max_merged_rows:
-        return ecdf_statistics_asof(ref, cur, rk, gk, buckets)
+        return ecdf_statistics_asof(ref_counts, cur_counts, rk, gk, buckets, ref_stats=ref_stats)
     keys = [*gk, *rk]
-    ref_stats = ref.groupBy(*rk).agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("v").alias("ref_std"))
-    ref_side = groups.join(ref_counts, rk).select(*keys, "v", "r", F.lit(0).cast("bigint").alias("c"))
+    ref_side = _pair_with_groups(groups, ref_counts, rk, gk).select(
+        *keys, "v", "r", F.lit(0).cast("bigint").alias("c"))
     cur_side = cur_counts.select(*keys, "v", F.lit(0).cast("bigint").alias("r"), "c")
     points = ref_side.unionByName(cur_side).groupBy(*keys, "v").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
     bounds = _range_bounds(cur_counts.select("v").unionByName(ref_counts.select("v")), buckets)
@@ -226,7 +267,7 @@ def ecdf_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
     totals = cur_counts.groupBy(*keys).agg(F.sum("c").alias("m"))
     cum = bucketed_running_sum(points, keys, "_b", [F.col("v")], ["r", "c"])
     cum = _next_in_order(cum, keys, "_b", "v", "v", "next_v")
-    cum = cum.join(totals, keys).join(ref_stats, rk)
+    cum = _with_reference(cum.join(totals, keys), ref_stats, rk)
     gap = F.abs(F.col("r_cum") / F.col("n") - F.col("c_cum") / F.col("m"))
     return cum.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("m").alias("m"), F.first("ref_std").alias("ref_std"),
@@ -234,19 +275,31 @@ def ecdf_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
         F.sum(F.coalesce(gap * (F.col("next_v") - F.col("v")), F.lit(0.0))).alias("w1"))
 
 
+def reference_stats(ref: DataFrame, rk: list[str]) -> DataFrame:
+    """Size and population standard deviation of each reference."""
+    return ref.groupBy(*rk).agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("v").alias("ref_std"))
+
+
 def ecdf_statistics_asof(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
-                         group_keys: Sequence[str], buckets: int = RANGE_BUCKETS) -> DataFrame:
-    """The same statistics as :func:`ecdf_statistics`, without pairing the reference with groups."""
+                         group_keys: Sequence[str], buckets: int = RANGE_BUCKETS,
+                         ref_stats: DataFrame | None = None) -> DataFrame:
+    """The same statistics as :func:`ecdf_statistics`, without pairing the reference with groups.
+
+    With ``ref_stats`` the inputs are already value counts (``r`` and ``c``)
+    and ``ref_stats`` holds each reference's size and spread.
+    """
     rk, gk = list(ref_keys), list(group_keys)
-    ref_counts = ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r"))
-    cur_counts = cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c"))
+    if ref_stats is not None:
+        ref_counts, cur_counts = ref, cur
+    else:
+        ref_stats = reference_stats(ref, rk)
+        ref_counts = ref.groupBy(*rk, "v").agg(F.count(F.lit(1)).alias("r"))
+        cur_counts = cur.groupBy(*gk, *rk, "v").agg(F.count(F.lit(1)).alias("c"))
     bounds = _range_bounds(ref_counts.select("v").unionByName(cur_counts.select("v")), buckets)
     b = _range_bucket(bounds)
 
-    ref_stats = ref.groupBy(*rk).agg(F.count(F.lit(1)).alias("n"),
-                                     F.stddev_pop("v").alias("ref_std"))
     # reference CDF and running integral I(x) of F_ref at each reference point
-    rc = ref_counts.withColumn("_b", b).join(ref_stats.select(*rk, "n"), rk)
+    rc = _with_reference(ref_counts.withColumn("_b", b), ref_stats.select(*rk, "n"), rk)
     rc = bucketed_running_sum(rc, rk, "_b", [F.col("v")], ["r"])
     rc = _next_in_order(rc, rk, "_b", "v", "v", "next_v")
     rc = rc.withColumn("seg", F.coalesce(
@@ -268,7 +321,7 @@ def ecdf_statistics_asof(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str]
     both = ref_pts.unionByName(cur_pts)
     both = _last_before(both, rk, "_b", [F.col("v"), F.col("_tag")], "_p", "_asof",
                         F.col("_tag") == 0)
-    pts = both.filter(F.col("_tag") == 1).join(ref_stats, rk)
+    pts = _with_reference(both.filter(F.col("_tag") == 1), ref_stats, rk)
     a = pts.select(
         *gk, *rk, "v", "c", "_b", "n", "ref_std",
         F.coalesce(F.col("_asof.r_cum"), F.lit(0)).alias("R_le"),
@@ -300,7 +353,7 @@ def ecdf_statistics_asof(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str]
     lv = _first_after(lv, rk, "_lb", [F.col("level"), F.col("_tag")], "_x", "_cross",
                       F.col("_tag") == 1)
     cross = lv.filter(F.col("_tag") == 0).select(*gk, *rk, "v", "_cross")
-    a = a.join(cross, [*gk, *rk, "v"], "left").join(ref_top, rk, "left")
+    a = _with_reference(a.join(cross, [*gk, *rk, "v"], "left"), ref_top, rk, "left")
 
     c, lvl, Ic = F.col("v"), F.col("lvl"), F.col("I_c")
     r_max, I_max = F.col("r_max"), F.col("I_max")
@@ -357,7 +410,7 @@ def category_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
     ccount = cur.groupBy(*gk, *rk, "cat").agg(F.count(F.lit(1)).alias("cc"))
     keys = [*gk, *rk]
     ctot = ccount.groupBy(*keys).agg(F.sum("cc").alias("m"))
-    j = ccount.join(ctot, keys).join(rcount, [*rk, "cat"], "left").join(rtot, rk)
+    j = _with_reference(ccount.join(ctot, keys).join(rcount, [*rk, "cat"], "left"), rtot, rk)
     P = F.col("rc") / F.col("n")
     Q = F.col("cc") / F.col("m")
     e = F.col("m") * P
@@ -423,18 +476,13 @@ def class_side(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
     return df.filter(c.isNotNull()).select(*keys, text.alias("cat"))
 
 
-def _one_ref(df: DataFrame) -> DataFrame:
-    return df.withColumn("_ref", F.lit(0))
-
-
 # --- jobs --------------------------------------------------------------------------------
 
 def numeric_drift(current: DataFrame, baseline: DataFrame, group: str,
                   col: str = "confidence") -> DataFrame:
     """Both numeric tests per group: rows (group, test, score, drifted, n, m)."""
     stats = numeric_tests(ecdf_statistics(
-        _one_ref(numeric_side(baseline, col)), _one_ref(numeric_side(current, col, [group])),
-        ["_ref"], [group]))
+        numeric_side(baseline, col), numeric_side(current, col, [group]), [], [group]))
     rows = F.explode(F.array(
         F.struct(F.lit("ks").alias("test"), F.col("ks_score").alias("score"),
                  F.col("ks_drifted").alias("drifted")),
@@ -447,8 +495,7 @@ def categorical_drift(current: DataFrame, baseline: DataFrame, group: str,
                       col: str = "predicted_class") -> DataFrame:
     """Chi-square and Jensen-Shannon per group: rows (group, test, score, drifted)."""
     stats = categorical_tests(category_statistics(
-        _one_ref(class_side(baseline, col)), _one_ref(class_side(current, col, [group])),
-        ["_ref"], [group]))
+        class_side(baseline, col), class_side(current, col, [group]), [], [group]))
     rows = F.explode(F.array(
         F.struct(F.lit("chi_square").alias("test"), F.col("chi_score").alias("score"),
                  F.col("chi_drifted").alias("drifted")),
@@ -465,12 +512,10 @@ def detect_drift(current: DataFrame, baseline: DataFrame, group: str,
     The test per column follows the reference's non-null count.
     """
     num = numeric_tests(ecdf_statistics(
-        _one_ref(numeric_side(baseline, "confidence")),
-        _one_ref(numeric_side(current, "confidence", [group])), ["_ref"], [group]),
+        numeric_side(baseline, "confidence"), numeric_side(current, "confidence", [group]), [], [group]),
         small_reference)
     cat = categorical_tests(category_statistics(
-        _one_ref(class_side(baseline, "predicted_class")),
-        _one_ref(class_side(current, "predicted_class", [group])), ["_ref"], [group]),
+        class_side(baseline, "predicted_class"), class_side(current, "predicted_class", [group]), [], [group]),
         small_reference=small_reference)
     conf = num.select(group, F.col("numeric_test").alias("confidence_test"),
                       F.when(F.col("numeric_test") == "ks", F.col("ks_score"))

@@ -19,9 +19,9 @@ def brute(ref, cur):
 
 
 def _frames(spark, ref, groups):
-    r = spark.createDataFrame([(float(v),) for v in ref], "v double").withColumn("_ref", F.lit(0))
-    c = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double") \
-        .withColumn("_ref", F.lit(0))
+    r = spark.createDataFrame([(float(v),) for v in ref], "v double")
+    c = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double")
+
     return r, c
 
 
@@ -32,7 +32,7 @@ def test_ecdf_statistics_match_brute_force(spark, merged_limit):
     groups = {"same": ref.copy(), "shift": np.round(rng.normal(0.6, 0.1, 200), 2),
               "tiny": np.array([0.5]), "wide": np.round(rng.uniform(-1, 2, 150), 3)}
     r, c = _frames(spark, ref, groups)
-    out = {row["g"]: row for row in drift.ecdf_statistics(r, c, ["_ref"], ["g"],
+    out = {row["g"]: row for row in drift.ecdf_statistics(r, c, [], ["g"],
                                                            max_merged_rows=merged_limit).collect()}
     for g, vs in groups.items():
         d, w = brute(ref, vs)
@@ -46,7 +46,7 @@ def test_identical_and_shifted(spark):
     base = rng.normal(0, 1, 60)
     groups = {"same": base, "far": base + 10}
     r, c = _frames(spark, base, groups)
-    stats = drift.numeric_tests(drift.ecdf_statistics(r, c, ["_ref"], ["g"]))
+    stats = drift.numeric_tests(drift.ecdf_statistics(r, c, [], ["g"]))
     out = {row["g"]: row for row in stats.collect()}
     assert out["same"]["ks_score"] == pytest.approx(1.0) and not out["same"]["ks_drifted"]
     assert out["far"]["ks_drifted"] and out["far"]["w_drifted"]
@@ -68,9 +68,9 @@ def test_chi_square_survival():
 
 
 def test_unseen_category_gives_zero_p(spark):
-    ref = spark.createDataFrame([("1",)] * 50 + [("2",)] * 50, "cat string").withColumn("_ref", F.lit(0))
-    cur = spark.createDataFrame([("d", "1")] * 50 + [("d", "3")] * 1, "g string, cat string").withColumn("_ref", F.lit(0))
-    row = drift.categorical_tests(drift.category_statistics(ref, cur, ["_ref"], ["g"])).first()
+    ref = spark.createDataFrame([("1",)] * 50 + [("2",)] * 50, "cat string")
+    cur = spark.createDataFrame([("d", "1")] * 50 + [("d", "3")] * 1, "g string, cat string")
+    row = drift.categorical_tests(drift.category_statistics(ref, cur, [], ["g"])).first()
     assert row["chi_score"] == 0.0 and row["chi_drifted"]
 
 
