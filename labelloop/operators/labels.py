@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labelloop.functions.ranking import bucketed_row_number
 from labelloop.functions.scoring import argmax
-from labelloop.session import table, work_dir
+from labelloop.session import cut_lineage, table, work_dir
 
 CLASSES = 10
 TOLERANCE = 1e-9
@@ -104,8 +104,10 @@ def confident_joint(rows: DataFrame, by: Sequence[str] = (), classes: int = CLAS
     exact shares, then the leftover units to the largest remainders, ties to
     the lowest ``j``.  Only non-zero cells are returned.
     """
-    by = list(by)
-    scored = with_likely_class(rows, by, classes)
+    return _calibrated(with_likely_class(rows, list(by), classes), list(by))
+
+
+def _calibrated(scored: DataFrame, by: list[str]) -> DataFrame:
     n_i = scored.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n_i"))
     raw = scored.filter(F.col("true_label").isNotNull()) \
         .groupBy(*by, F.col("label").alias("given_label"), "true_label", "thresholds") \
@@ -138,17 +140,18 @@ def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES
     """
     by = list(by)
     p = F.col("probabilities")
-    base = rows.select(*by, "sample_id", "label", "probabilities")
     not_argmax = argmax(p) != F.col("label")
     if filter_by == "predicted_neq_given":
-        flagged = base.filter(not_argmax)
+        flagged = rows.select(*by, "sample_id", "label", "probabilities").filter(not_argmax)
         return flagged.select(*by, "sample_id", "label", F.get(p, F.col("label")).alias("quality"))
     if filter_by != "prune_by_noise_rate":
         raise ValueError(f"unknown filter_by {filter_by!r}")
-    cj = confident_joint(rows, by, classes).filter(F.col("given_label") != F.col("true_label"))
+    # the scored rows feed the counts, the quotas' expansion and the final pick
+    base = cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by, classes))
+    cj = _calibrated(base, by).filter(F.col("given_label") != F.col("true_label"))
     quotas = cj.groupBy(*by, F.col("given_label").alias("label")).agg(
         F.map_from_entries(F.collect_list(F.struct("true_label", "count"))).alias("quota"))
-    expanded = base.join(F.broadcast(quotas), [*by, "label"]) \
+    expanded = base.drop("thresholds", "true_label").join(F.broadcast(quotas), [*by, "label"]) \
         .select(*by, "sample_id", "label", "probabilities",
                 F.explode(F.map_keys("quota")).alias("j"), "quota") \
         .withColumn("limit", F.element_at("quota", F.col("j"))) \
