@@ -6,11 +6,11 @@ Pearson's chi-square (or a pooled two-proportion z-test for two categories)
 and the Jensen-Shannon distance.  Small references (``n <= 1000``) use the
 p-value tests, larger ones the distances.
 
-Both ECDF statistics are computed exactly without copying the reference
+Both ECDF statistics are computed exactly without copying the baseline
 into every group and without a window over a whole group:
 
 * values are reduced to value counts first (map-side partial aggregation);
-* the reference CDF and its running integral ``I(x)`` are built once per
+* the baseline CDF and its running integral ``I(x)`` are built once per
   reference, with running sums inside value-range buckets plus per-bucket
   offsets;
 * every current point looks up the last reference point at or below it
@@ -238,11 +238,11 @@ def ecdf_statistics(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
     reference of the same ``ref_keys``.  Returns ``group_keys``, ``ref_keys``,
     ``n``, ``m``, ``ks_d``, ``w1`` (not normalized) and ``ref_std``.
 
-    When the reference value counts paired with their groups stay within
+    When the baseline value counts paired with their groups stay within
     ``max_merged_rows`` (checked on the small count tables), both CDFs are
-    taken from one merged running sum per group.  Beyond that the reference
+    taken from one merged running sum per group.  Beyond that the baseline
     is never paired with groups: :func:`ecdf_statistics_asof` looks each
-    current point up in the reference CDF instead.
+    current point up in the baseline CDF instead.
     """
     rk, gk = list(ref_keys), list(group_keys)
     # value counts are read by several branches: materialize them once
@@ -283,7 +283,7 @@ def reference_stats(ref: DataFrame, rk: list[str]) -> DataFrame:
 def ecdf_statistics_asof(ref: DataFrame, cur: DataFrame, ref_keys: Sequence[str],
                          group_keys: Sequence[str], buckets: int = RANGE_BUCKETS,
                          ref_stats: DataFrame | None = None) -> DataFrame:
-    """The same statistics as :func:`ecdf_statistics`, without pairing the reference with groups.
+    """The same statistics as :func:`ecdf_statistics`, without pairing the baseline with groups.
 
     With ``ref_stats`` the inputs are already value counts (``r`` and ``c``)
     and ``ref_stats`` holds each reference's size and spread.
@@ -509,7 +509,7 @@ def detect_drift(current: DataFrame, baseline: DataFrame, group: str,
                  small_reference: int = SMALL_REFERENCE) -> DataFrame:
     """Per group: the test and score of each column, drifted share and the decision.
 
-    The test per column follows the reference's non-null count.
+    The test per column follows the baseline's non-null count.
     """
     num = numeric_tests(ecdf_statistics(
         numeric_side(baseline, "confidence"), numeric_side(current, "confidence", [group]), [], [group]),

@@ -3,7 +3,7 @@
 Signature and size checks are column expressions on the first bytes.  The
 pixel statistics (luma percentiles, histogram entropy, Laplacian spread) and
 the perceptual hash need array arithmetic per image, so they run in one
-Arrow-batched ``mapInArrow`` pass with NumPy over just the reference, the
+Arrow-batched ``mapInArrow`` pass with NumPy over just the image ref, the
 dimensions and the decoded pixels; flags and group statistics are Spark
 expressions and aggregates again.
 """
