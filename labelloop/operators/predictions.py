@@ -111,7 +111,7 @@ def score_histogram(predictions: DataFrame) -> DataFrame:
     """Cumulative ``<=`` buckets with count and sum for confidence and uncertainty.
 
     One aggregation pass computes every bucket (partial aggregates per task),
-    then the single result row is unpivoted.
+    then the single result row is exploded into one row per bucket.
     """
     rows = distinct_predictions(predictions, "confidence", "uncertainty_score")
     specs = [("confidence", "confidence", CONFIDENCE_BOUNDS),
@@ -125,15 +125,12 @@ def score_histogram(predictions: DataFrame) -> DataFrame:
             stack.append((metric, _bound_text(b), f"c{i}_{j}", i))
         stack.append((metric, "+Inf", f"n{i}", i))
     wide = rows.agg(*aggs)
-    parts = [
-        wide.select(F.lit(m).alias("metric"), F.lit(le).alias("le"),
-                    F.col(c).alias("cumulative"), F.col(f"n{i}").alias("total_count"),
-                    F.coalesce(F.col(f"s{i}"), F.lit(0.0)).alias("total_sum"))
-        for m, le, c, i in stack]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(le).alias("le"), F.col(c).alias("cumulative"),
+                 F.col(f"n{i}").alias("total_count"),
+                 F.coalesce(F.col(f"s{i}"), F.lit(0.0)).alias("total_sum"))
+        for m, le, c, i in stack]))
+    return wide.select(entries.alias("e")).select("e.*")
 
 
 # --- selection --------------------------------------------------------------

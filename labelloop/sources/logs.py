@@ -34,12 +34,16 @@ def date_window(as_of: str, lookback_days: int) -> tuple[str, str]:
     return (end - dt.timedelta(days=lookback_days - 1)).isoformat(), end.isoformat()
 
 
-def select_objects(lines: DataFrame, as_of: str, lookback_days: int = 1) -> DataFrame:
-    """Lines of ``.jsonl`` objects whose date folder is in the window, with that ``date``."""
+def select_objects(lines: DataFrame, as_of: str, lookback_days: int = 1,
+                   suffixes: tuple[str, ...] = (".jsonl",)) -> DataFrame:
+    """Lines of log objects (by suffix) whose date folder is in the window, with that ``date``."""
     start, end = date_window(as_of, lookback_days)
     folder = F.regexp_extract("object_key", DATE_FOLDER, 1)
     d = F.when(folder != "", folder).cast("date")
-    return lines.filter(F.col("object_key").endswith(".jsonl")).withColumn("date", d) \
+    is_log = F.lit(False)
+    for suffix in suffixes:
+        is_log = is_log | F.col("object_key").endswith(suffix)
+    return lines.filter(is_log).withColumn("date", d) \
         .filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
@@ -117,8 +121,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_log_objects(spark: SparkSession, root: str, as_of: str, lookback_days: int = 1) -> DataFrame:
-    """Raw lines of the ``.jsonl`` objects under ``root`` for the window, both folder layouts.
+def read_log_objects(spark: SparkSession, root: str, as_of: str, lookback_days: int = 1,
+                     pattern: str = "*.jsonl") -> DataFrame:
+    """Raw lines of the log objects (``pattern``) under ``root`` for the window, both folder layouts.
 
     Only the window's date folders are listed; days without a folder are
     skipped.  ``object_key`` is the path below ``root``.
@@ -131,7 +136,7 @@ def read_log_objects(spark: SparkSession, root: str, as_of: str, lookback_days:
     if not paths:
         return spark.createDataFrame([], "line_id bigint, object_key string, line string")
     # the two folder layouts must not be read as partition columns
-    raw = spark.read.option("pathGlobFilter", "*.jsonl").option("recursiveFileLookup", "true").text(paths) \
+    raw = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(paths) \
         .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("line"))
     key = F.regexp_replace("_path", r"^.*?(?=(date=)?\d{4}-\d{2}-\d{2}/[^/]+$)", "")
     return raw.select(F.monotonically_increasing_id().alias("line_id"), key.alias("object_key"), "line")
