@@ -51,3 +51,29 @@ def test_label_counts_gate(spark, counts, existing, reason):
     df = spark.createDataFrame(rows, "label string").withColumn("g", F.lit(1))
     out = assembly.label_counts_gate(df, ["g"], existing).first()
     assert out["reason_code"] == reason and out["passed"] == (reason is None)
+
+
+def _train_size(n):
+    t = max(1, int(n * 0.8))
+    return n - 1 if t == n and n > 1 else t
+
+
+def test_training_set_sizes_per_label(spark):
+    from conftest import sf
+    out = assembly.training_set_build_job(spark, sf("0.01"))
+    counts = {}
+    for r in out.groupBy("label", "split").count().collect():
+        counts.setdefault(r["label"], {})[r["split"]] = r["count"]
+    assert counts
+    for label, c in counts.items():
+        n = c.get("train", 0) + c.get("val", 0)
+        assert c.get("train", 0) == _train_size(n), label
+
+
+def test_stratified_split_job_sizes(spark):
+    from conftest import sf
+    out = assembly.stratified_split_job(spark, sf("0.01"))
+    rows = out.groupBy("class_name").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("t"))
+    for r in rows.collect():
+        assert r["t"] == _train_size(r["n"])
+    assert out.count() == out.select("sample_id").distinct().count()

@@ -44,3 +44,16 @@ def test_p99_is_an_observed_value(spark):
     rows += [(200, "inference-canary", "/predict", 200, 1.0)]
     out = serving.canary_gate(_requests(spark, rows)).first()
     assert out["champion_p99"] == 98.0 and out["canary_p99"] == 1.0
+
+
+def test_approximate_quantiles_bounded_rank_error(spark):
+    from conftest import sf
+    from labelloop.session import table
+    requests = table(spark, sf("0.01"), "requests")
+    approx = serving.latency_quantiles_approx(requests, accuracy=1000)
+    rows = requests.filter((F.col("handler") == "/predict") & F.col("duration_s").isNotNull()) \
+        .withColumn("hour_start", F.window("ts", "1 hour").start)
+    ranked = rows.join(approx, ["job", "hour_start"]).groupBy("job", "hour_start", "requests").agg(
+        F.count_if(F.col("duration_s") <= F.col("p95")).alias("below"))
+    for r in ranked.collect():
+        assert abs(r["below"] - 0.95 * r["requests"]) <= r["requests"] / 1000 + 1
