@@ -291,12 +291,13 @@ def cleaning_rounds(dataset: DataFrame, payloads: DataFrame, root: str, rounds:
     bad = cut_lineage(images.health_flags(payloads).filter("any_issue").select("image_ref"))
     current = dataset.select("sample_id", "image_ref", "class_name", "label", "features")
     results, best, champion, previous = [], None, None, None
+    before = current.count()
     for r in range(1, rounds + 1):
-        before = current.count()
-        kept = current.join(bad, "image_ref", "left_anti").select(*current.columns)
-        split = assembly.stratified_split(kept, "class_name", ["sample_id"], 0.8, seed)
+        kept = cut_lineage(current.join(bad, "image_ref", "left_anti").select(*current.columns))
+        n_kept = kept.count()
+        split = cut_lineage(assembly.stratified_split(kept, "class_name", ["sample_id"], 0.8, seed))
         model = training.fit_classifier(split.filter(F.col("split") == "train"))
-        scored = training.score(model, split, f"cleaning-{r}")
+        scored = cut_lineage(training.score(model, split, f"cleaning-{r}"))
         m = _split_metrics(scored)
         val_acc = m["val"]["accuracy"] if "val" in m else None
         cleaned = kept
@@ -308,20 +309,20 @@ def cleaning_rounds(dataset: DataFrame, payloads: DataFrame, root: str, rounds:
         path = f"{root}/round={r}"
         cleaned.write.mode("errorifexists").parquet(path)
         cleaned = spark.read.parquet(path)
-        after, n_kept = cleaned.count(), kept.count()
+        after = cleaned.count()
         fp = versioning.fingerprint(cleaned.withColumn("_r", F.lit(r)), ["_r"]).first()
         probs = scored.select(F.lit(r).alias("round_num"), "probabilities")
         share = None
         if previous is not None:
             d = drift.round_drift(previous.unionByName(probs))
             share = d.agg(F.avg(F.col("drifted").cast("double"))).first()[0]
-        previous = cut_lineage(probs)
+        previous = probs
         promoted = val_acc is not None and (best is None or val_acc > best)
         if promoted:
             best, champion = val_acc, r
         results.append((r, before, before - n_kept, n_kept - after, after, val_acc,
                         fp["data_hash"] if fp else None, share, promoted, champion))
-        current = cleaned
+        current, before = cleaned, after
     return spark.createDataFrame(results, CLEANING_SCHEMA)
 
 
