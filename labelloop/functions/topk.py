@@ -1,61 +1,31 @@
-"""Top-k of distinct keys with a partition-local pre-selection.
-
-The global top ``k`` distinct keys are always inside the top ``k`` distinct
-keys of every partition that holds them (at most ``k - 1`` keys can outrank a
-key anywhere), so each partition first keeps only its own top ``k`` per group
-in an Arrow-batched pass.  Only ``k`` rows per group and partition are then
-shuffled for the exact final ranking, instead of every key.
+"""Top-k of distinct keys, limited before the shuffle.
+
+Rows that share a key are identical copies, so ``dense_rank`` over
+``(score desc, key)`` gives every copy of a key the same rank and counts
+each key once.  Spark plans a filter ``dense_rank <= k`` as a partial
+``WindowGroupLimit`` in every map task followed by a final one after the
+exchange, so only ``k`` keys per group and task cross the shuffle instead of
+every row, and the whole step stays in generated JVM code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _local_top(key: str, score: str, by: Sequence[str], k: int):
-    by = list(by)
-
-    def keep(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates(subset=[key])
-        frame = frame.sort_values([*by, score, key],
-                                  ascending=[True] * len(by) + [False, True],
-                                  kind="mergesort")
-        if by:
-            return frame.groupby(by, sort=False, dropna=False).head(k)
-        return frame.head(k)
-
-    def run(batches):
-        kept = None
-        for batch in batches:
-            frame = batch.to_pandas()
-            kept = keep(frame if kept is None else pd.concat([kept, frame], ignore_index=True))
-        if kept is not None and len(kept):
-            yield pa.RecordBatch.from_pandas(kept, preserve_index=False)
-
-    return run
-
-
 def top_k_distinct(df: DataFrame, key: str, score: str, k: int,
                    by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """Rows of the top ``k`` distinct ``key`` per ``by`` group, by ``score`` desc then ``key``.
 
     Rows that share ``key`` must be identical.  ``score`` must not be null.
-    Adds ``rank`` from 1.
+    Adds ``rank`` from 1; each key appears once.
     """
     by = list(by)
     if k <= 0:
         return df.limit(0).withColumn(rank, F.lit(None).cast("int"))
-    pre = df.mapInArrow(_local_top(key, score, by, k), df.schema)
-    distinct = pre.dropDuplicates([key])
-    if not by:
-        top = distinct.orderBy(F.desc(score), F.asc(key)).limit(k)
-        w = Window.orderBy(F.desc(score), F.asc(key))
-        return top.withColumn(rank, F.row_number().over(w).cast("int"))
     w = Window.partitionBy(*by).orderBy(F.desc(score), F.asc(key))
-    return distinct.withColumn(rank, F.row_number().over(w).cast("int")) \
-        .filter(F.col(rank) <= k)
+    limited = df.withColumn(rank, F.dense_rank().over(w).cast("int")).filter(F.col(rank) <= k)
+    return limited.dropDuplicates([*by, key])
