@@ -1,24 +1,13 @@
-"""Shared Spark session and test-data location.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1``; it has no default.
-"""
+"""Shared Spark session for the tests."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from labelloop.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def sf(scale: str) -> str:
-    return os.path.join(DATA_DIR, f"sf{scale}")
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -59,7 +59,7 @@ def _train_size(n):
 
 
 def test_training_set_sizes_per_label(spark):
-    from conftest import sf
+    from tables import sf
     out = assembly.training_set_build_job(spark, sf("0.01"))
     counts = {}
     for r in out.groupBy("label", "split").count().collect():
@@ -71,7 +71,7 @@ def test_training_set_sizes_per_label(spark):
 
 
 def test_stratified_split_job_sizes(spark):
-    from conftest import sf
+    from tables import sf
     out = assembly.stratified_split_job(spark, sf("0.01"))
     rows = out.groupBy("class_name").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("t"))
     for r in rows.collect():

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import sf
+from tables import sf
 from labelloop.operators import images, transforms, versioning
 from labelloop.session import table
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 import labelloop
-from conftest import sf
+from tables import sf
 from oracle import assert_same
 
 ROOT = Path(labelloop.__file__).resolve().parent

@@ -47,7 +47,7 @@ def test_p99_is_an_observed_value(spark):
 
 
 def test_approximate_quantiles_bounded_rank_error(spark):
-    from conftest import sf
+    from tables import sf
     from labelloop.session import table
     requests = table(spark, sf("0.01"), "requests")
     approx = serving.latency_quantiles_approx(requests, accuracy=1000)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf
+from tables import sf
 from labelloop.operators import training
 from labelloop.session import table
 
