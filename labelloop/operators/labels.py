@@ -128,41 +128,74 @@ def _calibrated(scored: DataFrame, by: list[str]) -> DataFrame:
         F.get("thresholds", F.col("true_label")).alias("threshold"))
 
 
+FILTERS = ("prune_by_noise_rate", "prune_by_class", "both", "confident_learning", "predicted_neq_given")
+#: Buckets of the label quality ``p[label]`` in [0, 1], for ranking inside a class.
+QUALITY_BUCKETS = 64
+
+
+def _noise_rate_picks(base: DataFrame, cj: DataFrame, by: list[str]) -> DataFrame:
+    """Per off-diagonal cell ``(i, j)``, the ``C[i][j]`` rows labelled ``i`` with the largest ``p[j] - p[i]``."""
+    p = F.col("probabilities")
+    quotas = cj.groupBy(*by, F.col("given_label").alias("label")).agg(
+        F.map_from_entries(F.collect_list(F.struct("true_label", "count"))).alias("quota"))
+    expanded = base.drop("thresholds", "true_label").join(F.broadcast(quotas), [*by, "label"]) \
+        .select(*by, "sample_id", "label", "probabilities",
+                F.explode(F.map_keys("quota")).alias("j"), "quota") \
+        .withColumn("limit", F.element_at("quota", F.col("j"))) \
+        .withColumn("margin", F.get(p, F.col("j")) - F.get(p, F.col("label")))
+    bucket = F.least(F.floor((F.lit(1.0) - F.col("margin")) * F.lit(MARGIN_BUCKETS / 2.0)),
+                     F.lit(MARGIN_BUCKETS - 1)).cast("int")
+    ranked = bucketed_row_number(expanded, [*by, "label", "j"], bucket,
+                                 [F.desc("margin"), F.asc("sample_id")])
+    return ranked.filter(F.col("rank") <= F.col("limit")).select(*by, "sample_id").distinct()
+
+
+def _class_picks(base: DataFrame, cj: DataFrame, by: list[str]) -> DataFrame:
+    """Per label, as many lowest-quality rows as its off-diagonal total (ties to the lower id)."""
+    quality = F.get("probabilities", F.col("label"))
+    totals = cj.groupBy(*by, F.col("given_label").alias("label")).agg(F.sum("count").alias("limit"))
+    rows = base.select(*by, "sample_id", "label", quality.alias("q")).join(F.broadcast(totals), [*by, "label"])
+    bucket = F.least(F.floor(F.col("q") * F.lit(QUALITY_BUCKETS)), F.lit(QUALITY_BUCKETS - 1)).cast("int")
+    ranked = bucketed_row_number(rows, [*by, "label"], bucket, [F.asc("q"), F.asc("sample_id")])
+    return ranked.filter(F.col("rank") <= F.col("limit")).select(*by, "sample_id")
+
+
 def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES,
                  filter_by: str = "prune_by_noise_rate") -> DataFrame:
     """Rows whose given label is likely wrong: ``(*by, sample_id, label, quality)``.
 
     ``prune_by_noise_rate`` takes, per off-diagonal cell ``(i, j)``, the
     ``C[i][j]`` rows labelled ``i`` with the largest ``p[j] - p[i]`` (ties to
-    the lower ``sample_id``); ``predicted_neq_given`` flags rows whose argmax
-    differs from the label.  A row whose argmax equals its label is never
-    flagged.
+    the lower ``sample_id``); ``prune_by_class`` takes, per label, as many
+    lowest-quality rows as the label's off-diagonal total; ``both`` is their
+    intersection; ``confident_learning`` flags the rows counted off the
+    diagonal of the confident joint; ``predicted_neq_given`` flags rows whose
+    argmax differs from the label.  A row whose argmax equals its label is
+    never flagged.
     """
     by = list(by)
+    if filter_by not in FILTERS:
+        raise ValueError(f"unknown filter_by {filter_by!r}; expected one of {FILTERS}")
     p = F.col("probabilities")
     not_argmax = argmax(p) != F.col("label")
+    quality = F.get(p, F.col("label")).alias("quality")
     if filter_by == "predicted_neq_given":
         flagged = rows.select(*by, "sample_id", "label", "probabilities").filter(not_argmax)
-        return flagged.select(*by, "sample_id", "label", F.get(p, F.col("label")).alias("quality"))
-    if filter_by != "prune_by_noise_rate":
-        raise ValueError(f"unknown filter_by {filter_by!r}")
+        return flagged.select(*by, "sample_id", "label", quality)
     # the scored rows feed the counts, the quotas' expansion and the final pick
     base = cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by, classes))
+    if filter_by == "confident_learning":
+        off = base.filter(F.col("true_label").isNotNull() & (F.col("true_label") != F.col("label")))
+        return off.filter(not_argmax).select(*by, "sample_id", "label", quality)
     cj = _calibrated(base, by).filter(F.col("given_label") != F.col("true_label"))
-    quotas = cj.groupBy(*by, F.col("given_label").alias("label")).agg(
-        F.map_from_entries(F.collect_list(F.struct("true_label", "count"))).alias("quota"))
-    expanded = base.drop("thresholds", "true_label").join(F.broadcast(quotas), [*by, "label"]) \
-        .select(*by, "sample_id", "label", "probabilities",
-                F.explode(F.map_keys("quota")).alias("j"), "quota") \
-        .withColumn("limit", F.element_at("quota", F.col("j"))) \
-        .withColumn("margin", F.get(p, F.col("j")) - F.get(p, F.col("label")))
-    bucket = F.least(F.floor((F.lit(1.0) - F.col("margin")) * F.lit(MARGIN_BUCKETS / 2.0)),
-                     F.lit(MARGIN_BUCKETS - 1)).cast("int")
-    ranked = bucketed_row_number(expanded, [*by, "label", "j"], bucket,
-                                 [F.desc("margin"), F.asc("sample_id")])
-    taken = ranked.filter(F.col("rank") <= F.col("limit")).select(*by, "sample_id").distinct()
+    if filter_by == "prune_by_noise_rate":
+        taken = _noise_rate_picks(base, cj, by)
+    elif filter_by == "prune_by_class":
+        taken = _class_picks(base, cj, by)
+    else:
+        taken = _noise_rate_picks(base, cj, by).join(_class_picks(base, cj, by), [*by, "sample_id"], "left_semi")
     flagged = base.join(taken, [*by, "sample_id"], "left_semi").filter(not_argmax)
-    return flagged.select(*by, "sample_id", "label", F.get(p, F.col("label")).alias("quality"))
+    return flagged.select(*by, "sample_id", "label", quality)
 
 
 def label_report(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
@@ -180,16 +213,23 @@ def label_report(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
 
 
 def drop_label_issues(samples: DataFrame, round_num: int, max_remove: int = 100,
-                      report_path: str | None = None) -> DataFrame:
-    """The round's rows without its ``max_remove`` lowest-id flagged samples.
+                      report_path: str | None = None, order: str = "id") -> DataFrame:
+    """The round's rows without ``max_remove`` of its flagged samples.
 
-    Removal follows id order, not severity.  The removed count is written to
-    ``report_path`` when given.
+    By default removal follows id order, not severity; ``order="quality"``
+    removes the lowest-quality issues first (ties to the lower id).  The
+    removed count is written to ``report_path`` when given.
     """
     round_rows = samples.filter(F.col("round_num") == F.lit(round_num))
     rows = audited_rows(round_rows)
     validate_probabilities(rows)
-    flagged = label_issues(rows).select("sample_id").orderBy("sample_id").limit(max_remove)
+    issues = label_issues(rows)
+    if order == "id":
+        flagged = issues.select("sample_id").orderBy("sample_id").limit(max_remove)
+    elif order == "quality":
+        flagged = issues.orderBy("quality", "sample_id").limit(max_remove).select("sample_id")
+    else:
+        raise ValueError(f"unknown removal order {order!r}")
     if report_path:
         spark = samples.sparkSession
         removed = flagged.count()

@@ -62,3 +62,68 @@ def test_removal_follows_id_order(spark):
     flagged = sorted(r["sample_id"] for r in labels.label_issues(labels.audited_rows(samples, 1), classes=3).collect())
     kept = {r["sample_id"] for r in labels.drop_label_issues(samples, 1, max_remove=3).collect()}
     assert not kept & set(flagged[:3]) and set(flagged[3:]) <= kept and 999 in kept
+
+
+def _brute_modes(rows, k):
+    import numpy as np
+    ids = np.array([r[0] for r in rows])
+    y = np.array([r[1] for r in rows])
+    p = np.array([r[2] for r in rows])
+    t = np.array([p[y == j, j].mean() for j in range(k)])
+    ok = p >= t - 1e-9
+    masked = np.where(ok, p, -1.0)
+    true = np.where(ok.any(axis=1), masked.argmax(axis=1), -1)
+    C = np.zeros((k, k), int)
+    for i in range(k):
+        for j in range(k):
+            C[i, j] = ((y == i) & (true == j)).sum()
+    cal = np.zeros_like(C)
+    for i in range(k):
+        n_i, s_i = (y == i).sum(), C[i].sum()
+        if s_i == 0:
+            continue
+        base = (n_i * C[i]) // s_i
+        rem = (n_i * C[i]) % s_i
+        left = n_i - base.sum()
+        order = sorted(range(k), key=lambda j: (-rem[j], j))
+        for j in order[:left]:
+            base[j] += 1
+        cal[i] = base
+    not_argmax = p.argmax(axis=1) != y
+    noise = set()
+    for i in range(k):
+        for j in range(k):
+            if i != j and cal[i, j] > 0:
+                idx = np.where(y == i)[0]
+                order = sorted(idx, key=lambda r: (-(p[r, j] - p[r, i]), ids[r]))
+                noise |= set(order[:cal[i, j]])
+    by_class = set()
+    for i in range(k):
+        idx = np.where(y == i)[0]
+        order = sorted(idx, key=lambda r: (p[r, i], ids[r]))
+        by_class |= set(order[:cal[i].sum() - cal[i, i]])
+    cl = set(np.where((true >= 0) & (true != y))[0])
+
+    def keep(s):
+        return {int(ids[r]) for r in s if not_argmax[r]}
+
+    return {"prune_by_noise_rate": keep(noise), "prune_by_class": keep(by_class),
+            "both": keep(noise & by_class), "confident_learning": keep(cl),
+            "predicted_neq_given": {int(ids[r]) for r in range(len(ids)) if not_argmax[r]}}
+
+
+@pytest.mark.parametrize("mode", list(labels.FILTERS))
+def test_every_mode_matches_brute_force(spark, mode):
+    import numpy as np
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(300):
+        y = int(rng.integers(0, 4))
+        p = rng.dirichlet(np.ones(4) * 0.7)
+        p[y] += 0.6
+        p = p / p.sum()
+        given = int(rng.integers(0, 4)) if i % 5 == 0 else y
+        rows.append((i, given, [float(x) for x in p]))
+    df = spark.createDataFrame(rows, "sample_id bigint, label int, probabilities array<double>")
+    got = {r["sample_id"] for r in labels.label_issues(df, classes=4, filter_by=mode).collect()}
+    assert got == _brute_modes(rows, 4)[mode]
