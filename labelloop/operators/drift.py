@@ -667,3 +667,74 @@ def drift_report_job(spark: SparkSession, root: str, as_of: str = "2026-03-30")
     preds = table(spark, root, "predictions").filter(F.to_date("logged_at") == F.lit(as_of).cast("date"))
     cur = current_predictions(preds, F.to_date("logged_at"), "day")
     return drift_report(cur, table(spark, root, "drift_baseline"), as_of, work_dir(spark, "drift-report"))
+
+
+#: Columns with at most this many distinct values are compared as categories.
+CATEGORICAL_MAX_DISTINCT = 5
+
+
+def column_kinds(baseline: DataFrame, columns: Sequence[str],
+                 max_distinct: int = CATEGORICAL_MAX_DISTINCT) -> dict[str, str]:
+    """``numeric`` or ``categorical`` per column: not numeric, or few distinct values, is categorical.
+
+    One aggregation estimates every numeric column's distinct count with a
+    HyperLogLog sketch, which is exact at the handful of values that matter here
+    and never holds a column's values.
+    """
+    kinds = {}
+    numeric = [c for c in columns if isinstance(baseline.schema[c].dataType, T.NumericType)]
+    for c in columns:
+        if c not in numeric:
+            kinds[c] = "categorical"
+    if numeric:
+        row = baseline.agg(*[F.approx_count_distinct(c).alias(c) for c in numeric]).first()
+        for c in numeric:
+            kinds[c] = "categorical" if row[c] <= max_distinct else "numeric"
+    return kinds
+
+
+def drift_table(current: DataFrame, baseline: DataFrame, group: str, columns: Sequence[str] | None = None,
+                kinds: dict[str, str] | None = None, share_threshold: float = SHARE_THRESHOLD,
+                small_reference: int = SMALL_REFERENCE) -> tuple[DataFrame, DataFrame]:
+    """Per-column drift results and the per-group decision for any columns.
+
+    ``columns`` defaults to the columns present on both sides (except the
+    group); ``kinds`` overrides :func:`column_kinds`.  Returns
+    ``(results, summary)``: results are ``(group, column, test, score,
+    drifted)``, the summary ``(group, drifted_columns, columns, drift_score,
+    detected)``.
+    """
+    cols = list(columns) if columns is not None else \
+        [c for c in baseline.columns if c in current.columns and c != group]
+    kinds = {**column_kinds(baseline, cols), **(kinds or {})}
+    parts = []
+    for c in cols:
+        if kinds[c] == "numeric":
+            st = numeric_tests(ecdf_statistics(numeric_side(baseline, c), numeric_side(current, c, [group]),
+                                               [], [group]), small_reference)
+            ks = F.col("numeric_test") == "ks"
+            parts.append(st.select(group, F.lit(c).alias("column"), F.col("numeric_test").alias("test"),
+                                   F.when(ks, F.col("ks_score")).otherwise(F.col("w_score")).alias("score"),
+                                   F.when(ks, F.col("ks_drifted")).otherwise(F.col("w_drifted")).alias("drifted")))
+        else:
+            st = categorical_tests(category_statistics(class_side(baseline, c), class_side(current, c, [group]),
+                                                       [], [group]), small_reference=small_reference)
+            t = F.col("categorical_test")
+            score = F.when(t == "chi_square", F.col("chi_score")).when(t == "z_test", F.col("z_score")) \
+                .otherwise(F.col("js_score"))
+            drifted = F.when(t == "jensen_shannon", F.col("js_score") >= F.lit(DISTANCE_THRESHOLD)) \
+                .otherwise(score < F.lit(P_VALUE_ALPHA))
+            parts.append(st.select(group, F.lit(c).alias("column"), t.alias("test"), score.alias("score"),
+                                   drifted.alias("drifted")))
+    if not parts:
+        raise ValueError("no columns to compare")
+    results = parts[0]
+    for part in parts[1:]:
+        results = results.unionByName(part)
+    groups = current.select(group).distinct()
+    counted = results.groupBy(group).agg(F.count_if("drifted").alias("drifted_columns"))
+    summary = groups.join(counted, group, "left").select(
+        group, F.coalesce("drifted_columns", F.lit(0)).alias("drifted_columns"),
+        F.lit(len(cols)).alias("columns"),
+        (F.coalesce("drifted_columns", F.lit(0)) / F.lit(float(len(cols)))).alias("drift_score"))
+    return results, summary.withColumn("detected", F.col("drift_score") >= F.lit(share_threshold))

@@ -60,6 +60,13 @@ def verify_snapshot(current: DataFrame, manifest: DataFrame, checks: DataFrame,
     return j.select(by, against, same.alias("matches"))
 
 
+def same_rows(current: DataFrame, snapshot: DataFrame) -> bool:
+    """Exact check that two tables hold the same multiset of rows (``exceptAll`` both ways)."""
+    cols = current.columns
+    other = snapshot.select(*cols)
+    return current.exceptAll(other).isEmpty() and other.exceptAll(current).isEmpty()
+
+
 def diff_snapshots(df: DataFrame, key: str = "sample_id", by: str = "round_num") -> DataFrame:
     """Added, deleted and modified keys of each round against the round before.
 

@@ -86,3 +86,18 @@ def test_gate(spark, score, passed):
 def test_severity(spark, score, detected, severity):
     df = spark.createDataFrame([(1, score, detected)], "d int, drift_score double, detected boolean")
     assert drift.drift_severity(df, "d").first()["severity"] == severity
+
+
+def test_drift_table_dispatch_and_decision(spark):
+    rng = np.random.default_rng(9)
+    base = [(float(x), int(k), "a" if k % 2 else "b") for x, k in zip(rng.normal(0, 1, 400), rng.integers(0, 3, 400))]
+    cur = [("same", *r) for r in base[:200]] + [("far", x + 10, 2, "b") for x, _, _ in base[:200]]
+    b = spark.createDataFrame(base, "x double, k int, s string")
+    c = spark.createDataFrame(cur, "g string, x double, k int, s string")
+    assert drift.column_kinds(b, ["x", "k", "s"]) == {"x": "numeric", "k": "categorical", "s": "categorical"}
+    results, summary = drift.drift_table(c, b, "g")
+    tests = {(r["g"], r["column"]): r["test"] for r in results.collect()}
+    assert tests[("far", "x")] == "ks" and tests[("far", "k")] == "chi_square" and tests[("far", "s")] == "z_test"
+    out = {r["g"]: r for r in summary.collect()}
+    assert out["same"]["drift_score"] == 0 and not out["same"]["detected"]
+    assert out["far"]["drifted_columns"] == 3 and out["far"]["detected"]

@@ -49,3 +49,9 @@ def test_manifest_round_trip(spark, tmp_path):
     checks = spark.createDataFrame([(1, 1), (2, 2), (2, 1)], "round_num int, against_round int")
     out = {(r["round_num"], r["against_round"]): r["matches"] for r in versioning.verify_snapshot(df, manifest, checks).collect()}
     assert out == {(1, 1): True, (2, 2): True, (2, 1): False}
+
+
+def test_same_rows_is_exact(spark):
+    a = _df(spark, [(1, i, 1, [1.0], None) for i in range(4)])
+    assert versioning.same_rows(a, a.repartition(3))
+    assert not versioning.same_rows(a, a.union(a.limit(1)))
