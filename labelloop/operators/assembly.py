@@ -274,22 +274,36 @@ def batch_imbalance_job(spark: SparkSession, root: str) -> DataFrame:
 
 def training_set(tasks: DataFrame | None, pseudo: DataFrame | None, payloads: DataFrame,
                  train_fraction: float = 0.8, seed: int = 42,
-                 default_bucket: str = DEFAULT_BUCKET) -> DataFrame:
+                 default_bucket: str = DEFAULT_BUCKET, human_wins: bool = False,
+                 human_only_val: bool = False) -> DataFrame:
     """Merged rows with a stored, non-empty image, split per label.
 
     Human refs are resolved to the payload bucket; pseudo refs are used as they
     are.  Repeated rows are counted and split as separate rows, so each row
-    gets a position among its copies before hashing.
+    gets a position among its copies before hashing.  By default a sample can
+    appear from both sources and pseudo-labels can land in ``val``;
+    ``human_wins`` drops pseudo rows whose image has a human label, and
+    ``human_only_val`` keeps every pseudo row in ``train`` and splits only the
+    human rows.
     """
     human = None if tasks is None else human_rows(tasks).withColumn(
         "image_ref", resolve_ref("image_ref", default_bucket))
-    merged = merge_labels(human, None if pseudo is None else pseudo_rows(pseudo))
+    pseudo_part = None if pseudo is None else pseudo_rows(pseudo)
+    if human_wins and human is not None and pseudo_part is not None:
+        pseudo_part = pseudo_part.join(human.select("image_ref").distinct(), "image_ref", "left_anti") \
+            .select(*human.columns)
+    merged = merge_labels(human, pseudo_part)
     stored = attach_payloads(merged, payloads).drop("content_size")
     copy = Window.partitionBy("source", "origin_id", "image_ref", "label").orderBy("label")
     numbered = stored.withColumn("_copy", F.row_number().over(copy))
+    cols = ["source", "origin_id", "image_ref", "label", "split"]
+    if human_only_val:
+        humans = numbered.filter(F.col("source") == HUMAN_LABEL)
+        others = numbered.filter(F.col("source") != HUMAN_LABEL).withColumn("split", F.lit("train"))
+        split = stratified_split(humans, "label", ["source", "origin_id", "_copy"], train_fraction, seed)
+        return split.select(*cols).unionByName(others.select(*cols))
     return stratified_split(numbered, "label", ["source", "origin_id", "_copy"],
-                            train_fraction, seed).drop("_copy") \
-        .select("source", "origin_id", "image_ref", "label", "split")
+                            train_fraction, seed).drop("_copy").select(*cols)
 
 
 def write_training_set(rows: DataFrame, path: str) -> DataFrame:

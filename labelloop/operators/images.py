@@ -255,12 +255,20 @@ def flagged_samples(flags: DataFrame, issue_type: str = "dark") -> DataFrame:
 
 
 def drop_flagged(samples: DataFrame, flags: DataFrame, ref: str = "image_ref",
-                 report_path: str | None = None) -> DataFrame:
-    """Samples without any flagged image; all members of a duplicate group go.
+                 report_path: str | None = None, keepers: DataFrame | None = None) -> DataFrame:
+    """Samples without any flagged image; by default all members of a duplicate group go.
 
-    With ``report_path`` the counts before, removed and after are written there.
+    ``keepers`` (the ``image_ref`` of each duplicate group's keeper, from
+    :func:`exact_duplicates`) keeps those images when being a duplicate is
+    their only issue.  With ``report_path`` the counts before, removed and
+    after are written there.
     """
-    bad = flags.filter("any_issue").select(F.col("image_ref").alias(ref))
+    flagged = flags.filter("any_issue")
+    if keepers is not None:
+        other = F.greatest(*[F.col(i) for i in ISSUES if i != "exact_duplicates"])
+        spared = flagged.filter(~other).join(keepers.select("image_ref"), "image_ref", "left_semi")
+        flagged = flagged.join(spared.select("image_ref"), "image_ref", "left_anti")
+    bad = flagged.select(F.col("image_ref").alias(ref))
     kept = samples.join(bad, ref, "left_anti").select(*samples.columns)
     if report_path:
         before, after = samples.count(), kept.count()

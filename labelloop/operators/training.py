@@ -134,10 +134,22 @@ def champion_history(versions: DataFrame, runs: DataFrame, gate: DataFrame,
     return folded.select("model_name", "r.*")
 
 
-def rollback_target(versions: DataFrame) -> DataFrame:
-    """Highest version below the champion's, per model with a champion."""
+def rollback_target(versions: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Highest version below the champion's, per model with a champion.
+
+    That version may never have passed a gate.  With ``history`` (the output
+    of :func:`champion_history`) the target is instead the champion that held
+    the title before the current one.
+    """
     champs = versions.filter(_has_alias("champion")).select(
         "model_name", F.col("version").alias("champion_version"))
+    if history is not None:
+        before = history.join(champs, "model_name") \
+            .filter((F.col("version") < F.col("champion_version")) & F.col("champion_after").isNotNull()
+                    & (F.col("champion_after") != F.col("champion_version"))) \
+            .groupBy("model_name").agg(F.max_by("champion_after", "version").alias("rollback_version"))
+        return champs.join(before, "model_name", "left") \
+            .select("model_name", "champion_version", "rollback_version")
     below = versions.select("model_name", "version").join(champs, "model_name") \
         .filter(F.col("version") < F.col("champion_version")) \
         .groupBy("model_name").agg(F.max("version").alias("rollback_version"))
@@ -145,6 +157,19 @@ def rollback_target(versions: DataFrame) -> DataFrame:
         .select("model_name", "champion_version", "rollback_version")
 
 
+def resolve_model_version(predictions: DataFrame, versions: DataFrame, model_name: str) -> DataFrame:
+    """Replace an alias written as the version (``@champion``) by the version that holds it.
+
+    Aliases are read from the registry as it is now; other version texts are
+    kept as written.
+    """
+    holders = versions.filter(F.col("model_name") == F.lit(model_name)).select(
+        F.explode("aliases").alias("alias"), F.col("version").cast("string").alias("_resolved")) \
+        .select(F.concat(F.lit("@"), "alias").alias("model_version"), "_resolved")
+    return predictions.join(F.broadcast(holders), "model_version", "left") \
+        .withColumn("model_version", F.coalesce("_resolved", "model_version")).drop("_resolved")
+
+
 def round_summary(samples: DataFrame) -> DataFrame:
     """Per round: size, additions, removals, stored-model accuracy, and first/last/best."""
     ids = samples.select("round_num", "sample_id").distinct()

@@ -77,3 +77,17 @@ def test_stratified_split_job_sizes(spark):
     for r in rows.collect():
         assert r["t"] == _train_size(r["n"])
     assert out.count() == out.select("sample_id").distinct().count()
+
+
+def test_training_set_options(spark):
+    from tables import sf
+    from labelloop.session import table
+    root = sf("0.01")
+    tasks, pseudo, payloads = (table(spark, root, t) for t in ("annotation_tasks", "pseudo_labels", "payloads"))
+    plain = assembly.training_set(tasks, pseudo, payloads)
+    only = assembly.training_set(tasks, pseudo, payloads, human_only_val=True)
+    assert only.filter("source = 'pseudo_label' AND split = 'val'").count() == 0
+    assert only.count() == plain.count()
+    wins = assembly.training_set(tasks, pseudo, payloads, human_wins=True)
+    human_refs = wins.filter("source = 'human_label'").select("image_ref")
+    assert wins.filter("source = 'pseudo_label'").join(human_refs, "image_ref", "left_semi").count() == 0

@@ -78,3 +78,17 @@ def test_preprocess_shape():
     px = np.random.default_rng(1).integers(0, 256, 8 * 6 * 3, dtype=np.uint8).tobytes()
     for size in (128, 224):
         assert transforms.eval_tensor(px, 8, 6, size).shape == (3, size, size)
+
+
+def test_drop_flagged_can_keep_duplicate_keepers(spark):
+    flags = spark.createDataFrame(
+        [("a", False, False, False, False, False, False, True, True),
+         ("b", False, False, False, False, False, False, True, True),
+         ("c", True, False, False, False, False, False, True, True)],
+        "image_ref string, dark boolean, light boolean, low_information boolean, blurry boolean, "
+        "odd_aspect_ratio boolean, odd_size boolean, exact_duplicates boolean, any_issue boolean")
+    samples = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "sample_id bigint, image_ref string")
+    keepers = spark.createDataFrame([("a",), ("c",)], "image_ref string")
+    assert {r["sample_id"] for r in images.drop_flagged(samples, flags).collect()} == {4}
+    kept = {r["sample_id"] for r in images.drop_flagged(samples, flags, keepers=keepers).collect()}
+    assert kept == {1, 4}

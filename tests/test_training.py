@@ -69,3 +69,21 @@ def test_classifier_laws(spark):
     if split.count() >= 1000:
         acc = sum(r["predicted_class"] == r["label"] for r in scored) / len(scored)
         assert acc >= 0.6
+
+
+def test_rollback_to_previous_champion(spark):
+    v = spark.createDataFrame([("r1", "m", 1, ["x"]), ("r2", "m", 2, []), ("r3", "m", 3, ["champion"])],
+                              "run_id string, model_name string, version int, aliases array<string>")
+    history = spark.createDataFrame([("m", 1, True, True, 1), ("m", 2, False, False, 1), ("m", 3, True, True, 3)],
+                                    "model_name string, version int, eligible boolean, promoted boolean, "
+                                    "champion_after int")
+    assert training.rollback_target(v).first()["rollback_version"] == 2
+    assert training.rollback_target(v, history).first()["rollback_version"] == 1
+
+
+def test_alias_versions_are_resolved(spark):
+    v = spark.createDataFrame([("m", 7, ["champion"]), ("m", 8, ["challenger"])],
+                              "model_name string, version int, aliases array<string>")
+    p = spark.createDataFrame([(1, "@champion"), (2, "5"), (3, "")], "pred_id bigint, model_version string")
+    out = {r["pred_id"]: r["model_version"] for r in training.resolve_model_version(p, v, "m").collect()}
+    assert out == {1: "7", 2: "5", 3: ""}
