@@ -29,6 +29,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,9 +111,19 @@ def normal_two_sided(z: float | None) -> float | None:
     return None if z is None else math.erfc(abs(z) / math.sqrt(2.0))
 
 
-# Applied only to the one result row per group and column.
-_chi2_udf = F.udf(lambda stat, df: chi2_sf(stat, df), T.DoubleType())
-_normal_udf = F.udf(lambda z: normal_two_sided(z), T.DoubleType())
+def _none_if_nan(x):
+    return None if x is None or x != x else x
+
+
+# Applied only to the one result row per group and column, in Arrow batches.
+@F.pandas_udf(T.DoubleType())
+def _chi2_udf(stat: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([chi2_sf(_none_if_nan(a), _none_if_nan(b)) for a, b in zip(stat, df)], dtype="float64")
+
+
+@F.pandas_udf(T.DoubleType())
+def _normal_udf(z: pd.Series) -> pd.Series:
+    return pd.Series([normal_two_sided(_none_if_nan(v)) for v in z], dtype="float64")
 
 
 # --- numeric ECDF statistics ----------------------------------------------------------
