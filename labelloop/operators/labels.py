@@ -31,6 +31,20 @@ TOLERANCE = 1e-9
 MARGIN_BUCKETS = 64
 
 
+#: Largest per-group table (thresholds, quotas) shipped whole to every task.
+BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    These tables have one row per audited group and class (or class pair), so
+    their size follows the caller's grouping; above the limit the join is left
+    to the planner, which shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def audited_rows(samples: DataFrame, round_num: int | None = None) -> DataFrame:
     rows = samples.filter(F.col("probabilities").isNotNull())
     if round_num is not None:
@@ -88,7 +102,7 @@ def with_likely_class(rows: DataFrame, by: Sequence[str], classes: int = CLASSES
     by = list(by)
     t = class_thresholds(rows, by, classes)
     if by:
-        joined = rows.join(F.broadcast(t), by)
+        joined = rows.join(bounded_broadcast(t), by)
     else:
         # one group: its K thresholds travel as a literal array
         values = t.first()["thresholds"]
@@ -138,7 +152,7 @@ def _noise_rate_picks(base: DataFrame, cj: DataFrame, by: list[str]) -> DataFram
     p = F.col("probabilities")
     quotas = cj.groupBy(*by, F.col("given_label").alias("label")).agg(
         F.map_from_entries(F.collect_list(F.struct("true_label", "count"))).alias("quota"))
-    expanded = base.drop("thresholds", "true_label").join(F.broadcast(quotas), [*by, "label"]) \
+    expanded = base.drop("thresholds", "true_label").join(bounded_broadcast(quotas), [*by, "label"]) \
         .select(*by, "sample_id", "label", "probabilities",
                 F.explode(F.map_keys("quota")).alias("j"), "quota") \
         .withColumn("limit", F.element_at("quota", F.col("j"))) \
@@ -154,7 +168,8 @@ def _class_picks(base: DataFrame, cj: DataFrame, by: list[str]) -> DataFrame:
     """Per label, as many lowest-quality rows as its off-diagonal total (ties to the lower id)."""
     quality = F.get("probabilities", F.col("label"))
     totals = cj.groupBy(*by, F.col("given_label").alias("label")).agg(F.sum("count").alias("limit"))
-    rows = base.select(*by, "sample_id", "label", quality.alias("q")).join(F.broadcast(totals), [*by, "label"])
+    rows = base.select(*by, "sample_id", "label", quality.alias("q")).join(bounded_broadcast(totals),
+                                                                             [*by, "label"])
     bucket = F.least(F.floor(F.col("q") * F.lit(QUALITY_BUCKETS)), F.lit(QUALITY_BUCKETS - 1)).cast("int")
     ranked = bucketed_row_number(rows, [*by, "label"], bucket, [F.asc("q"), F.asc("sample_id")])
     return ranked.filter(F.col("rank") <= F.col("limit")).select(*by, "sample_id")
