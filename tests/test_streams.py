@@ -90,3 +90,23 @@ def test_triggers_debounce_across_restart(spark, tmp_path):
         triggers.start_triggers(stream, f"{out}/state", f"{out}/ck").awaitTermination()
     got = sorted(r["event_id"] for r in triggers.firings(spark, f"{out}/state").collect())
     assert got == sorted(_expected(events))
+
+
+REQ = "req_id bigint, ts timestamp, job string, instance string, handler string, method string, status int, duration_s double"
+
+
+def test_request_metrics_stream_with_sliding_windows(spark, tmp_path):
+    rows = [(i, T0 + dt.timedelta(minutes=i), "inference-api" if i % 3 else "inference-canary", "i1",
+             "/metrics" if i % 7 == 0 else "/predict", "POST", 503 if i % 5 == 0 else 200, 0.1) for i in range(40)]
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for part, name in ((rows[:20], "a"), (rows[20:], "b")):
+        spark.createDataFrame(part, REQ).coalesce(1).write.parquet(f"{src}/{name}")
+        stream = spark.readStream.schema(REQ).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        metrics.start_request_metrics(stream, f"{out}/sink", f"{out}/ck", window="10 minutes",
+                                      slide="5 minutes").awaitTermination()
+    got = {(r["window_start"], r["job"]): (r["requests"], r["errors"])
+           for r in metrics.current_request_metrics(spark, f"{out}/sink").collect()}
+    batch = spark.createDataFrame(rows, REQ).filter("handler <> '/metrics'") \
+        .groupBy(F.window("ts", "10 minutes", "5 minutes").start.alias("w"), "job") \
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 500).alias("e")).collect()
+    assert got == {(r["w"], r["job"]): (r["n"], r["e"]) for r in batch}
