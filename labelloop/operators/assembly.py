@@ -320,6 +320,6 @@ def training_set_build_job(spark: SparkSession, root: str) -> DataFrame:
                         try_table(spark, root, "pseudo_labels"),
                         table(spark, root, "payloads"))
     path = work_dir(spark, "training-set")
-    write_training_set(rows, path)
-    return spark.read.schema(TRAINING_SET_SCHEMA).parquet(path) \
+    write_training_set(rows, f"{path}/set").write.mode("overwrite").parquet(f"{path}/report")
+    return spark.read.schema(TRAINING_SET_SCHEMA).parquet(f"{path}/set") \
         .select("source", "origin_id", "image_ref", "label", "split")

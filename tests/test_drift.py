@@ -101,3 +101,20 @@ def test_drift_table_dispatch_and_decision(spark):
     out = {r["g"]: r for r in summary.collect()}
     assert out["same"]["drift_score"] == 0 and not out["same"]["detected"]
     assert out["far"]["drifted_columns"] == 3 and out["far"]["detected"]
+
+
+def test_monitoring_round_requests_retraining_on_high_drift(spark, tmp_path):
+    import datetime as dt
+    from labelloop.plans.monitoring import monitoring_round
+    rng = np.random.default_rng(2)
+    t = dt.datetime(2026, 3, 30, 12, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame([(i, str(i % 10), float(c), "4") for i, c in enumerate(rng.uniform(0.8, 1.0, 300))],
+                                 "row_id bigint, predicted_class string, confidence double, model_version string")
+    cur = spark.createDataFrame([(i, t, t, i % 2, float(c)) for i, c in enumerate(rng.uniform(0.2, 0.5, 200))],
+                                "pred_id bigint, ts timestamp, logged_at timestamp, predicted_class int, confidence double")
+    out = monitoring_round(cur, base, "2026-03-30", report_path=str(tmp_path / "r"),
+                           requests_path=str(tmp_path / "q")).first()
+    assert out["status"] == "completed" and out["severity"] == "high" and out["retrain_requested"]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 1
+    empty = monitoring_round(cur.filter("pred_id < 0"), base, "2026-03-30").first()
+    assert empty["status"] == "skipped" and empty["drift_score"] is None
