@@ -146,3 +146,30 @@ def log_ingest_job(spark: SparkSession, root: str, as_of: str = "2026-03-30",
                    lookback_days: int = 1) -> DataFrame:
     return ingest_logs(table(spark, root, "log_lines"), as_of, lookback_days,
                        work_dir(spark, "prediction-logs"))
+
+
+BASELINE_SCHEMA = "row_id bigint, predicted_class string, confidence double, model_version string"
+
+
+def read_baseline(spark: SparkSession, path: str, max_malformed: float = MAX_MALFORMED) -> DataFrame:
+    """The drift baseline: a Parquet table, or JSON Lines parsed as strictly as the logs.
+
+    In JSON Lines the class may be written as a number or as text and is kept
+    as text; blank lines are skipped, and more than ``max_malformed`` of
+    malformed lines fails the read.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    raw = spark.read.text(path).filter(F.trim("value") != "")
+    staged = raw.withColumn("_v", F.try_parse_json(F.col("value"))) \
+        .withColumn("_bad", F.col("_v").isNull() | ~F.trim("value").startswith("{"))
+    c = staged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).first()
+    if c["n"] and c["bad"] / c["n"] > max_malformed:
+        raise MalformedLogError(f"{c['bad']} of {c['n']} baseline lines are malformed")
+    v = F.col("_v")
+    klass = F.when(_kind(v, "$.predicted_class").isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT"),
+                   F.try_variant_get(v, "$.predicted_class", "string"))
+    return staged.filter(~F.col("_bad")).select(
+        F.monotonically_increasing_id().alias("row_id"), klass.alias("predicted_class"),
+        _typed(v, "$.confidence", _NUMERIC + ("DECIMAL",), "double").alias("confidence"),
+        _typed(v, "$.model_version", ("STRING",), "string").alias("model_version"))

@@ -52,3 +52,15 @@ def test_reading_object_files(spark, tmp_path):
     lines = logs.read_log_objects(spark, str(root), "2026-03-29", lookback_days=2)
     keys = sorted({r["object_key"] for r in lines.collect()})
     assert keys == ["2026-03-28/x.jsonl", "date=2026-03-29/x.jsonl"] and lines.count() == 4
+
+
+def test_baseline_from_json_lines(spark, tmp_path):
+    path = tmp_path / "baseline.jsonl"
+    lines = [json.dumps({"predicted_class": i % 3 if i % 2 else str(i % 3), "confidence": 0.5 + i / 100}) for i in range(19)]
+    path.write_text("\n".join(lines + ["", '{"confidence": NaN}']) + "\n")
+    rows = logs.read_baseline(spark, str(path)).collect()
+    assert len(rows) == 19 and {r["predicted_class"] for r in rows} == {"0", "1", "2"}
+    bad = tmp_path / "bad.jsonl"
+    bad.write_text("\n".join(["{'a': 1}"] * 5 + lines[:5]) + "\n")
+    with pytest.raises(logs.MalformedLogError):
+        logs.read_baseline(spark, str(bad))
