@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelloop.functions.ranking import bucketed_running_sum
 from labelloop.session import table
 
 CHAMPION_JOB = "inference-api"
@@ -38,9 +39,15 @@ def window_start(ts: str, duration: str) -> Column:
     return F.window(ts, duration).start
 
 
-def p99_exact(col: str = "duration_s", q: float = 0.99) -> Column:
-    """Smallest value with at least ``q`` of the non-null values at or below it."""
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {col})")
+def exact_quantile(rows: DataFrame, keys: list[str], col: str = "duration_s", q: float = 0.99,
+                   bounds: list[float] | None = None, name: str = "p99") -> DataFrame:
+    """Per key: the smallest non-null value with at least ``q`` of the values at or below it.
+
+    Exact without holding a group's values in one buffer; see
+    :func:`exact_quantile_weighted`.
+    """
+    ones = rows.filter(F.col(col).isNotNull()).select(*keys, col, F.lit(1).alias("_w"))
+    return exact_quantile_weighted(ones, keys, col, "_w", q, bounds, name)
 
 
 # --- rates ---------------------------------------------------------------------
@@ -143,11 +150,31 @@ def canary_rules(champion_error: Column, canary_error: Column, champion_p99: Col
               "latency_ratio")
 
 
+def exact_quantile_weighted(counts: DataFrame, keys: list[str], col: str, weight: str, q: float = 0.99,
+                            bounds: list[float] | None = None, name: str = "p99") -> DataFrame:
+    """Exact ``q`` quantile per key of values that carry a count ``weight``.
+
+    Values are reduced to counts per key (a partial aggregate), cumulated
+    inside value ranges (the latency histogram bounds) with per-range
+    offsets, and the first value whose cumulative share reaches ``q`` is
+    kept, so no task holds a whole group's values.
+    """
+    bounds = bounds or LATENCY_BOUNDS
+    v = F.col(col)
+    merged = counts.groupBy(*keys, col).agg(F.sum(weight).alias("_c"))
+    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    staged = merged.withColumn("_b", F.size(F.filter(arr, lambda b: b < v)))
+    cum = bucketed_running_sum(staged, keys, "_b", [v], ["_c"])
+    totals = merged.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    reached = cum.join(totals, keys).filter(F.col("_c_cum") / F.col("_n") >= F.lit(float(q)))
+    return reached.groupBy(*keys).agg(F.min(col).alias(name))
+
+
 def _job_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key and job: error share and exact p99 of durations."""
-    per_job = rows.groupBy(*keys, "job").agg(
-        (F.count_if(is_server_error()) / F.count(F.lit(1))).alias("error"),
-        p99_exact("duration_s").alias("p99"))
+    errors = rows.groupBy(*keys, "job").agg(
+        (F.count_if(is_server_error()) / F.count(F.lit(1))).alias("error"))
+    per_job = errors.join(exact_quantile(rows, [*keys, "job"]), [*keys, "job"], "left")
     def pick(job: str, c: str) -> Column:
         return F.max(F.when(F.col("job") == job, F.col(c)))
 
@@ -258,10 +285,11 @@ def alert_series(requests: DataFrame, trigger_events: DataFrame, error_window_mi
         .withColumn("tick", F.col("_tick") + F.make_dt_interval(mins=F.col("_k"))) \
         .groupBy("job", "tick").agg((F.sum("e") / F.sum("n")).alias("value")) \
         .withColumn("series", F.lit("error_rate"))
-    lat = req.filter((F.col("handler") == PREDICT_HANDLER) & F.col("duration_s").isNotNull()) \
+    lat_rows = req.filter((F.col("handler") == PREDICT_HANDLER) & F.col("duration_s").isNotNull()) \
+        .groupBy("job", "_tick", "duration_s").agg(F.count(F.lit(1)).alias("_m")) \
         .withColumn("_k", expand) \
-        .withColumn("tick", F.col("_tick") + F.make_dt_interval(mins=F.col("_k"))) \
-        .groupBy("job", "tick").agg(p99_exact("duration_s").alias("value")) \
+        .withColumn("tick", F.col("_tick") + F.make_dt_interval(mins=F.col("_k")))
+    lat = exact_quantile_weighted(lat_rows, ["job", "tick"], "duration_s", "_m", 0.99, name="value") \
         .withColumn("series", F.lit("p99"))
     fails = failures(trigger_events).withColumn("_tick", _ceil_minute("ts"))
     fexp = F.explode(F.sequence(F.lit(0), F.lit(failure_window_min - 1)))
