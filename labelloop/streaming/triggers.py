@@ -5,28 +5,37 @@ An ``ANNOTATION_CREATED`` event fires when its project has at least
 firing is at least ``debounce_s`` seconds earlier.  The count never resets
 and suppressed events do not move the clock.
 
-State lives in tables beside the sink, versioned by micro-batch: the tasks
-seen so far and, per project, the count and the last firing.  A batch reads
-the state of earlier batches only and writes its own version, so a replayed
-batch recomputes the same result.  Inside a batch the count is a running
-sum over new tasks; only the debounce, which depends on earlier firings,
-runs per project in ``applyInPandas`` over that batch's candidate events.
+Which task is new is keyed state of the stream itself:
+``applyInPandasWithState`` keyed by ``(project, task)`` marks the first
+event of each task, and Spark keeps that state in its checkpointed state
+store, so a micro-batch touches only the tasks it holds.  The per-project
+count and last firing are a small table versioned by micro-batch beside the
+sink; a batch reads the version of the batch before it and writes its own,
+so a replayed batch recomputes the same result.  Inside a batch the count
+is a running sum over new tasks; only the debounce, which depends on
+earlier firings, runs per project in ``applyInPandas`` over that batch's
+candidate events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from labelloop.sources.annotations import parse_webhooks
 from labelloop.streaming.sinks import read_batches, write_batch
 
 CREATED = "ANNOTATION_CREATED"
 FIRES_SCHEMA = "project_id bigint, event_id bigint, received_at timestamp, annotated bigint"
-SEEN_SCHEMA = "project_id bigint, task_id bigint"
 STATE_SCHEMA = "project_id bigint, annotated bigint, last_fire timestamp"
+MARKED_SCHEMA = "event_id bigint, received_at timestamp, project_id bigint, task_id bigint, is_new int"
+#: Stands in for a missing task id in the state key; such events count as never new.
+NO_TASK = -1
 
 
 def counted_events(events: DataFrame) -> DataFrame:
@@ -36,6 +45,29 @@ def counted_events(events: DataFrame) -> DataFrame:
         .select("event_id", "received_at", "project_id", "task_id")
 
 
+def _mark_first(key, frames: Iterator[pd.DataFrame], state):
+    """Per (project, task): flag the earliest event of a task never seen before."""
+    seen = state.exists
+    for frame in frames:
+        frame = frame.sort_values(["received_at", "event_id"], kind="mergesort")
+        flags = [0] * len(frame)
+        if not seen and key[1] != NO_TASK and len(frame):
+            flags[0] = 1
+            seen = True
+        out = frame.assign(is_new=flags)
+        out["task_id"] = out["task_id"].where(out["task_id"] != NO_TASK, None)
+        yield out[["event_id", "received_at", "project_id", "task_id", "is_new"]]
+    if seen and not state.exists:
+        state.update((True,))
+
+
+def mark_new_tasks(stream: DataFrame) -> DataFrame:
+    """Counted events with ``is_new`` = 1 on the first event of each task, kept as stream state."""
+    ev = counted_events(stream).withColumn("task_id", F.coalesce("task_id", F.lit(NO_TASK).cast("bigint")))
+    return ev.groupBy("project_id", "task_id").applyInPandasWithState(
+        _mark_first, MARKED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
 def _debounce(debounce_s: float, min_annotations: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["received_at", "event_id"], kind="mergesort")
@@ -52,52 +84,45 @@ def _debounce(debounce_s: float, min_annotations: int):
     return run
 
 
-def process_batch(events: DataFrame, seen: DataFrame, state: DataFrame,
-                  min_annotations: int = 50, debounce_s: float = 60.0):
-    """(fires, new seen tasks, new project state) for one ordered batch of events."""
-    ev = counted_events(events)
+def process_batch(marked: DataFrame, state: DataFrame, min_annotations: int = 50,
+                  debounce_s: float = 60.0):
+    """(fires, new project state) for one batch of marked events and the state before it."""
     order = [F.col("received_at"), F.col("event_id")]
-    first = ev.filter(F.col("task_id").isNotNull()) \
-        .groupBy("project_id", "task_id").agg(F.min(F.struct(*order)).alias("_f")) \
-        .join(seen, ["project_id", "task_id"], "left_anti")
-    marked = ev.join(first.select("project_id", "task_id", F.col("_f.event_id").alias("event_id"),
-                                  F.lit(1).alias("_new")), ["project_id", "task_id", "event_id"], "left") \
-        .join(state.select("project_id", F.col("annotated").alias("_prior"),
-                           F.col("last_fire").alias("prior_last_fire")), "project_id", "left")
+    joined = marked.join(state.select("project_id", F.col("annotated").alias("_prior"),
+                                      F.col("last_fire").alias("prior_last_fire")), "project_id", "left")
     w = Window.partitionBy("project_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = marked.withColumn("annotated", (F.coalesce("_prior", F.lit(0))
-                                              + F.sum(F.coalesce("_new", F.lit(0))).over(w)).cast("bigint"))
+    counted = joined.withColumn("annotated", (F.coalesce("_prior", F.lit(0)) + F.sum("is_new").over(w))
+                                .cast("bigint"))
     candidates = counted.filter(F.col("annotated") >= min_annotations) \
         .select("project_id", "event_id", "received_at", "annotated", "prior_last_fire")
     fires = candidates.groupBy("project_id").applyInPandas(_debounce(debounce_s, min_annotations), FIRES_SCHEMA)
-    new_seen = first.select("project_id", "task_id")
     totals = counted.groupBy("project_id").agg(F.max("annotated").alias("annotated"))
     last_fire = fires.groupBy("project_id").agg(F.max("received_at").alias("_lf"))
     new_state = totals.join(last_fire, "project_id", "left") \
         .join(state.select("project_id", F.col("last_fire").alias("_old")), "project_id", "left") \
         .select("project_id", "annotated", F.coalesce("_lf", "_old").alias("last_fire"))
     carried = state.join(new_state.select("project_id"), "project_id", "left_anti")
-    return fires, new_seen, new_state.unionByName(carried)
+    return fires, new_state.unionByName(carried)
 
 
 def start_triggers(stream: DataFrame, root: str, checkpoint: str, min_annotations: int = 50,
                    debounce_s: float = 60.0, available_now: bool = True) -> StreamingQuery:
-    """Start the trigger stream; firings, seen tasks and state go to tables under ``root``."""
+    """Start the trigger stream; firings and project state go to tables under ``root``."""
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{root}/seen", SEEN_SCHEMA)
-        seen = seen.filter(F.col("batch") < batch_id).drop("batch")
+        batch = batch.persist()
         states = read_batches(spark, f"{root}/state", STATE_SCHEMA).filter(F.col("batch") < batch_id)
         top = states.agg(F.max("batch")).first()[0]
         state = states.filter(F.col("batch") == F.lit(top)).drop("batch") if top is not None \
             else spark.createDataFrame([], STATE_SCHEMA)
-        fires, new_seen, new_state = process_batch(batch, seen, state, min_annotations, debounce_s)
+        fires, new_state = process_batch(batch, state, min_annotations, debounce_s)
         write_batch(fires, f"{root}/fires", batch_id)
-        write_batch(new_seen, f"{root}/seen", batch_id)
         write_batch(new_state, f"{root}/state", batch_id)
+        batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    writer = mark_new_tasks(stream).writeStream.foreachBatch(deliver) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
