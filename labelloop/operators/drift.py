@@ -749,3 +749,18 @@ def drift_table(current: DataFrame, baseline: DataFrame, group: str, columns: Se
         F.lit(len(cols)).alias("columns"),
         (F.coalesce("drifted_columns", F.lit(0)) / F.lit(float(len(cols)))).alias("drift_score"))
     return results, summary.withColumn("detected", F.col("drift_score") >= F.lit(share_threshold))
+
+
+def column_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of flush, drift of every column the predictions share with the baseline.
+
+    Each column's test follows its type and distinct count (:func:`column_kinds`);
+    the day's decision is the share of drifted columns.
+    """
+    preds = table(spark, root, "predictions")
+    baseline = table(spark, root, "drift_baseline")
+    shared = [c for c in baseline.columns if c in preds.columns and c != "row_id"]
+    cur = preds.select("pred_id", F.to_date("logged_at").alias("day"), *shared).dropDuplicates(["pred_id"])
+    results, summary = drift_table(cur, baseline, "day", shared)
+    return results.join(summary.select("day", "drift_score", "detected"), "day") \
+        .select("day", "column", "test", "score", "drifted", "drift_score", "detected")

@@ -282,3 +282,22 @@ def drop_label_issues_job(spark: SparkSession, root: str, round_num: int = 5,
                           max_remove: int = 100) -> DataFrame:
     return drop_label_issues(table(spark, root, "samples"), round_num, max_remove,
                              report_path=work_dir(spark, "label-removals"))
+
+
+def label_audit_modes(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
+    """Per round and audit mode: samples flagged as likely wrong labels, and their share."""
+    rows = audited_rows(samples)
+    sizes = rows.groupBy("round_num").agg(F.count(F.lit(1)).alias("samples"))
+    parts = [label_issues(rows, ["round_num"], classes, mode).groupBy("round_num")
+             .agg(F.count(F.lit(1)).alias("issues")).withColumn("mode", F.lit(mode)) for mode in FILTERS]
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    modes = sizes.select("round_num", F.explode(F.array(*[F.lit(m) for m in FILTERS])).alias("mode"), "samples")
+    out = modes.join(counts, ["round_num", "mode"], "left").withColumn("issues", F.coalesce("issues", F.lit(0)))
+    return out.select("round_num", "mode", "samples", F.col("issues").cast("bigint").alias("issues"),
+                      (F.col("issues") / F.col("samples")).alias("issue_rate"))
+
+
+def label_audit_modes_job(spark: SparkSession, root: str) -> DataFrame:
+    return label_audit_modes(table(spark, root, "samples"))

@@ -53,3 +53,22 @@ def test_augmentation_is_seeded(spark):
     assert a.keys() == b.keys() and all(np.allclose(a[k]["tensor"], b[k]["tensor"]) for k in a)
     assert any(not np.allclose(a[k]["tensor"], c[k]["tensor"]) for k in a)
     assert all(len(r["tensor"]) == 3 * 16 * 16 for r in a.values())
+
+
+def test_column_drift_agrees_with_detect_drift(spark):
+    from labelloop.operators import drift
+    root = sf("0.01")
+    cols = {(r["day"], r["column"]): r["score"] for r in drift.column_drift_job(spark, root).collect()}
+    for r in drift.detect_drift_job(spark, root).collect():
+        assert cols[(r["day"], "confidence")] == r["confidence_score"]
+        assert abs(cols[(r["day"], "predicted_class")] - r["class_score"]) < 1e-12
+    assert {c for _, c in cols} == {"predicted_class", "confidence", "model_version"}
+
+
+def test_audit_modes_agree_with_label_report(spark):
+    from labelloop.operators import labels
+    samples = table(spark, sf("0.01"), "samples")
+    modes = {(r["round_num"], r["mode"]): r["issues"] for r in labels.label_audit_modes(samples).collect()}
+    for r in labels.label_report(samples).collect():
+        assert modes[(r["round_num"], "prune_by_noise_rate")] == r["issues"]
+        assert modes[(r["round_num"], "both")] <= r["issues"]
