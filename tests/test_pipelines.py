@@ -72,3 +72,11 @@ def test_audit_modes_agree_with_label_report(spark):
     for r in labels.label_report(samples).collect():
         assert modes[(r["round_num"], "prune_by_noise_rate")] == r["issues"]
         assert modes[(r["round_num"], "both")] <= r["issues"]
+
+
+def test_detectors_find_planted_defects(spark):
+    out = {r["defect"]: r for r in transforms.detector_quality_job(spark, sf("0.01")).collect()}
+    assert set(out) == {"label_noise", "blur", "dark", "odd_size", "duplicate"}
+    for defect in ("blur", "odd_size", "duplicate"):
+        assert out[defect]["recall"] == 1.0, defect
+    assert out["dark"]["recall"] >= 0.9 and out["label_noise"]["recall"] >= 0.5
