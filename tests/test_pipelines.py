@@ -75,8 +75,10 @@ def test_audit_modes_agree_with_label_report(spark):
 
 
 def test_detectors_find_planted_defects(spark):
-    out = {r["defect"]: r for r in transforms.detector_quality_job(spark, sf("0.01")).collect()}
-    assert set(out) == {"label_noise", "blur", "dark", "odd_size", "duplicate"}
-    for defect in ("blur", "odd_size", "duplicate"):
-        assert out[defect]["recall"] == 1.0, defect
-    assert out["dark"]["recall"] >= 0.9 and out["label_noise"]["recall"] >= 0.5
+    out = {(r["defect"], r["check"]): r for r in transforms.detector_quality_job(spark, sf("0.01")).collect()}
+    assert {d for d, _ in out} == {"label_noise", "blur", "dark", "odd_size", "duplicate"}
+    for key in (("blur", "blurry"), ("odd_size", "odd_aspect_ratio"), ("duplicate", "exact_duplicates")):
+        assert out[key]["recall"] == 1.0, key
+    assert out[("dark", "dark")]["recall"] >= 0.9
+    assert out[("label_noise", "prune_by_noise_rate")]["recall"] >= 0.5
+    assert out[("label_noise", "both")]["flagged"] <= out[("label_noise", "prune_by_noise_rate")]["flagged"]
