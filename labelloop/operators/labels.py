@@ -102,6 +102,8 @@ def with_likely_class(rows: DataFrame, by: Sequence[str], classes: int = CLASSES
     by = list(by)
     t = class_thresholds(rows, by, classes)
     if by:
+        # one row per group: materialized so its size check and its join read it once
+        t = cut_lineage(t)
         joined = rows.join(bounded_broadcast(t), by)
     else:
         # one group: its K thresholds travel as a literal array
@@ -191,18 +193,31 @@ def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES
     by = list(by)
     if filter_by not in FILTERS:
         raise ValueError(f"unknown filter_by {filter_by!r}; expected one of {FILTERS}")
+    if filter_by == "predicted_neq_given":
+        p = F.col("probabilities")
+        flagged = rows.select(*by, "sample_id", "label", "probabilities").filter(argmax(p) != F.col("label"))
+        return flagged.select(*by, "sample_id", "label", F.get(p, F.col("label")).alias("quality"))
+    return _issues(scored_rows(rows, by, classes), by, filter_by)
+
+
+def scored_rows(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES) -> DataFrame:
+    """Rows with thresholds and likely true class, materialized once for all audit modes."""
+    by = list(by)
+    return cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by, classes))
+
+
+def _issues(base: DataFrame, by: list[str], filter_by: str, cj: DataFrame | None = None) -> DataFrame:
+    """One audit mode over already scored rows (see :func:`label_issues`)."""
     p = F.col("probabilities")
     not_argmax = argmax(p) != F.col("label")
     quality = F.get(p, F.col("label")).alias("quality")
     if filter_by == "predicted_neq_given":
-        flagged = rows.select(*by, "sample_id", "label", "probabilities").filter(not_argmax)
-        return flagged.select(*by, "sample_id", "label", quality)
-    # the scored rows feed the counts, the quotas' expansion and the final pick
-    base = cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by, classes))
+        return base.filter(not_argmax).select(*by, "sample_id", "label", quality)
     if filter_by == "confident_learning":
         off = base.filter(F.col("true_label").isNotNull() & (F.col("true_label") != F.col("label")))
         return off.filter(not_argmax).select(*by, "sample_id", "label", quality)
-    cj = _calibrated(base, by).filter(F.col("given_label") != F.col("true_label"))
+    if cj is None:
+        cj = cut_lineage(_calibrated(base, by).filter(F.col("given_label") != F.col("true_label")))
     if filter_by == "prune_by_noise_rate":
         taken = _noise_rate_picks(base, cj, by)
     elif filter_by == "prune_by_class":
@@ -213,6 +228,18 @@ def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES
     return flagged.select(*by, "sample_id", "label", quality)
 
 
+def label_issues_all_modes(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES) -> DataFrame:
+    """Flagged rows of every audit mode, with a ``mode`` column; rows are scored once."""
+    by = list(by)
+    base = scored_rows(rows, by, classes)
+    cj = cut_lineage(_calibrated(base, by).filter(F.col("given_label") != F.col("true_label")))
+    parts = [_issues(base, by, mode, cj).withColumn("mode", F.lit(mode)) for mode in FILTERS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def label_report(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Per round: samples, flagged issues, issue rate and mean label quality."""
     rows = audited_rows(samples)
@@ -288,11 +315,8 @@ def label_audit_modes(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
     """Per round and audit mode: samples flagged as likely wrong labels, and their share."""
     rows = audited_rows(samples)
     sizes = rows.groupBy("round_num").agg(F.count(F.lit(1)).alias("samples"))
-    parts = [label_issues(rows, ["round_num"], classes, mode).groupBy("round_num")
-             .agg(F.count(F.lit(1)).alias("issues")).withColumn("mode", F.lit(mode)) for mode in FILTERS]
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
+    counts = label_issues_all_modes(rows, ["round_num"], classes).groupBy("round_num", "mode") \
+        .agg(F.count(F.lit(1)).alias("issues"))
     modes = sizes.select("round_num", F.explode(F.array(*[F.lit(m) for m in FILTERS])).alias("mode"), "samples")
     out = modes.join(counts, ["round_num", "mode"], "left").withColumn("issues", F.coalesce("issues", F.lit(0)))
     return out.select("round_num", "mode", "samples", F.col("issues").cast("bigint").alias("issues"),
