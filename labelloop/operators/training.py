@@ -315,3 +315,26 @@ def rollback_target_job(spark: SparkSession, root: str) -> DataFrame:
 
 def round_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return round_summary(table(spark, root, "samples"))
+
+
+def score_external(df: DataFrame, make_predict_fn, version: str, n_features: int,
+                   features: str = "features", batch_size: int = 1024) -> DataFrame:
+    """Score rows with a model from outside MLlib, in Arrow batches.
+
+    ``make_predict_fn`` is called once per Python worker and returns a
+    function from a ``(batch, n_features)`` float array to a ``(batch,
+    K)`` array of class probabilities (for example an ONNX or NumPy model);
+    it runs through ``predict_batch_udf``, so rows move in batches of
+    ``batch_size``.  Adds ``probabilities``, ``predicted_class``,
+    ``confidence`` and ``model_version``.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    predict = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()),
+                                batch_size=batch_size, input_tensor_shapes=[[n_features]])
+    scored = df.withColumn("probabilities", predict(F.col(features).cast("array<double>")))
+    idx = argmax("probabilities")
+    return scored.withColumn("predicted_class", idx) \
+        .withColumn("confidence", F.get("probabilities", idx)) \
+        .withColumn("model_version", F.lit(version))

@@ -87,3 +87,28 @@ def test_alias_versions_are_resolved(spark):
     p = spark.createDataFrame([(1, "@champion"), (2, "5"), (3, "")], "pred_id bigint, model_version string")
     out = {r["pred_id"]: r["model_version"] for r in training.resolve_model_version(p, v, "m").collect()}
     assert out == {1: "7", 2: "5", 3: ""}
+
+
+def test_external_model_scores_in_batches(spark):
+    import numpy as np
+
+    def _linear_model():
+        weights = np.arange(24, dtype=np.float64).reshape(8, 3) / 10.0
+
+        def predict(x):
+            z = x @ weights
+            z = z - z.max(axis=1, keepdims=True)
+            e = np.exp(z)
+            return e / e.sum(axis=1, keepdims=True)
+
+        return predict
+
+    rows = [(i, [float((i * j) % 5) / 5 for j in range(8)]) for i in range(50)]
+    df = spark.createDataFrame(rows, "sample_id bigint, features array<float>")
+    out = {r["sample_id"]: r for r in training.score_external(df, _linear_model, "ext-1", 8, batch_size=7).collect()}
+    model = _linear_model()
+    for i, f in rows:
+        want = model(np.array([f], dtype=np.float64))[0]
+        got = out[i]
+        assert np.allclose(got["probabilities"], want) and got["predicted_class"] == int(np.argmax(want))
+        assert got["model_version"] == "ext-1"
