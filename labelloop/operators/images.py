@@ -234,16 +234,21 @@ def health_flags(payloads: DataFrame, thresholds: dict | None = None) -> DataFra
     return out.withColumn("any_issue", F.greatest(*[F.col(i) for i in ISSUES]))
 
 
-def health_gate(flags: DataFrame, min_health_score: float = 0.5) -> DataFrame:
-    """One row: images, non-zero issue counts, images with any issue, health and verdict."""
-    agg = flags.agg(F.count(F.lit(1)).alias("images"),
+def health_gate(flags: DataFrame, min_health_score: float = 0.5, by: list[str] | tuple = ()) -> DataFrame:
+    """Images, non-zero issue counts, images with any issue, health and verdict.
+
+    One row for the whole collection, or one per ``by`` group (for example a
+    split or a round) in the same single aggregation.
+    """
+    by = list(by)
+    agg = flags.groupBy(*by).agg(F.count(F.lit(1)).alias("images"),
                     F.count_if("any_issue").alias("images_with_issue"),
                     *[F.count_if(i).alias(f"_{i}") for i in ISSUES])
     entries = F.filter(F.array(*[F.struct(F.lit(i).alias("k"), F.col(f"_{i}").alias("v")) for i in ISSUES]),
                        lambda e: e["v"] > 0)
     health = F.when(F.col("images") > 0, F.lit(1.0) - F.col("images_with_issue") / F.col("images")) \
         .otherwise(F.lit(0.0))
-    return agg.select("images", F.map_from_entries(entries).alias("issue_counts"),
+    return agg.select(*by, "images", F.map_from_entries(entries).alias("issue_counts"),
                       "images_with_issue", health.alias("health_score"),
                       (health >= F.lit(min_health_score)).alias("passed"))
 

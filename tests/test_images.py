@@ -92,3 +92,18 @@ def test_drop_flagged_can_keep_duplicate_keepers(spark):
     assert {r["sample_id"] for r in images.drop_flagged(samples, flags).collect()} == {4}
     kept = {r["sample_id"] for r in images.drop_flagged(samples, flags, keepers=keepers).collect()}
     assert kept == {1, 4}
+
+
+def test_health_gate_per_group(spark):
+    names = "image_ref string, split string, dark boolean, light boolean, low_information boolean, blurry boolean, " \
+            "odd_aspect_ratio boolean, odd_size boolean, exact_duplicates boolean, any_issue boolean"
+    rows = [("a", "train", True, False, False, False, False, False, False, True),
+            ("b", "train", False, False, False, False, False, False, False, False),
+            ("c", "val", False, False, False, True, False, False, True, True)]
+    out = {r["split"]: r for r in images.health_gate(spark.createDataFrame(rows, names), by=["split"]).collect()}
+    assert out["train"]["health_score"] == 0.5 and out["train"]["passed"]
+    assert out["train"]["issue_counts"] == {"dark": 1}
+    assert out["val"]["health_score"] == 0.0 and not out["val"]["passed"]
+    assert out["val"]["issue_counts"] == {"blurry": 1, "exact_duplicates": 1}
+    whole = images.health_gate(spark.createDataFrame(rows, names)).first()
+    assert whole["images"] == 3 and whole["images_with_issue"] == 2
