@@ -210,6 +210,26 @@ def fit_classifier(train: DataFrame, max_iter: int = 100, reg_param: float = 1e-
     return lr.fit(data)
 
 
+def fit_best_classifier(train: DataFrame, val: DataFrame, reg_params=(1e-4, 1e-2, 1e-1),
+                        max_iter: int = 100):
+    """Fit one candidate per regularization and keep the best on ``val``.
+
+    Candidates are ranked by validation accuracy, then by lower validation
+    loss; returns ``(model, reg_param, accuracy, loss)``.
+    """
+    best = None
+    for reg in reg_params:
+        model = fit_classifier(train, max_iter, reg)
+        m = score(model, val, "candidate").agg(
+            F.avg((F.col("predicted_class") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg(-F.log(F.greatest(F.get("probabilities", F.col("label")),
+                                    F.lit(PROBABILITY_FLOOR)))).alias("loss")).first()
+        key = (m["accuracy"] or 0.0, -(m["loss"] or float("inf")))
+        if best is None or key > best[0]:
+            best = (key, model, reg, m["accuracy"], m["loss"])
+    return best[1], best[2], best[3], best[4]
+
+
 def score(model: LogisticRegressionModel, df: DataFrame, version: str,
           features: str = "features") -> DataFrame:
     """Probabilities, argmax class, its probability and the model version of every row."""

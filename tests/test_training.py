@@ -112,3 +112,13 @@ def test_external_model_scores_in_batches(spark):
         got = out[i]
         assert np.allclose(got["probabilities"], want) and got["predicted_class"] == int(np.argmax(want))
         assert got["model_version"] == "ext-1"
+
+
+def test_best_candidate_is_kept(spark):
+    samples = table(spark, sf("0.01"), "samples")
+    split = training.split_round(samples, 5)
+    train, val = split.filter("split = 'train'"), split.filter("split = 'val'")
+    model, reg, acc, loss = training.fit_best_classifier(train, val, reg_params=(1e-4, 10.0))
+    single = training.score(training.fit_classifier(train, reg_param=10.0), val, "v") \
+        .agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
+    assert reg in (1e-4, 10.0) and acc >= single
