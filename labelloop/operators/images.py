@@ -137,6 +137,54 @@ def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"image_ref": refs, **out})
 
 
+#: Header bytes before the dimensions in the stored upload layout, by format: the
+#: signature (RIFF, its size and WEBP for webp), then width and height as big-endian
+#: 16-bit ints, then RGB rows.
+STORED_HEADER_BYTES = {"jpeg": 4, "png": 8, "gif": 6, "bmp": 2, "webp": 12, "tiff": 4}
+
+
+def stored_layout_decoder(content: bytes | None):
+    """``(width, height, rgb)`` of an upload in the stored layout, or ``None``."""
+    if not content or len(content) < MIN_BYTES:
+        return None
+    head = content[:8].hex().upper()
+    fmt = next((name for sig, name in SIGNATURES if head.startswith(sig)), None)
+    if fmt is None:
+        return None
+    start = STORED_HEADER_BYTES[fmt]
+    if len(content) < start + 4:
+        return None
+    width = int.from_bytes(content[start:start + 2], "big")
+    height = int.from_bytes(content[start + 2:start + 4], "big")
+    rgb = content[start + 4:]
+    if width <= 0 or height <= 0 or len(rgb) != width * height * 3:
+        return None
+    return width, height, rgb
+
+
+def decode_payloads(payloads: DataFrame, decoder=stored_layout_decoder) -> DataFrame:
+    """Decode uploaded bytes into ``width``, ``height`` and RGB ``pixels`` with a pluggable decoder.
+
+    ``decoder`` maps content bytes to ``(width, height, rgb bytes)`` or
+    ``None``; it runs inside Arrow batches over just the reference and the
+    content.  Undecodable rows keep null pixels.
+    """
+    schema = pa.schema([("image_ref", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
+                        ("pixels", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            refs = batch.column("image_ref").to_pylist()
+            decoded = [decoder(c) for c in batch.column("content").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "image_ref": refs, "width": [d[0] if d else None for d in decoded],
+                "height": [d[1] if d else None for d in decoded],
+                "pixels": [d[2] if d else None for d in decoded]}, schema=schema)
+
+    return payloads.select("image_ref", "content").mapInArrow(
+        run, "image_ref string, width int, height int, pixels binary")
+
+
 def decodable(payloads: DataFrame) -> DataFrame:
     p = F.col("pixels")
     return payloads.filter(p.isNotNull() & F.col("width").isNotNull() & F.col("height").isNotNull()

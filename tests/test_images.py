@@ -107,3 +107,19 @@ def test_health_gate_per_group(spark):
     assert out["val"]["issue_counts"] == {"blurry": 1, "exact_duplicates": 1}
     whole = images.health_gate(spark.createDataFrame(rows, names)).first()
     assert whole["images"] == 3 and whole["images_with_issue"] == 2
+
+
+def test_decoder_round_trip_on_stored_uploads(spark):
+    from pyspark.sql import functions as F
+
+    from labelloop.session import table
+    from tables import sf
+    stored = table(spark, sf("0.01"), "payloads")
+    decoded = images.decode_payloads(stored)
+    j = stored.select("image_ref", F.col("width").alias("w"), F.col("height").alias("h"), F.col("pixels").alias("p")) \
+        .join(decoded, "image_ref")
+    assert j.count() == stored.count()
+    assert j.filter(F.col("p").isNotNull() & ((F.col("p") != F.col("pixels")) | (F.col("w") != F.col("width"))
+                                              | (F.col("h") != F.col("height")))).count() == 0
+    assert j.filter(F.col("p").isNull() & F.col("pixels").isNotNull()).count() == 0
+    assert j.filter(F.col("p").isNotNull() & F.col("pixels").isNull()).count() == 0

@@ -82,3 +82,11 @@ def test_detectors_find_planted_defects(spark):
     assert out[("dark", "dark")]["recall"] >= 0.9
     assert out[("label_noise", "prune_by_noise_rate")]["recall"] >= 0.5
     assert out[("label_noise", "both")]["flagged"] <= out[("label_noise", "prune_by_noise_rate")]["flagged"]
+
+
+def test_preprocess_with_decoder_equals_stored_pixels(spark):
+    payloads = table(spark, sf("0.001"), "payloads")
+    a = {r["image_ref"]: r["tensor"] for r in transforms.preprocess_images(payloads, 16).collect()}
+    b = {r["image_ref"]: r["tensor"] for r in transforms.preprocess_images(
+        payloads, 16, decoder=images.stored_layout_decoder).collect()}
+    assert a.keys() == b.keys() and all(np.allclose(a[k], b[k]) for k in a)
