@@ -215,8 +215,19 @@ def property_flags(scores: DataFrame, thresholds: dict | None = None) -> DataFra
         .alias("is_odd_aspect_ratio_issue"))
 
 
-def image_property_issues(payloads: DataFrame, thresholds: dict | None = None) -> DataFrame:
-    return property_flags(pixel_scores(payloads), thresholds)
+def image_property_issues(payloads: DataFrame, thresholds: dict | None = None,
+                          issue_types: list[str] | None = None) -> DataFrame:
+    """Scores and flags of the pixel checks; ``issue_types`` limits which flags are set (others null)."""
+    out = property_flags(pixel_scores(payloads), thresholds)
+    if issue_types is None:
+        return out
+    unknown = set(issue_types) - set(PROPERTY_ISSUES)
+    if unknown:
+        raise ValueError(f"unknown issue types {sorted(unknown)}; expected some of {PROPERTY_ISSUES}")
+    for issue in PROPERTY_ISSUES:
+        if issue not in issue_types:
+            out = out.withColumn(f"is_{issue}_issue", F.lit(None).cast("boolean"))
+    return out
 
 
 # --- sizes and duplicates -------------------------------------------------------------------------

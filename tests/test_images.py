@@ -123,3 +123,11 @@ def test_decoder_round_trip_on_stored_uploads(spark):
                                               | (F.col("h") != F.col("height")))).count() == 0
     assert j.filter(F.col("p").isNull() & F.col("pixels").isNotNull()).count() == 0
     assert j.filter(F.col("p").isNotNull() & F.col("pixels").isNull()).count() == 0
+
+
+def test_issue_types_limit_the_flags(spark):
+    rows = [("dark", b"\xff\xd8\xff" + bytes(8), 4, 4, bytes(48), None)]
+    out = images.image_property_issues(_payload(spark, rows), issue_types=["dark"]).first()
+    assert out["is_dark_issue"] and out["is_low_information_issue"] is None
+    with pytest.raises(ValueError):
+        images.image_property_issues(_payload(spark, rows), issue_types=["sharp"])
