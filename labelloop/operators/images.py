@@ -83,21 +83,23 @@ def luma(pixels: bytes, width: int, height: int) -> np.ndarray:
     return (0.299 * rgb[..., 0] + 0.587 * rgb[..., 1] + 0.114 * rgb[..., 2]) / 255.0
 
 
-def perceptual_hash(lum: np.ndarray) -> str:
-    """64-bit DCT hash (Zauner 2010) of a luma image, as 16 hex digits."""
+def perceptual_hash(lum: np.ndarray, hash_size: int = HASH_SIZE) -> str:
+    """DCT hash (Zauner 2010) of a luma image: ``hash_size**2`` bits as hex (16 digits at size 8)."""
     h, w = lum.shape
-    rows = np.minimum((np.arange(HASH_RESIZE) + 0.5) * h / HASH_RESIZE, h - 1).astype(int)
-    cols = np.minimum((np.arange(HASH_RESIZE) + 0.5) * w / HASH_RESIZE, w - 1).astype(int)
+    size = max(HASH_RESIZE, 4 * hash_size)
+    dct = _DCT if size == HASH_RESIZE else _dct_matrix(size)
+    rows = np.minimum((np.arange(size) + 0.5) * h / size, h - 1).astype(int)
+    cols = np.minimum((np.arange(size) + 0.5) * w / size, w - 1).astype(int)
     small = lum[np.ix_(rows, cols)]
-    coeffs = (_DCT @ small @ _DCT.T)[:HASH_SIZE, :HASH_SIZE]
+    coeffs = (dct @ small @ dct.T)[:hash_size, :hash_size]
     bits = (coeffs > np.median(coeffs)).flatten()
     value = 0
     for b in bits:
         value = (value << 1) | int(b)
-    return f"{value:016x}"
+    return f"{value:0{(hash_size * hash_size + 3) // 4}x}"
 
 
-def image_scores(pixels: bytes, width: int, height: int) -> tuple:
+def image_scores(pixels: bytes, width: int, height: int, hash_size: int = HASH_SIZE) -> tuple:
     """(dark, light, low_information, blurry, aspect_ratio, phash) of one image."""
     lum = luma(pixels, width, height)
     flat = lum.ravel()
@@ -114,7 +116,7 @@ def image_scores(pixels: bytes, width: int, height: int) -> tuple:
     else:
         blurry = None
     aspect = float(max(width / height, height / width))
-    return dark, light, low_info, blurry, aspect, perceptual_hash(lum)
+    return dark, light, low_info, blurry, aspect, perceptual_hash(lum, hash_size)
 
 
 SCORE_SCHEMA = ("image_ref string, dark_score double, light_score double, "
@@ -123,18 +125,20 @@ _SCORE_FIELDS = ["dark_score", "light_score", "low_information_score", "blurry_s
                  "aspect_ratio", "phash"]
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        refs = batch.column("image_ref").to_pylist()
-        widths = batch.column("width").to_pylist()
-        heights = batch.column("height").to_pylist()
-        pixels = batch.column("pixels").to_pylist()
-        out = {k: [] for k in _SCORE_FIELDS}
-        for px, w, h in zip(pixels, widths, heights):
-            values = image_scores(px, w, h)
-            for k, v in zip(_SCORE_FIELDS, values):
-                out[k].append(v)
-        yield pa.RecordBatch.from_pydict({"image_ref": refs, **out})
+def _score_batches(hash_size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            refs = batch.column("image_ref").to_pylist()
+            widths = batch.column("width").to_pylist()
+            heights = batch.column("height").to_pylist()
+            pixels = batch.column("pixels").to_pylist()
+            out = {k: [] for k in _SCORE_FIELDS}
+            for px, w, h in zip(pixels, widths, heights):
+                values = image_scores(px, w, h, hash_size)
+                for k, v in zip(_SCORE_FIELDS, values):
+                    out[k].append(v)
+            yield pa.RecordBatch.from_pydict({"image_ref": refs, **out})
+    return run
 
 
 #: Header bytes before the dimensions in the stored upload layout, by format: the
@@ -192,10 +196,10 @@ def decodable(payloads: DataFrame) -> DataFrame:
                            & (F.length(p) >= F.col("width") * F.col("height") * 3))
 
 
-def pixel_scores(payloads: DataFrame) -> DataFrame:
+def pixel_scores(payloads: DataFrame, hash_size: int = HASH_SIZE) -> DataFrame:
     """Per decodable image, the five pixel scores and the perceptual hash."""
     rows = decodable(payloads).select("image_ref", "width", "height", "pixels")
-    return rows.mapInArrow(_score_batches, SCORE_SCHEMA)
+    return rows.mapInArrow(_score_batches(hash_size), SCORE_SCHEMA)
 
 
 def property_flags(scores: DataFrame, thresholds: dict | None = None) -> DataFrame:
@@ -266,9 +270,9 @@ def exact_duplicates(payloads: DataFrame) -> DataFrame:
         "image_ref", "keeper", "group_size", (F.col("image_ref") == F.col("keeper")).alias("is_keeper"))
 
 
-def near_duplicates(payloads: DataFrame) -> DataFrame:
+def near_duplicates(payloads: DataFrame, hash_size: int = HASH_SIZE) -> DataFrame:
     """Images sharing a perceptual hash whose group holds more than one distinct content."""
-    scores = pixel_scores(payloads).select("image_ref", "phash")
+    scores = pixel_scores(payloads, hash_size).select("image_ref", "phash")
     digests = payloads.select("image_ref", F.sha2("content", 256).alias("_d"))
     rows = scores.join(digests, "image_ref")
     groups = rows.groupBy("phash").agg(F.count(F.lit(1)).alias("group_size"),

@@ -131,3 +131,10 @@ def test_issue_types_limit_the_flags(spark):
     assert out["is_dark_issue"] and out["is_low_information_issue"] is None
     with pytest.raises(ValueError):
         images.image_property_issues(_payload(spark, rows), issue_types=["sharp"])
+
+
+def test_hash_size_sets_the_hash_width():
+    lum = np.random.default_rng(3).random((8, 8))
+    assert len(images.perceptual_hash(lum)) == 16
+    assert len(images.perceptual_hash(lum, 16)) == 64
+    assert images.perceptual_hash(lum) == images.perceptual_hash(lum.copy())
