@@ -252,3 +252,42 @@ def select_diverse_job(spark: SparkSession, root: str) -> DataFrame:
         "pred_id", F.coalesce("uncertainty_score", F.lit(0.0)).alias("u")
     ).dropDuplicates(["pred_id"])
     return select_diverse(pool, budget=20, diversity_weight=0.7)
+
+
+#: Logged scores carry four decimals: a recomputed score matches within half a unit of the last one.
+LOGGED_SCORE_TOLERANCE = 6e-5
+
+
+def routing_audit(predictions: DataFrame, tolerance: float = LOGGED_SCORE_TOLERANCE,
+                  auto_threshold: float = 0.95,
+                  uncertainty_threshold: float = 0.5) -> DataFrame:
+    """Per logged model version: which uncertainty the server logged and which thresholds it routed by.
+
+    ``entropy_share`` and ``margin_share`` are the shares of rows with a
+    logged score that equals the recomputed entropy or margin score up to the
+    logged precision;
+    the confidence and uncertainty bounds bracket the thresholds the logged
+    routes imply; ``disagreements`` counts rows the default thresholds
+    would route differently.  One aggregation pass over distinct predictions.
+    """
+    rows = distinct_predictions(predictions, "model_version", "probabilities", "confidence",
+                                "uncertainty_score", "routing_decision")
+    u = F.col("uncertainty_score")
+    ent = scoring.entropy_uncertainty("probabilities")
+    mar = scoring.margin_uncertainty("probabilities")
+    route = F.col("routing_decision")
+    default = scoring.route("confidence", "uncertainty_score", auto_threshold, uncertainty_threshold)
+    return rows.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.when(u.isNotNull(), (F.abs(u - ent) <= tolerance).cast("double"))).alias("entropy_share"),
+        F.avg(F.when(u.isNotNull(), (F.abs(u - mar) <= tolerance).cast("double"))).alias("margin_share"),
+        F.min(F.when(route == scoring.AUTO_ACCUMULATE, F.col("confidence"))).alias("min_auto_confidence"),
+        F.max(F.when(route.isin(scoring.HUMAN_REVIEW, scoring.DISCARD), F.col("confidence")))
+        .alias("max_other_confidence"),
+        F.min(F.when(route == scoring.HUMAN_REVIEW, u)).alias("min_review_uncertainty"),
+        F.max(F.when(route == scoring.DISCARD, u)).alias("max_discard_uncertainty"),
+        F.count_if(route.isNotNull() & default.isNotNull() & (route != default)).alias("disagreements"))
+
+
+def routing_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return routing_audit(table(spark, root, "predictions"))

@@ -33,3 +33,27 @@ def test_diverse_high_weight_spreads_out(spark):
 def test_diverse_flat_scores_take_lowest_ids(spark):
     df = spark.createDataFrame([(3, 0.2), (1, 0.2), (2, 0.2)], "pred_id bigint, u double")
     assert [r["pred_id"] for r in select_diverse(df, 2, 0.7).orderBy("pick_order").collect()] == [1, 2]
+
+
+def test_routing_audit_finds_method_and_thresholds(spark):
+    import math
+
+    from labelloop.operators.predictions import routing_audit
+
+    def ent(p):
+        return -sum(x * math.log(x) for x in p if x > 0) / math.log(len(p))
+
+    def mar(p):
+        s = sorted(p, reverse=True)
+        return 1 - (s[0] - s[1])
+
+    rows = []
+    for i, p in enumerate([[0.92, 0.08], [0.6, 0.4], [0.97, 0.03], [0.55, 0.45]]):
+        rows.append((i, "a", p, p[0], round(ent(p), 4), "auto_accumulate" if p[0] >= 0.9 else "human_review"))
+        rows.append((100 + i, "b", p, p[0], round(mar(p), 4), "auto_accumulate" if p[0] >= 0.95 else "human_review"))
+    df = spark.createDataFrame(rows, "pred_id bigint, model_version string, probabilities array<double>, "
+                                     "confidence double, uncertainty_score double, routing_decision string")
+    out = {r["model_version"]: r for r in routing_audit(df).collect()}
+    assert out["a"]["entropy_share"] == 1.0 and out["b"]["margin_share"] == 1.0
+    assert out["a"]["min_auto_confidence"] == 0.92 and out["a"]["disagreements"] == 1
+    assert out["b"]["disagreements"] == 0
