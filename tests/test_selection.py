@@ -47,10 +47,13 @@ def test_routing_audit_finds_method_and_thresholds(spark):
         s = sorted(p, reverse=True)
         return 1 - (s[0] - s[1])
 
+    def route(c, u, auto):
+        return "auto_accumulate" if c >= auto else "human_review" if u >= 0.5 else "discard"
+
     rows = []
     for i, p in enumerate([[0.92, 0.08], [0.6, 0.4], [0.97, 0.03], [0.55, 0.45]]):
-        rows.append((i, "a", p, p[0], round(ent(p), 4), "auto_accumulate" if p[0] >= 0.9 else "human_review"))
-        rows.append((100 + i, "b", p, p[0], round(mar(p), 4), "auto_accumulate" if p[0] >= 0.95 else "human_review"))
+        rows.append((i, "a", p, p[0], round(ent(p), 4), route(p[0], round(ent(p), 4), 0.9)))
+        rows.append((100 + i, "b", p, p[0], round(mar(p), 4), route(p[0], round(mar(p), 4), 0.95)))
     df = spark.createDataFrame(rows, "pred_id bigint, model_version string, probabilities array<double>, "
                                      "confidence double, uncertainty_score double, routing_decision string")
     out = {r["model_version"]: r for r in routing_audit(df).collect()}
