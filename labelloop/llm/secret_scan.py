@@ -98,6 +98,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     judged = held.join(live, held["span.value_hash"] == live["value_hash"]) \
         .groupBy("id").agg(F.collect_set("span.value_hash").alias("live"))
     alone = F.coalesce("live", F.array().cast("array<bigint>"))
+    judged = materialize(judged, "secret-judged")
     joined = scanned.join(judged, "id", "left").withColumn("alone", alone)
     return joined.select("row.*", F.expr("filter(spans, s -> s.kind <> 'random' OR array_contains(alone, s.value_hash))").alias("spans"),
                          F.expr("filter(spans, s -> array_contains(alone, s.value_hash))").alias("live_spans"))
