@@ -127,12 +127,13 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[
                     runs = np.diff(np.append(first, len(mine))).astype(np.int32)
                     low = np.ascontiguousarray(hashes[mine].view(np.uint8).reshape(-1, 8)[:, :6])
                     rows.append((p, owners[mine][first].tobytes(), sizes[mine][first].tobytes(), runs.tobytes(), low.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)] if rows else
-                                             [pa.array([], t) for t in [pa.int32()] + [pa.binary()] * 4], names=["part", "owners", "sizes", "runs", "hashes"])
+            yield from _table(rows, ["part", "owners", "sizes", "runs", "hashes"]).to_batches()
 
 
-def _count(key: tuple, rows: pa.Table) -> pa.Table:
-    """The shared shingles of one part, by class: (hash, number of classes that hold it)."""
+def _count(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
+    """The shared shingles of one part with the number of classes that hold each, on their way back to the classes:
+
+    one row for each group of classes, with an entry for every (class, shingle)."""
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
     runs = joined("runs", np.int32)
@@ -147,22 +148,37 @@ def _count(key: tuple, rows: pa.Table) -> pa.Table:
     order, held = order[shared], np.repeat(counts, counts)[shared]
     # the part is needed to tell hashes of different parts apart
     full = hashes[order] | (np.uint64(key[0].as_py() & 0xFFFF) << np.uint64(48))
-    by = np.argsort(owners[order], kind="stable")
-    owner, size, full, held = owners[order][by], sizes[order][by], full[by], held[by].astype(np.int32)
-    at = np.flatnonzero(np.concatenate(([True], np.diff(owner) != 0))) if len(owner) else np.empty(0, int)
-    ends = np.append(at[1:], len(owner))
-    return pa.table({"class": pa.array(owner[at], pa.int64()), "n": pa.array(size[at].astype(np.int32), pa.int32()),
-                     "hashes": pa.array([full[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-                     "held": pa.array([held[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())})
+    group = owners[order] % parts
+    by = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[by], np.arange(parts + 1))
+    out = [(g, *(column[by[a:b]].tobytes() for column in (owners[order], sizes[order], full, held.astype(np.int32))))
+           for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return _table(out, ["group", "owners", "sizes", "hashes", "held"])
+
+
+def _table(rows: list[tuple], names: list[str]) -> pa.Table:
+    kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
+    return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))})
+
+
+def _gather(key: tuple, rows: pa.Table) -> pa.Table:
+    """One row per class with all its shared shingles."""
+    owners, sizes, hashes, held = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (
+        ("owners", np.int64), ("sizes", np.int32), ("hashes", np.uint64), ("held", np.int32)))
+    order = np.argsort(owners, kind="stable")
+    first = np.flatnonzero(np.concatenate(([True], np.diff(owners[order]) != 0)))
+    ends = np.append(first[1:], len(order))
+    return pa.table({"class": pa.array(owners[order][first], pa.int64()), "n": pa.array(sizes[order][first], pa.int32()),
+                     "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                     "held": pa.array([held[order[a:b]].tobytes() for a, b in zip(first, ends)], pa.binary())})
 
 
 def _index(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Index entries of every class: rare shingles, and neighbouring frequent ones of the extended prefix."""
     for batch in batches:
         entries, classes = [np.empty(0, np.uint64)], []
-        for c, n, shared in zip(*(batch.column(k).to_pylist() for k in ("class", "n", "shared"))):
-            h = np.frombuffer(b"".join(s["hashes"] for s in shared), np.uint64)
-            f = np.frombuffer(b"".join(s["held"] for s in shared), np.int32)
+        for c, n, hashes, held in zip(*(batch.column(k).to_pylist() for k in ("class", "n", "hashes", "held"))):
+            h, f = np.frombuffer(hashes, np.uint64), np.frombuffer(held, np.int32)
             order = np.lexsort((h, f))
             h, f = h[order], f[order]
             alone = n - len(h)  # shingles of this class only: they come first in every order
@@ -197,11 +213,11 @@ def _compare(rows: pa.Table, percent: int) -> pa.Table:
     and a tree of links (``other`` is the smallest class that it reaches within the two blocks)."""
     out: dict[str, list] = {"class": [], "other": [], "links": []}
     cluster, low, high, block, names, sizes, copies = (rows.column(k).to_numpy() for k in ("cluster", "low", "high", "block", "class", "n", "copies"))
-    shared = rows.column("shared").to_pylist()
+    hashes = rows.column("hashes").to_pylist()
     order = np.lexsort((block, high, low, cluster))
     cuts = np.flatnonzero(np.any([np.diff(x[order]) != 0 for x in (cluster, low, high)], axis=0)) + 1
     for at in np.split(order, cuts) if len(order) else []:
-        sets = [np.frombuffer(b"".join(s["hashes"] for s in shared[i]), np.uint64) for i in at]
+        sets = [np.frombuffer(hashes[i], np.uint64) for i in at]
         same = low[at[0]] == high[at[0]]
         middle = len(at) if same else int(np.searchsorted(block[at], high[at[0]]))
         if not same and middle in (0, len(at)):
@@ -266,18 +282,18 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     parts = 1 + int((classes.agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES)
     dealt = classes.select("class", "body").mapInArrow(
         lambda b: _deal(b, size, parts), "part int, owners binary, sizes binary, runs binary, hashes binary")
-    shared = dealt.groupBy("part").applyInArrow(_count, "class long, n int, hashes binary, held binary")
-    sets = materialize(shared.groupBy("class").agg(F.first("n").alias("n"), F.collect_list(F.struct("hashes", "held")).alias("shared")), "ngram-sets")
+    counted = dealt.groupBy("part").applyInArrow(lambda key, rows: _count(key, rows, parts), "group int, owners binary, sizes binary, hashes binary, held binary")
+    sets = materialize(counted.groupBy("group").applyInArrow(_gather, "class long, n int, hashes binary, held binary"), "ngram-sets")
     entries = materialize(sets.mapInArrow(lambda b: _index(b, percent), "entry long, class long"), "ngram-index")
     hubs = entries.groupBy("entry").agg(F.min("class").alias("hub"), F.max("class").alias("last")).filter("hub < last").drop("last")
     clusters = connected(entries.join(hubs, "entry").select(F.col("class").alias("a"), F.col("hub").alias("b")))
     members = materialize(clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct()), "ngram-clusters")
     blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "root").withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int")) \
-        .join(classes.select(F.col("class").alias("node"), "copies"), "node").join(sets.withColumnRenamed("class", "node"), "node")
+        .join(classes.select(F.col("class").alias("node"), "copies"), "node").join(sets.select(F.col("class").alias("node"), "n", "hashes"), "node")
     cells = placed.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         F.col("root").alias("cluster"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block",
-        F.col("node").alias("class"), "n", "copies", "shared")
+        F.col("node").alias("class"), "n", "copies", "hashes")
     # small clusters share a task, a pair of blocks of a large one has its own
     cells = cells.withColumn("cell", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(64 * parts)))
     links = materialize(cells.groupBy("cell").applyInArrow(lambda t: _compare(t, percent), "class long, other long, links long"), "ngram-links")
