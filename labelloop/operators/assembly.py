@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -224,7 +225,9 @@ def read_ledger(spark: SparkSession, ledger_path: str | None) -> DataFrame:
         return empty
     try:
         return spark.read.parquet(ledger_path).select("source_file")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
+            raise  # a ledger that can't be read must not send consumed labels back into training
         return empty
 
 

@@ -658,7 +658,8 @@ def drift_report(current: DataFrame, baseline: DataFrame, run_date: str, path: s
     partitioned by ``date``; the written distributions are returned.
     """
     dist = distributions(current, baseline).withColumn("date", F.lit(run_date).cast("date"))
-    dist.write.mode("overwrite").partitionBy("date").parquet(f"{path}/distributions")
+    dist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("date").parquet(f"{path}/distributions")
     day = current.withColumn("_day", F.lit(run_date).cast("date"))
     results = detect_drift(day, baseline, "_day").withColumnRenamed("_day", "date")
     long = results.select("date", F.explode(F.array(
@@ -667,7 +668,8 @@ def drift_report(current: DataFrame, baseline: DataFrame, run_date: str, path: s
         F.struct(F.lit("confidence").alias("column"), F.col("confidence_test").alias("test"),
                  F.col("confidence_score").alias("score")))).alias("r"),
         "drift_score", "detected").select("date", "r.*", "drift_score", "detected")
-    long.write.mode("overwrite").partitionBy("date").parquet(f"{path}/results")
+    long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("date").parquet(f"{path}/results")
     written = current.sparkSession.read.parquet(f"{path}/distributions")
     return written.filter(F.col("date") == F.lit(run_date).cast("date")) \
         .select("column", "side", "bucket", "rows", "share")

@@ -39,7 +39,7 @@ def select_objects(lines: DataFrame, as_of: str, lookback_days: int = 1,
     """Lines of log objects (by suffix) whose date folder is in the window, with that ``date``."""
     start, end = date_window(as_of, lookback_days)
     folder = F.regexp_extract("object_key", DATE_FOLDER, 1)
-    d = F.when(folder != "", folder).cast("date")
+    d = F.when(folder != "", folder).try_cast("date")
     is_log = F.lit(False)
     for suffix in suffixes:
         is_log = is_log | F.col("object_key").endswith(suffix)
