@@ -569,18 +569,18 @@ def drift_severity(drift: DataFrame, group: str, low: float = 0.3, high: float =
     return drift.select(group, sev.alias("severity"), action.alias("action"))
 
 
-def probability_columns(samples: DataFrame, classes: int = 10) -> DataFrame:
+def probability_columns(samples: DataFrame) -> DataFrame:
     """Long form ``(round_num, column, v)`` of the class-probability columns."""
     rows = samples.filter(F.col("probabilities").isNotNull()).select(
-        "round_num", F.posexplode("probabilities").alias("i", "v")).filter(F.col("i") < classes)
+        "round_num", F.posexplode("probabilities").alias("i", "v"))
     return rows.select("round_num", F.format_string("class_%d_prob", F.col("i")).alias("column"),
                        F.col("v").cast("double").alias("v")).filter(finite("v"))
 
 
-def round_drift(samples: DataFrame, classes: int = 10,
+def round_drift(samples: DataFrame,
                 small_reference: int = SMALL_REFERENCE) -> DataFrame:
     """Drift of every class-probability column of round ``r`` against round ``r - 1``."""
-    long = probability_columns(samples, classes)
+    long = probability_columns(samples)
     ref = long.select(F.col("round_num").alias("ref_round"), "column", "v")
     cur = long.select("round_num", (F.col("round_num") - 1).alias("ref_round"), "column", "v")
     ref_rounds = ref.select("ref_round").distinct()

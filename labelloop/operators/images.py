@@ -99,8 +99,17 @@ def perceptual_hash(lum: np.ndarray, hash_size: int = HASH_SIZE) -> str:
     return f"{value:0{(hash_size * hash_size + 3) // 4}x}"
 
 
-def image_scores(pixels: bytes, width: int, height: int, hash_size: int = HASH_SIZE) -> tuple:
-    """(dark, light, low_information, blurry, aspect_ratio, phash) of one image."""
+def image_scores(pixels: bytes, width: int | None, height: int | None, hash_size: int | None = HASH_SIZE) -> tuple:
+    """(dark, light, low_information, blurry, aspect_ratio, phash) of one image.
+
+    Without usable dimensions the pixels still tell the first three; the others are null.
+    The hash is computed only with a ``hash_size``.
+    """
+    shaped = bool(width and height and width > 0 and height > 0 and len(pixels) >= width * height * 3)
+    if not shaped:
+        width, height = len(pixels) // 3, 1
+    if not width:
+        return (None,) * 6
     lum = luma(pixels, width, height)
     flat = lum.ravel()
     dark = float(np.percentile(flat, 99))
@@ -115,8 +124,8 @@ def image_scores(pixels: bytes, width: int, height: int, hash_size: int = HASH_S
         blurry = float(min(1.0, lap.std() / BLUR_SCALE))
     else:
         blurry = None
-    aspect = float(max(width / height, height / width))
-    return dark, light, low_info, blurry, aspect, perceptual_hash(lum, hash_size)
+    aspect = float(max(width / height, height / width)) if shaped else None
+    return dark, light, low_info, blurry, aspect, perceptual_hash(lum, hash_size) if shaped and hash_size else None
 
 
 SCORE_SCHEMA = ("image_ref string, dark_score double, light_score double, "
@@ -125,7 +134,7 @@ _SCORE_FIELDS = ["dark_score", "light_score", "low_information_score", "blurry_s
                  "aspect_ratio", "phash"]
 
 
-def _score_batches(hash_size: int):
+def _score_batches(hash_size: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             refs = batch.column("image_ref").to_pylist()
@@ -196,9 +205,9 @@ def decodable(payloads: DataFrame) -> DataFrame:
                            & (F.length(p) >= F.col("width") * F.col("height") * 3))
 
 
-def pixel_scores(payloads: DataFrame, hash_size: int = HASH_SIZE) -> DataFrame:
-    """Per decodable image, the five pixel scores and the perceptual hash."""
-    rows = decodable(payloads).select("image_ref", "width", "height", "pixels")
+def pixel_scores(payloads: DataFrame, hash_size: int | None = None) -> DataFrame:
+    """Per image with pixels, the five pixel scores and, with a ``hash_size``, the perceptual hash."""
+    rows = payloads.filter(F.col("pixels").isNotNull()).select("image_ref", "width", "height", "pixels")
     return rows.mapInArrow(_score_batches(hash_size), SCORE_SCHEMA)
 
 
@@ -272,7 +281,7 @@ def exact_duplicates(payloads: DataFrame) -> DataFrame:
 
 def near_duplicates(payloads: DataFrame, hash_size: int = HASH_SIZE) -> DataFrame:
     """Images sharing a perceptual hash whose group holds more than one distinct content."""
-    scores = pixel_scores(payloads, hash_size).select("image_ref", "phash")
+    scores = pixel_scores(payloads, hash_size).select("image_ref", "phash").filter(F.col("phash").isNotNull())
     digests = payloads.select("image_ref", F.sha2("content", 256).alias("_d"))
     rows = scores.join(digests, "image_ref")
     groups = rows.groupBy("phash").agg(F.count(F.lit(1)).alias("group_size"),
@@ -287,7 +296,7 @@ def near_duplicates(payloads: DataFrame, hash_size: int = HASH_SIZE) -> DataFram
 # --- collection health ---------------------------------------------------------------------------
 
 def health_flags(payloads: DataFrame, thresholds: dict | None = None) -> DataFrame:
-    """Every decodable image with one boolean column per issue."""
+    """Every image with pixels, with one boolean column per issue."""
     props = image_property_issues(payloads, thresholds)
     sizes = odd_size_issues(payloads).select("image_ref", "is_odd_size_issue")
     dups = exact_duplicates(payloads).select("image_ref", F.lit(True).alias("is_exact_duplicates_issue"))

@@ -25,7 +25,6 @@ from labelloop.functions.ranking import bucketed_row_number
 from labelloop.functions.scoring import argmax
 from labelloop.session import cut_lineage, table, work_dir
 
-CLASSES = 10
 TOLERANCE = 1e-9
 #: Buckets of the pruning margin ``p[j] - p[i]`` in [-1, 1].
 MARGIN_BUCKETS = 64
@@ -75,13 +74,14 @@ def label_quality(rows: DataFrame) -> DataFrame:
     return rows.select("sample_id", "label", F.get("probabilities", F.col("label")).alias("quality"))
 
 
-def class_thresholds(rows: DataFrame, by: Sequence[str], classes: int = CLASSES) -> DataFrame:
-    """Per group, the array ``t`` with ``t[j]`` = mean ``p[j]`` over rows labelled ``j``."""
+def class_thresholds(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the array ``t`` with ``t[j]`` = mean ``p[j]`` over rows labelled ``j``, for every entry of the vectors."""
     by = list(by)
-    per = rows.groupBy(*by, "label").agg(F.avg(F.get("probabilities", F.col("label"))).alias("t"))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)),
+    per = rows.groupBy(*by, "label").agg(F.avg(F.get("probabilities", F.col("label"))).alias("t"),
+                                             F.max(F.size("probabilities")).alias("k"))
+    arr = F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
                       lambda j: F.element_at(F.col("_m"), j))
-    return per.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("label", "t"))).alias("_m")) \
+    return per.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("label", "t"))).alias("_m"), F.max("k").alias("_k")) \
         .select(*by, arr.alias("thresholds"))
 
 
@@ -98,9 +98,9 @@ def likely_class(p: Column, t: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(p) - 1), start, step)["j"]
 
 
-def with_likely_class(rows: DataFrame, by: Sequence[str], classes: int = CLASSES) -> DataFrame:
+def with_likely_class(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
-    t = class_thresholds(rows, by, classes)
+    t = class_thresholds(rows, by)
     if by:
         # one row per group: materialized so its size check and its join read it once
         t = cut_lineage(t)
@@ -113,14 +113,14 @@ def with_likely_class(rows: DataFrame, by: Sequence[str], classes: int = CLASSES
     return joined.withColumn("true_label", likely_class(F.col("probabilities"), F.col("thresholds")))
 
 
-def confident_joint(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES) -> DataFrame:
+def confident_joint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Calibrated counts ``C[given][true]`` per group, with ``t[true]``.
 
     Row ``i`` is scaled to the number of rows labelled ``i``: floors of the
     exact shares, then the leftover units to the largest remainders, ties to
     the lowest ``j``.  Only non-zero cells are returned.
     """
-    return _calibrated(with_likely_class(rows, list(by), classes), list(by))
+    return _calibrated(with_likely_class(rows, list(by)), list(by))
 
 
 def _calibrated(scored: DataFrame, by: list[str]) -> DataFrame:
@@ -177,7 +177,7 @@ def _class_picks(base: DataFrame, cj: DataFrame, by: list[str]) -> DataFrame:
     return ranked.filter(F.col("rank") <= F.col("limit")).select(*by, "sample_id")
 
 
-def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES,
+def label_issues(rows: DataFrame, by: Sequence[str] = (),
                  filter_by: str = "prune_by_noise_rate") -> DataFrame:
     """Rows whose given label is likely wrong: ``(*by, sample_id, label, quality)``.
 
@@ -197,13 +197,13 @@ def label_issues(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES
         p = F.col("probabilities")
         flagged = rows.select(*by, "sample_id", "label", "probabilities").filter(argmax(p) != F.col("label"))
         return flagged.select(*by, "sample_id", "label", F.get(p, F.col("label")).alias("quality"))
-    return _issues(scored_rows(rows, by, classes), by, filter_by)
+    return _issues(scored_rows(rows, by), by, filter_by)
 
 
-def scored_rows(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES) -> DataFrame:
+def scored_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows with thresholds and likely true class, materialized once for all audit modes."""
     by = list(by)
-    return cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by, classes))
+    return cut_lineage(with_likely_class(rows.select(*by, "sample_id", "label", "probabilities"), by))
 
 
 def _issues(base: DataFrame, by: list[str], filter_by: str, cj: DataFrame | None = None) -> DataFrame:
@@ -228,10 +228,10 @@ def _issues(base: DataFrame, by: list[str], filter_by: str, cj: DataFrame | None
     return flagged.select(*by, "sample_id", "label", quality)
 
 
-def label_issues_all_modes(rows: DataFrame, by: Sequence[str] = (), classes: int = CLASSES) -> DataFrame:
+def label_issues_all_modes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flagged rows of every audit mode, with a ``mode`` column; rows are scored once."""
     by = list(by)
-    base = scored_rows(rows, by, classes)
+    base = scored_rows(rows, by)
     cj = cut_lineage(_calibrated(base, by).filter(F.col("given_label") != F.col("true_label")))
     parts = [_issues(base, by, mode, cj).withColumn("mode", F.lit(mode)) for mode in FILTERS]
     out = parts[0]
@@ -240,10 +240,10 @@ def label_issues_all_modes(rows: DataFrame, by: Sequence[str] = (), classes: int
     return out
 
 
-def label_report(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
+def label_report(samples: DataFrame) -> DataFrame:
     """Per round: samples, flagged issues, issue rate and mean label quality."""
     rows = audited_rows(samples)
-    issues = label_issues(rows, ["round_num"], classes).groupBy("round_num") \
+    issues = label_issues(rows, ["round_num"]).groupBy("round_num") \
         .agg(F.count(F.lit(1)).alias("issues"))
     per = rows.groupBy("round_num").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -311,11 +311,11 @@ def drop_label_issues_job(spark: SparkSession, root: str, round_num: int = 5,
                              report_path=work_dir(spark, "label-removals"))
 
 
-def label_audit_modes(samples: DataFrame, classes: int = CLASSES) -> DataFrame:
+def label_audit_modes(samples: DataFrame) -> DataFrame:
     """Per round and audit mode: samples flagged as likely wrong labels, and their share."""
     rows = audited_rows(samples)
     sizes = rows.groupBy("round_num").agg(F.count(F.lit(1)).alias("samples"))
-    counts = label_issues_all_modes(rows, ["round_num"], classes).groupBy("round_num", "mode") \
+    counts = label_issues_all_modes(rows, ["round_num"]).groupBy("round_num", "mode") \
         .agg(F.count(F.lit(1)).alias("issues"))
     modes = sizes.select("round_num", F.explode(F.array(*[F.lit(m) for m in FILTERS])).alias("mode"), "samples")
     out = modes.join(counts, ["round_num", "mode"], "left").withColumn("issues", F.coalesce("issues", F.lit(0)))

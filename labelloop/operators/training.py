@@ -201,15 +201,26 @@ def round_summary(samples: DataFrame) -> DataFrame:
 # --- fitting and scoring ----------------------------------------------------------------
 
 def fit_classifier(train: DataFrame, max_iter: int = 100, reg_param: float = 1e-4,
-                   features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    """Multinomial logistic regression on an ``array<float>`` feature column."""
+                   features: str = "features", label: str = "label",
+                   classes: int | None = None) -> LogisticRegressionModel:
+    """Multinomial logistic regression on an ``array<float>`` feature column.
+
+    With ``classes`` the model has that many outputs even when ``train`` lacks some of
+    them; by default the largest label of ``train`` decides.
+    """
+    known = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     data = train.select(array_to_vector(F.col(features).cast("array<double>")).alias("fv"),
-                        F.col(label).cast("double").alias("y"))
+                        F.col(label).cast("double").alias("y", metadata=known))
     lr = LogisticRegression(featuresCol="fv", labelCol="y", family="multinomial",
                             maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0)
     return lr.fit(data)
 
 
+def class_count(samples: DataFrame) -> int:
+    """Classes of the whole dataset: any round's labels and earlier score vectors count."""
+    return samples.agg(F.greatest(F.max("label") + 1, F.max(F.size("probabilities")))).first()[0]
+
+
 def fit_best_classifier(train: DataFrame, val: DataFrame, reg_params=(1e-4, 1e-2, 1e-1),
                         max_iter: int = 100):
     """Fit one candidate per regularization and keep the best on ``val``.
@@ -267,7 +278,7 @@ def train_classifier(samples: DataFrame, round_num: int = 5, seed: int = 42,
     split = split_round(samples, round_num, seed=seed)
     params = {"max_iter": max_iter, "reg_param": reg_param}
     version = model_version(round_num, seed, params)
-    model = fit_classifier(split.filter(F.col("split") == "train"), max_iter, reg_param)
+    model = fit_classifier(split.filter(F.col("split") == "train"), max_iter, reg_param, classes=class_count(samples))
     run_id = f"{version}-{int(time.time() * 1000)}"
     if model_root:
         model.write().overwrite().save(f"{model_root}/{run_id}")

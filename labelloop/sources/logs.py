@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloop.functions.strict_json import json_object, not_blank
 from labelloop.session import table, work_dir
 
 MAX_MALFORMED = 0.1
@@ -23,6 +24,8 @@ PREDICTION_COLUMNS = ["line_id", "object_key", "date", "ts", "predicted_class",
                       "confidence", "probabilities", "model_version", "mlflow_run_id",
                       "uncertainty_score", "routing_decision"]
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+#: Types of a list that holds numbers and nulls only.
+_NUMBERS = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\s*\d+\)|VOID)>$"
 
 
 class MalformedLogError(ValueError):
@@ -62,19 +65,16 @@ def _typed(v: Column, path: str, kinds: tuple[str, ...], to: str) -> Column:
 
 def parse_predictions(lines: DataFrame) -> DataFrame:
     """Non-blank lines with ``malformed`` and the typed prediction fields."""
-    text = F.trim(F.col("line"))
-    rows = lines.filter(text != "")
-    v = F.try_parse_json(F.col("line"))
-    staged = rows.withColumn("_v", v)
+    staged = lines.filter(not_blank(F.col("line"))).withColumn("_v", json_object(F.col("line")))
     v = F.col("_v")
-    malformed = v.isNull() | ~F.trim(F.col("line")).startswith("{")
+    malformed = v.isNull()
     numeric = _NUMERIC + ("DECIMAL",)
     klass = F.coalesce(_typed(v, "$.predicted_class", ("BIGINT", "INT", "SMALLINT", "TINYINT"), "int"),
                        F.when(_kind(v, "$.predicted_class") == "STRING",
                               F.try_variant_get(v, "$.predicted_class", "string").try_cast("int")))
     stamp = F.when(_kind(v, "$.timestamp") == "STRING",
                    F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp"))
-    probs = F.when(_kind(v, "$.probabilities").startswith("ARRAY"),
+    probs = F.when(_kind(v, "$.probabilities").rlike(_NUMBERS),
                    F.try_variant_get(v, "$.probabilities", "array<double>"))
     return staged.select(
         "line_id", "object_key", "date", malformed.alias("malformed"),
@@ -104,9 +104,7 @@ def ingest_logs(lines: DataFrame, as_of: str, lookback_days: int, path: str,
     spark = lines.sparkSession
     parsed = parse_predictions(select_objects(lines, as_of, lookback_days))
     parsed.write.mode("overwrite").partitionBy("malformed", "date").parquet(path)
-    written = spark.read.parquet(path) if _exists(spark, path) else None
-    if written is None or written.isEmpty():
-        return spark.createDataFrame([], parsed.drop("malformed").schema).select(*PREDICTION_COLUMNS)
+    written = spark.read.schema(parsed.schema).parquet(path)
     c = written.agg(F.count(F.lit(1)).alias("n"), F.count_if("malformed").alias("bad")).first()
     if c["n"] and c["bad"] / c["n"] > max_malformed:
         _remove(spark, path)
@@ -160,9 +158,8 @@ def read_baseline(spark: SparkSession, path: str, max_malformed: float = MAX_MAL
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    raw = spark.read.text(path).filter(F.trim("value") != "")
-    staged = raw.withColumn("_v", F.try_parse_json(F.col("value"))) \
-        .withColumn("_bad", F.col("_v").isNull() | ~F.trim("value").startswith("{"))
+    staged = spark.read.text(path).filter(not_blank(F.col("value"))).withColumn("_v", json_object(F.col("value"))) \
+        .withColumn("_bad", F.col("_v").isNull())
     c = staged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).first()
     if c["n"] and c["bad"] / c["n"] > max_malformed:
         raise MalformedLogError(f"{c['bad']} of {c['n']} baseline lines are malformed")

@@ -138,3 +138,10 @@ def test_hash_size_sets_the_hash_width():
     assert len(images.perceptual_hash(lum)) == 16
     assert len(images.perceptual_hash(lum, 16)) == 64
     assert images.perceptual_hash(lum) == images.perceptual_hash(lum.copy())
+
+
+def test_images_without_dimensions_keep_their_row(spark):
+    rows = [("a", None, None, bytes(48)), ("b", 4, 4, bytes(48)), ("c", 4, 4, b""), ("d", 4, 4, None)]
+    df = spark.createDataFrame(rows, "image_ref string, width int, height int, pixels binary")
+    got = {r["image_ref"]: (r["is_dark_issue"], r["is_blurry_issue"], r["aspect_ratio"]) for r in images.image_property_issues(df).collect()}
+    assert got == {"a": (True, None, None), "b": (True, True, 1.0), "c": (None, None, None)}

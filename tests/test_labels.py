@@ -25,20 +25,20 @@ def _rows(n, k=3, flip=0, seed=1):
 
 def test_clean_labels_have_no_issues(spark):
     df = spark.createDataFrame(_rows(100), "sample_id bigint, label int, probabilities array<double>")
-    assert labels.label_issues(df, classes=3).count() == 0
+    assert labels.label_issues(df).count() == 0
     q = labels.label_quality(df).agg(F.avg("quality")).first()[0]
     assert q > 0.8
 
 
 def test_flipped_labels_are_found(spark):
     df = spark.createDataFrame(_rows(200, flip=40), "sample_id bigint, label int, probabilities array<double>")
-    flagged = {r["sample_id"] for r in labels.label_issues(df, classes=3).collect()}
+    flagged = {r["sample_id"] for r in labels.label_issues(df).collect()}
     assert flagged and flagged <= set(range(40))
 
 
 def test_calibrated_rows_sum_to_class_sizes(spark):
     df = spark.createDataFrame(_rows(200, flip=40), "sample_id bigint, label int, probabilities array<double>")
-    cj = labels.confident_joint(df, classes=3)
+    cj = labels.confident_joint(df)
     per_given = {r["given_label"]: r["s"] for r in cj.groupBy("given_label").agg(F.sum("count").alias("s")).collect()}
     sizes = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
     assert per_given == sizes
@@ -59,7 +59,7 @@ def test_removal_follows_id_order(spark):
     samples = spark.createDataFrame(
         [(1, i, g, p) for i, g, p in _rows(200, flip=40)] + [(1, 999, 0, None)],
         "round_num int, sample_id bigint, label int, probabilities array<double>")
-    flagged = sorted(r["sample_id"] for r in labels.label_issues(labels.audited_rows(samples, 1), classes=3).collect())
+    flagged = sorted(r["sample_id"] for r in labels.label_issues(labels.audited_rows(samples, 1)).collect())
     kept = {r["sample_id"] for r in labels.drop_label_issues(samples, 1, max_remove=3).collect()}
     assert not kept & set(flagged[:3]) and set(flagged[3:]) <= kept and 999 in kept
 
@@ -125,5 +125,12 @@ def test_every_mode_matches_brute_force(spark, mode):
         given = int(rng.integers(0, 4)) if i % 5 == 0 else y
         rows.append((i, given, [float(x) for x in p]))
     df = spark.createDataFrame(rows, "sample_id bigint, label int, probabilities array<double>")
-    got = {r["sample_id"] for r in labels.label_issues(df, classes=4, filter_by=mode).collect()}
+    got = {r["sample_id"] for r in labels.label_issues(df, filter_by=mode).collect()}
     assert got == _brute_modes(rows, 4)[mode]
+
+
+def test_classes_beyond_ten_can_be_likely(spark):
+    rows = [(i, i % 12, [0.9 if j == i % 12 else 0.01 for j in range(12)]) for i in range(120)]
+    rows.append((120, 0, [0.9 if j == 11 else 0.01 for j in range(12)]))
+    df = spark.createDataFrame(rows, "sample_id bigint, label int, probabilities array<double>")
+    assert [r["sample_id"] for r in labels.label_issues(df).collect()] == [120]

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelloop.sources import logs
 
@@ -64,3 +65,23 @@ def test_baseline_from_json_lines(spark, tmp_path):
     bad.write_text("\n".join(["{'a': 1}"] * 5 + lines[:5]) + "\n")
     with pytest.raises(logs.MalformedLogError):
         logs.read_baseline(spark, str(bad))
+
+
+def test_only_whole_objects_are_good_lines(spark, tmp_path):
+    """Deliberately damaged log lines, made up for the test."""
+    good = _good(0)
+    bad = [good + " garbage", good + good, good + "] x", "[" + good + "]", '"text"', "{"]
+    texts = [good, "\t" + good + "\r", *bad, "\t", "\r", " "]
+    out = logs.parse_predictions(_lines(spark, texts).withColumn("date", F.lit(None).cast("date"))).collect()
+    assert {r["line_id"]: r["malformed"] for r in out} == {i: i >= 2 for i in range(2 + len(bad))}
+
+
+def test_lists_of_mixed_types_are_null(spark, tmp_path):
+    texts = [json.dumps({"probabilities": p}) for p in ([0.1, "0.9"], ["0.1"], [1, 0], [0.25, None], [], [0.5, 1])]
+    out = logs.ingest_logs(_lines(spark, texts), "2026-03-29", 1, str(tmp_path / "t")).collect()
+    assert {r["line_id"]: r["probabilities"] for r in out} == {0: None, 1: None, 2: [1, 0], 3: [0.25, None], 4: [], 5: [0.5, 1]}
+
+
+def test_window_without_days_has_no_rows(spark, tmp_path):
+    out = logs.ingest_logs(_lines(spark, [_good(0)]), "2025-01-01", 1, str(tmp_path / "t"))
+    assert out.columns == logs.PREDICTION_COLUMNS and out.count() == 0

@@ -1,5 +1,6 @@
 """Top-k and greedy diverse selection."""
 
+from labelloop.functions.topk import top_k_distinct
 from labelloop.operators.predictions import select_diverse, select_uncertain
 
 
@@ -60,3 +61,13 @@ def test_routing_audit_finds_method_and_thresholds(spark):
     assert out["a"]["entropy_share"] == 1.0 and out["b"]["margin_share"] == 1.0
     assert out["a"]["min_auto_confidence"] == 0.92 and out["a"]["disagreements"] == 1
     assert out["b"]["disagreements"] == 0
+
+
+def test_large_budgets_rank_exactly_and_in_buckets(spark):
+    df = spark.range(6000).selectExpr("id AS pred_id", "cast(id % 97 AS double) AS score")
+    df = df.unionByName(df.filter("pred_id % 3 = 0"))
+    top = top_k_distinct(df, "pred_id", "score", 2500)
+    want = sorted(range(6000), key=lambda i: (-(i % 97), i))[:2500]
+    assert [r["pred_id"] for r in top.orderBy("rank").collect()] == want
+    plan = top_k_distinct(df, "pred_id", "score", 100_000)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dense_rank") >= 2 and "_bucket" in plan.split("Range")[0]

@@ -122,3 +122,12 @@ def test_best_candidate_is_kept(spark):
     single = training.score(training.fit_classifier(train, reg_param=10.0), val, "v") \
         .agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
     assert reg in (1e-4, 10.0) and acc >= single
+
+
+def test_model_knows_classes_that_its_round_lacks(spark):
+    rows = [(i, 5 if i < 90 else 4, f"c{i % 9 if i < 90 else 9}", i % 9 if i < 90 else 9, [float(i % 9), 1.0], None) for i in range(100)]
+    samples = spark.createDataFrame(rows, "sample_id bigint, round_num int, class_name string, label int, "
+                                          "features array<float>, probabilities array<double>")
+    model, version, _ = training.train_classifier(samples, 5, max_iter=5)
+    vectors = [r["probabilities"] for r in training.score(model, samples.drop("probabilities"), version).collect()]
+    assert all(len(v) == 10 and abs(sum(v) - 1) < 1e-9 for v in vectors)
