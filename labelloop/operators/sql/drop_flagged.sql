@@ -1,18 +1,20 @@
 WITH img AS (
-  SELECT image_ref, width AS w, height AS h, hex(pixels) AS hx FROM payloads
-  WHERE pixels IS NOT NULL AND width > 0 AND height > 0 AND octet_length(pixels) >= width * height * 3),
+  SELECT image_ref, CASE WHEN shaped THEN width END AS w, CASE WHEN shaped THEN height END AS h, hex(pixels) AS hx,
+    CASE WHEN shaped THEN width * height ELSE octet_length(pixels) // 3 END AS n
+  FROM (SELECT *, coalesce(width > 0 AND height > 0 AND octet_length(pixels) >= width * height * 3, false) AS shaped
+    FROM payloads WHERE pixels IS NOT NULL)),
 px AS (
-  SELECT image_ref, w, h, i,
+  SELECT image_ref, w, h, n, i,
     (0.299 * ('0x' || substr(hx, 6 * i + 1, 2))::INTEGER + 0.587 * ('0x' || substr(hx, 6 * i + 3, 2))::INTEGER
       + 0.114 * ('0x' || substr(hx, 6 * i + 5, 2))::INTEGER) / 255 AS l
-  FROM img, range(0, w * h) t(i)),
+  FROM img, range(0, n) t(i)),
 st AS (
   SELECT image_ref, any_value(w) AS w, any_value(h) AS h, quantile_cont(l, 0.99) AS dark_score,
     1 - quantile_cont(l, 0.05) AS light_score, list(255 * l ORDER BY i) AS v
   FROM px GROUP BY image_ref),
 hist AS (
   SELECT image_ref, -sum(c * log2(c)) / 8 AS low_information_score FROM (
-    SELECT image_ref, count(*) / any_value(w * h) AS c FROM px GROUP BY image_ref, least(255, floor(256 * l)))
+    SELECT image_ref, count(*) / any_value(n) AS c FROM px GROUP BY image_ref, least(255, floor(256 * l)))
   GROUP BY image_ref),
 lap AS (
   SELECT image_ref, CASE WHEN w >= 3 AND h >= 3 THEN least(1, stddev_pop(4 * v[k + 1] - v[k + 1 - w] - v[k + 1 + w] - v[k] - v[k + 2]) / 100) END AS blurry_score
@@ -20,9 +22,9 @@ lap AS (
   WHERE w < 3 OR h < 3 OR (k // w BETWEEN 1 AND h - 2 AND k % w BETWEEN 1 AND w - 2)
   GROUP BY image_ref, w, h),
 sc AS (
-  SELECT st.image_ref, dark_score, light_score, low_information_score, blurry_score,
-    greatest(w / h, h / w) AS aspect_ratio
-  FROM st JOIN hist USING (image_ref) JOIN lap USING (image_ref)),
+  SELECT img.image_ref, dark_score, light_score, low_information_score, blurry_score,
+    greatest(img.w / img.h, img.h / img.w) AS aspect_ratio
+  FROM img LEFT JOIN st USING (image_ref) LEFT JOIN hist USING (image_ref) LEFT JOIN lap USING (image_ref)),
 sz AS (
   SELECT image_ref, size < p25 - 3 * (p75 - p25) OR size > p75 + 3 * (p75 - p25) AS odd FROM (
     SELECT image_ref, sqrt(width * height) AS size FROM payloads WHERE width IS NOT NULL AND height IS NOT NULL),
