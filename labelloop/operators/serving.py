@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelloop.functions.ranking import bucketed_running_sum
-from labelloop.session import table
+from labelloop.operators.training import challengers, promote
+from labelloop.session import cut_lineage, table, work_dir
 
 CHAMPION_JOB = "inference-api"
 CANARY_JOB = "inference-canary"
@@ -369,7 +370,13 @@ def canary_gate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canary_rollout_job(spark: SparkSession, root: str) -> DataFrame:
-    return canary_rollout(table(spark, root, "requests"))
+    """Decide the rollout and write the registry that follows: challengers take over unless rolled back."""
+    verdict = cut_lineage(canary_rollout(table(spark, root, "requests")))
+    versions = table(spark, root, "model_versions")
+    if promotion_allowed(verdict):
+        versions = promote(versions, challengers(versions))
+    versions.write.parquet(f"{work_dir(spark, 'canary-rollout')}/model_versions")
+    return verdict
 
 
 def alerts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,25 @@ def champion_history(versions: DataFrame, runs: DataFrame, gate: DataFrame,
     return folded.select("model_name", "r.*")
 
 
+def promote(versions: DataFrame, winners: DataFrame) -> DataFrame:
+    """The registry after ``winners`` (model_name, version) became their models' champions.
+
+    A model has one champion: its earlier one loses the alias, and the winner is no
+    longer a challenger.  Models without a winner stay as they are.
+    """
+    won = winners.groupBy("model_name").agg(F.max("version").alias("_won"))
+    held = F.coalesce("aliases", F.array().cast("array<string>"))
+    others = F.array_remove(held, "champion")
+    aliases = F.when(F.col("_won").isNull(), F.col("aliases")) \
+        .when(F.col("version") == F.col("_won"), F.array_append(F.array_remove(others, "challenger"), F.lit("champion"))) \
+        .otherwise(others)
+    return versions.join(won, "model_name", "left").withColumn("aliases", aliases).select(*versions.columns)
+
+
+def challengers(versions: DataFrame) -> DataFrame:
+    return versions.filter(_has_alias("challenger")).select("model_name", "version")
+
+
 def rollback_target(versions: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Highest version below the champion's, per model with a champion.
 

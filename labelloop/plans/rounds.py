@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloop.functions.scoring import HUMAN_REVIEW, label_text
+from labelloop.functions.scoring import HUMAN_REVIEW, label_text, nonempty
 from labelloop.functions.topk import top_k_distinct
 from labelloop.operators import assembly, drift, images, labels, training, transforms, versioning
+from labelloop.operators.serving import promotion_allowed
 from labelloop.plans.monitoring import window_filter
 from labelloop.session import cut_lineage, table, work_dir
 
-#: The configured classes, in index order.
-CLASS_NAMES = ["badger", "boar", "deer", "empty", "fox", "hare", "heron", "lynx", "owl", "wolf"]
-
 
 # --- active learning ------------------------------------------------------------------------------
 
@@ -182,18 +181,24 @@ def training_round_job(spark: SparkSession, root: str) -> DataFrame:
 
 RETRAINING_SCHEMA = ("status string, stopped_at string, reason string, rows bigint, train_rows bigint, "
                      "val_rows bigint, health_score double, data_hash string, model_version string, "
-                     "val_accuracy double, gap double, champion_metric double, promoted boolean")
+                     "val_accuracy double, gap double, champion_metric double, promoted boolean, "
+                     "classes int, unlabelled_rows bigint")
 
 PIXEL_FEATURES = 8
 
 
-def label_index(label) -> F.Column:
-    """Class index of a label text: a configured name, or an index written as text."""
-    names = F.array(*[F.lit(n) for n in CLASS_NAMES])
-    by_name = F.array_position(names, F.lower(F.trim(label))) - 1
-    as_int = label.try_cast("int")
-    return F.when(by_name >= 0, by_name.cast("int")) \
-        .when(as_int.between(0, len(CLASS_NAMES) - 1), as_int)
+def named_labels(rows: DataFrame, pseudo: DataFrame | None) -> DataFrame:
+    """Rows with ``class_name``, the label as lower-case text; null for a blank label.
+
+    A pseudo-label without a name carries its class index; it gets the name that the
+    other pseudo-labels of that index have most often.
+    """
+    name = F.col("label")
+    if pseudo is not None:
+        names = pseudo.filter(nonempty("class_name")).groupBy(F.col("predicted_class").cast("string").alias("label")) \
+            .agg(F.mode("class_name", deterministic=True).alias("_name"))
+        rows, name = rows.join(names, "label", "left"), F.coalesce("_name", "label")
+    return rows.withColumn("class_name", F.nullif(F.lower(F.trim(name)), F.lit(""))).drop("_name")
 
 
 def pixel_features(rows: DataFrame, payloads: DataFrame, size: int = PIXEL_FEATURES) -> DataFrame:
@@ -206,8 +211,13 @@ def pixel_features(rows: DataFrame, payloads: DataFrame, size: int = PIXEL_FEATU
 def retraining_round(tasks: DataFrame | None, pseudo: DataFrame | None, payloads: DataFrame,
                      epochs: DataFrame, versions: DataFrame, model_name: str, round_num: int,
                      run_root: str, min_health_score: float = 0.5, margin: float = 0.0,
-                     seed: int = 42) -> DataFrame:
-    """Merge, split, G1, version, train, G2, G3 and promote; stop at the first failed gate."""
+                     seed: int = 42, canary: DataFrame | None = None) -> DataFrame:
+    """Merge, split, G1, version, train, G2, G3 and promote; stop at the first failed gate.
+
+    Every label text is a class of its own.  A promotion writes the registry with the new
+    version as champion to ``run_root/model_versions``; a ``canary`` verdict that is not
+    ``rolled_out`` withholds it.
+    """
     spark = payloads.sparkSession
 
     def stop(stage, reason, **kw):
@@ -216,15 +226,20 @@ def retraining_round(tasks: DataFrame | None, pseudo: DataFrame | None, payloads
         return spark.createDataFrame([tuple(values.get(c) for c in cols)], RETRAINING_SCHEMA)
 
     rows = assembly.training_set(tasks, pseudo, payloads, seed=seed)
-    rows = cut_lineage(rows.withColumn("label", label_index(F.col("label"))).filter(F.col("label").isNotNull()))
-    n = rows.count()
+    rows = cut_lineage(named_labels(rows, pseudo).drop("label").filter("class_name IS NOT NULL"))
+    sources = assembly.merge_labels(None if tasks is None else assembly.human_rows(tasks),
+                                    None if pseudo is None else assembly.pseudo_rows(pseudo))
+    n, unlabelled = rows.count(), sources.filter("label IS NULL OR trim(label) = ''").count()
     if n == 0:
-        return stop(None, "no_labelled_rows", rows=0)
+        return stop(None, "no_labelled_rows", rows=0, unlabelled_rows=unlabelled)
+    indexer = StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
+    rows, classes = indexer.transform(rows).withColumn("label", F.col("label").cast("int")), len(indexer.labels)
     train_rows = rows.filter(F.col("split") == "train")
     n_train, n_val = train_rows.count(), n - train_rows.count()
     train_images = payloads.join(train_rows.select("image_ref").distinct(), "image_ref", "left_semi")
     health = images.health_gate(images.health_flags(train_images), min_health_score).first()
-    base = {"rows": n, "train_rows": n_train, "val_rows": n_val, "health_score": health["health_score"]}
+    base = {"rows": n, "train_rows": n_train, "val_rows": n_val, "health_score": health["health_score"],
+            "classes": classes, "unlabelled_rows": unlabelled}
     if not health["passed"]:
         return stop("health_gate", "health_below_minimum", **base)
     snap = f"{run_root}/dataset"
@@ -233,7 +248,7 @@ def retraining_round(tasks: DataFrame | None, pseudo: DataFrame | None, payloads
                                        ["_r"]).first()["data_hash"]
     base["data_hash"] = data_hash
     featured = pixel_features(spark.read.parquet(snap), payloads)
-    model = training.fit_classifier(featured.filter(F.col("split") == "train"))
+    model = training.fit_classifier(featured.filter(F.col("split") == "train"), classes=classes)
     version = training.model_version(round_num, seed, {"data": data_hash})
     m = _split_metrics(training.score(model, featured, version))
     val_acc = m["val"]["accuracy"] if "val" in m else None
@@ -257,6 +272,13 @@ def retraining_round(tasks: DataFrame | None, pseudo: DataFrame | None, payloads
     base["champion_metric"] = champ_metric
     if not better:
         return stop("champion_gate", "not_better", **base)
+    if canary is not None and not promotion_allowed(canary):
+        return stop("canary", "rolled_back", **base)
+    latest = versions.filter(F.col("model_name") == model_name).agg(F.max("version")).first()[0] or 0
+    new = spark.createDataFrame([(run_id, model_name, latest + 1)], "run_id string, model_name string, version int")
+    registry = versions.unionByName(new.withColumn("created_at", F.current_timestamp()).withColumn("status", F.lit("READY")),
+                                    allowMissingColumns=True)
+    training.promote(registry, new).write.mode("errorifexists").parquet(f"{run_root}/model_versions")
     base["promoted"] = True
     return spark.createDataFrame([tuple({"status": "completed", **base}.get(c.split(" ")[0])
                                         for c in RETRAINING_SCHEMA.split(", "))], RETRAINING_SCHEMA)

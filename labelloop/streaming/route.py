@@ -13,30 +13,39 @@ LOG_SCHEMA = ("pred_id bigint, ts timestamp, logged_at timestamp, confidence dou
               "route string, image_ref string, predicted_class int, class_name string, model_version string")
 
 
-def routed(stream: DataFrame, auto_threshold: float = 0.95, uncertainty_threshold: float = 0.5,
-           watermark: str = "1 day") -> DataFrame:
-    """Each prediction once, with entropy uncertainty and a route; logged scores are ignored.
+def routed(stream: DataFrame, auto_threshold: float = 0.95, uncertainty_threshold: float = 0.5) -> DataFrame:
+    """Predictions with entropy uncertainty and a route; logged scores are ignored."""
+    u = scoring.entropy_uncertainty("probabilities")
+    return stream.select("pred_id", "ts", "logged_at", "confidence", u.alias("uncertainty"),
+                         scoring.route("confidence", u, auto_threshold, uncertainty_threshold).alias("route"),
+                         "image_ref", "predicted_class", "class_name", "model_version")
+
+
+def not_yet_logged(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose prediction ``log`` lacks, each once.
 
-    Re-flushed copies are identical, so duplicates are dropped within the
-    watermark on the flush time; the state stays bounded by it.
+    Re-flushed copies carry the same flush time, so only the log's days that the
+    batch touches are read.  A row counts however late it arrives.
     """
-    u = scoring.entropy_uncertainty("probabilities")
-    return stream.withWatermark("logged_at", watermark) \
-        .dropDuplicatesWithinWatermark(["pred_id"]) \
-        .select("pred_id", "ts", "logged_at", "confidence", u.alias("uncertainty"),
-                scoring.route("confidence", u, auto_threshold, uncertainty_threshold).alias("route"),
-                "image_ref", "predicted_class", "class_name", "model_version")
+    days = [r[0] for r in batch.select("day").distinct().collect()]
+    known = log.filter(F.col("day").isin(days)).select(F.col("pred_id").alias("_known"))
+    return batch.dropDuplicates(["pred_id"]).join(known, F.col("pred_id").eqNullSafe(F.col("_known")), "left_anti")
 
 
 def start_routing(stream: DataFrame, log_root: str, pseudo_root: str, checkpoint: str,
                   available_now: bool = True, **params) -> StreamingQuery:
     """Start the routing stream: every routed row to the log, confident ones with images to pseudo-labels."""
+    spark = stream.sparkSession
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, log_root, batch_id)
-        pseudo = batch.filter((F.col("route") == scoring.AUTO_ACCUMULATE) & scoring.nonempty("image_ref"))
-        write_batch(pseudo, pseudo_root, batch_id)
-        batch.unpersist()
+        batch = batch.withColumn("day", F.coalesce(F.to_date("logged_at"), F.lit("1970-01-01").cast("date")))
+        # a replayed batch replaces its own earlier output, so that is not compared
+        earlier = read_batches(spark, log_root, f"{LOG_SCHEMA}, day date").filter(F.col("batch") < batch_id)
+        new = not_yet_logged(batch, earlier).persist()
+        write_batch(new, log_root, batch_id, ["day"])
+        write_batch(new.drop("day").filter((F.col("route") == scoring.AUTO_ACCUMULATE) & scoring.nonempty("image_ref")),
+                    pseudo_root, batch_id)
+        new.unpersist()
 
     writer = routed(stream, **params).writeStream.foreachBatch(deliver) \
         .option("checkpointLocation", checkpoint)
@@ -46,4 +55,4 @@ def start_routing(stream: DataFrame, log_root: str, pseudo_root: str, checkpoint
 
 def routing_log(spark: SparkSession, log_root: str) -> DataFrame:
     """The routed rows delivered so far, each prediction once."""
-    return read_batches(spark, log_root, LOG_SCHEMA).drop("batch")
+    return read_batches(spark, log_root, f"{LOG_SCHEMA}, day date").drop("batch", "day")

@@ -15,8 +15,8 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partitions: list[str] | None = None) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions or []).parquet(batch_path(root, batch_id))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -29,7 +29,7 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batches written under ``root`` (empty with ``schema`` if none), with ``batch``."""
     if not _exists(spark, root):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
-    return spark.read.option("basePath", root).parquet(root)
+    return spark.read.schema(f"{schema}, batch int").option("basePath", root).parquet(root)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

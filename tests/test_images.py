@@ -145,3 +145,13 @@ def test_images_without_dimensions_keep_their_row(spark):
     df = spark.createDataFrame(rows, "image_ref string, width int, height int, pixels binary")
     got = {r["image_ref"]: (r["is_dark_issue"], r["is_blurry_issue"], r["aspect_ratio"]) for r in images.image_property_issues(df).collect()}
     assert got == {"a": (True, None, None), "b": (True, True, 1.0), "c": (None, None, None)}
+
+
+def test_shrinking_averages_all_source_pixels():
+    stripes = np.zeros((64, 64, 3))
+    stripes[:, ::8] = 255
+    small = transforms.resize_bilinear(stripes, 8, 8)
+    assert np.allclose(small[:, 1:-1], 255 / 8, atol=1)
+    ramp = np.repeat(np.arange(4.0)[None, :, None], 3, axis=2).repeat(2, axis=0)
+    wide = transforms.resize_bilinear(ramp, 2, 8)[0, :, 0]
+    assert np.allclose(wide, [0, 0.25, 0.75, 1.25, 1.75, 2.25, 2.75, 3])

@@ -37,6 +37,18 @@ def test_route_stream_restart(spark, tmp_path):
     assert sorted(r["pred_id"] for r in pseudo.collect()) == [1]
 
 
+def test_late_predictions_are_logged_once(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    late = _pred(3, 0, [0.9, 0.1], 0.96)
+    parts = [[_pred(1, 0, [0.5, 0.5], 0.5)], [_pred(2, 20, [0.5, 0.5], 0.5)], [late, _pred(1, 0, [0.5, 0.5], 0.5)], [late]]
+    for i, part in enumerate(parts):
+        _write(spark, part, f"{src}/d{i}")
+        stream = spark.readStream.schema(PRED).parquet(f"{src}/*")
+        route.start_routing(stream, f"{out}/log", f"{out}/pseudo", f"{out}/ck").awaitTermination()
+    assert sorted(r["pred_id"] for r in route.routing_log(spark, f"{out}/log").collect()) == [1, 2, 3]
+    assert [r["pred_id"] for r in spark.read.parquet(f"{out}/pseudo").collect()] == [3]
+
+
 def test_metrics_stream_counts_each_prediction_once(spark, tmp_path):
     rows = [_pred(i, i % 3, [0.6, 0.4], 0.6) for i in range(30)]
     rows += rows[:4]
