@@ -1,13 +1,15 @@
 """Benchmark passages in documents, found with SimHash fingerprints of item-sized windows.
 
-A leaked item appears in a document as a window of the item's own length.  Windows are
-fingerprinted from their five-word shingles, fingerprints within the Hamming radius are
-found through blocks, and the exact similarity of the weighted shingles decides.
+A leaked item appears in a document as a window of the item's own length, or as the whole
+text where that is shorter than the item.  Windows are fingerprinted from their five-word
+shingles, fingerprints within the Hamming radius are found through blocks, and the exact
+similarity of the weighted shingles decides.
 
 Fingerprinting every window of every document for every item length would repeat almost
 all of the work for nothing: a window can only be similar if it shares a shingle with the
 item.  So the documents are first sampled at steps short enough that a similar window is
-always hit, and only windows around a hit are fingerprinted.
+always hit, and only windows around a hit are fingerprinted.  Where a leak is trimmed at the
+edge of a text, its window would stick out and is moved into the text.
 
 Blocks: 64 bits are cut into six, and the items are indexed under every block value that
 differs in at most two bits.  Fingerprints that differ in at most 17 bits differ in at most
@@ -72,7 +74,8 @@ def safe_step(lengths: list[int]) -> int:
     """The longest step between sampled shingles that still hits every similar window.
 
     Two windows of s shingles each at this similarity share at least c of them, and the
-    s - c others leave a run of at least c / (s - c + 1) shared ones in a row.
+    s - c others leave a run of at least c / (s - c + 1) shared ones in a row.  That is at
+    most eight, and a shorter text differs in under a ninth of its shingles, so it is hit too.
     """
     def run(s: int) -> int:
         common = -int(-2 * SIMILARITY * s / (1 + SIMILARITY) // 1)
@@ -99,31 +102,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         f"transform(sequence(0, n_words - {SHINGLE}), i -> {_shingle('words', 'i')})")).alias("place", "hash")).distinct(), "leak-places")
     places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
 
-    body = docs.select(F.col(key).alias("doc"), words_of(F.col(text)).alias("words"))
-    sampled = body.filter(F.size("words") >= SHINGLE).select("doc", F.size("words").alias("total"), F.posexplode(F.expr(
+    # a text's hash tells documents with the same key, or with none, apart
+    body = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("mark"), words_of(F.col(text)).alias("words"))
+    sampled = body.filter(F.size("words") >= SHINGLE).select("doc", "mark", F.size("words").alias("total"), F.posexplode(F.expr(
         f"transform(array(words), w -> transform(sequence(0, size(w) - {SHINGLE}, {step}), i -> {_shingle('w', 'i')}))[0]")).alias("nth", "hash"))
-    hits = sampled.join(places, "hash").withColumn("first", F.col("nth") * step - F.col("place")) \
-        .filter((F.col("first") >= 0) & (F.col("first") + F.col("n_words") <= F.col("total"))) \
-        .groupBy("doc").agg(F.collect_set(F.struct("first", "n_words")).alias("windows"))
+    first = F.greatest(F.lit(0), F.least(F.col("nth") * step - F.col("place"), F.col("total") - F.col("n_words")))
+    # a text with too few shingles for the similarity cannot hold the item
+    hits = sampled.join(places, "hash").filter((F.col("total") - SHINGLE + 1) / (F.col("n_words") - SHINGLE + 1) >= SIMILARITY) \
+        .groupBy("doc", "mark").agg(F.collect_set(F.struct(first.alias("first"), "n_words")).alias("windows"))
     hits = materialize(hits, "leak-hits")
-    near = docs.select(F.col(key).alias("id"), F.col(text).alias("body")).join(hits, F.col("id").eqNullSafe(F.col("doc"))) \
+    near = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("sign"), F.col(text).alias("body")) \
+        .join(hits, F.col("id").eqNullSafe(F.col("doc")) & (F.col("sign") == F.col("mark"))) \
         .select("doc", "windows", words_of(F.col("body")).alias("all"))
     windows = near.select("doc", "all", F.explode("windows").alias("w")).select(
-        "doc", F.col("w.first").alias("first"), F.col("w.n_words").alias("n_words"), F.slice("all", F.col("w.first") + 1, F.col("w.n_words")).alias("words"))
-    windows = materialize(described(windows.filter(F.size("words") == F.col("n_words"))), "leak-windows")
+        "doc", F.col("w.first").alias("first"), F.col("w.n_words").alias("item_words"), F.slice("all", F.col("w.first") + 1, F.col("w.n_words")).alias("words"))
+    windows = windows.withColumn("n_words", F.size("words")).filter(F.col("n_words") >= SHINGLE)
+    windows = materialize(described(windows), "leak-windows")
 
     prints = described(items)
     flips = [[0] + [sum(1 << b for b in bits) for n in range(1, BLOCK_BITS + 1) for bits in combinations(range(width), n)] for _, width in BLOCKS]
     values = [F.array(*[_block(F.col("print"), block).bitwiseXOR(F.lit(f).cast("long")) for f in masks]) for block, masks in zip(BLOCKS, flips)]
-    indexed = prints.select("item", "n_words", F.col("print").alias("item_print"), F.posexplode(F.array(*values)).alias("block", "values")) \
-        .select("item", "n_words", "item_print", "block", F.explode("values").alias("value"))
-    probes = windows.select("doc", "first", "n_words", "print", "shingles", F.posexplode(F.array(*[_block(F.col("print"), b) for b in BLOCKS])).alias("block", "value"))
+    indexed = prints.select("item", F.col("n_words").alias("item_words"), F.col("print").alias("item_print"), F.posexplode(F.array(*values)).alias("block", "values")) \
+        .select("item", "item_words", "item_print", "block", F.explode("values").alias("value"))
+    probes = windows.select("doc", "first", "n_words", "item_words", "print", "shingles", F.posexplode(F.array(*[_block(F.col("print"), b) for b in BLOCKS])).alias("block", "value"))
     differing = F.col("print").bitwiseXOR(F.col("item_print"))
     # a pair that agrees in several blocks is kept for the first of them
     earlier = F.lit(False)
     for b, block in enumerate(BLOCKS[:-1]):
         earlier = earlier | ((F.col("block") > b) & (F.bit_count(_block(differing, block)) <= BLOCK_BITS))
-    pairs = probes.join(indexed, ["n_words", "block", "value"]).withColumn("distance", F.bit_count(differing)) \
+    pairs = probes.join(indexed, ["item_words", "block", "value"]).withColumn("distance", F.bit_count(differing)) \
         .filter((F.col("distance") <= RADIUS) & ~earlier)
     checked = pairs.join(prints.select("item", F.col("shingles").alias("item_shingles")), "item")
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
