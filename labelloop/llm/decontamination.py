@@ -142,9 +142,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaked = materialize(find_leaks(docs, benchmark, key, text).select(F.col(key).alias("_leaked")).distinct(), "leaked")
-    return docs.join(leaked, F.col(key).eqNullSafe(F.col("_leaked")), "left_anti")
+    """``docs`` without those that hold a benchmark item; others with the same key, or with none, stay."""
+    marked = docs.select(F.struct(F.col(key).alias("_leaked"), F.xxhash64(text).alias("_mark")).alias("_row"), text)
+    leaked = materialize(find_leaks(marked, benchmark, "_row", text).select("_row.*").distinct(), "leaked")
+    return docs.join(leaked, F.col(key).eqNullSafe(F.col("_leaked")) & (F.xxhash64(text) == F.col("_mark")), "left_anti")
 
 
 def find_leaks_job(spark: SparkSession, sf_dir: str) -> DataFrame:

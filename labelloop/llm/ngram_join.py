@@ -308,11 +308,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of every group of near copies: that with the smallest key."""
-    linked = materialize(link_documents(docs, key=key, text=text), "copies")
-    gone = linked.filter(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_gone")).distinct()
-    kept = docs.join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_anti")
-    repeated = not linked.groupBy(key).count().filter("count > 1").isEmpty()
+    """``docs`` with one document of every group of near copies: that with the smallest key.
+
+    A text's hash tells documents with the same key, or with none, apart, so each is judged alone.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("_gone"), F.xxhash64(text).alias("_mark"))
+    linked = materialize(link_documents(docs.select(row.alias("_row"), text), key="_row", text=text), "copies")
+    gone = linked.filter(~F.col("_row").eqNullSafe(F.col("component_id"))).select("_row._gone", "_row._mark").distinct()
+    kept = docs.join(gone, F.col(key).eqNullSafe(F.col("_gone")) & (F.xxhash64(text) == F.col("_mark")), "left_anti")
+    repeated = not linked.groupBy("_row").count().filter("count > 1").isEmpty()
     return kept.dropDuplicates([key, text]) if repeated else kept
 
 
