@@ -2,15 +2,15 @@
 
 Assignments to password-like names, access key ids and long hexadecimal strings
 are always reported.  Other random-looking tokens are candidates: a token that many
-owners hold was copied from documentation or a template, one that a single owner
-holds looks like a live credential.  So every candidate's hash is counted by
+owners hold in many repositories was copied from documentation or a template, one that
+few hold looks like a live credential.  So every candidate's hash is counted by
 distinct repositories and owners over all documents, and the verdict returns to
 the documents that hold it.
 
 Here a document stands for a repository and its source for the owner.
 
 Defined results: a null text is an empty one; a null owner is an owner of its own;
-repeated rows repeat their result, and count as one repository; a column of the
+without a repository, each different text counts as one; repeated rows repeat their result, and count as one repository; a column of the
 input that has the name of a result column is replaced; an empty table gives no rows.
 """
 
@@ -36,8 +36,8 @@ BASE = {
 }
 #: Candidates: long tokens that mix upper and lower case letters with digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^0-9\s]{0,64}[0-9])[A-Za-z0-9+/_-]{20,128}(?![A-Za-z0-9+/_-])", re.A)
-#: A value that more owners than this hold is an example that was copied around.
-LIVE_OWNERS = 1
+#: A value that more owners than this hold, in more repositories than this, is an example that was copied around.
+LIVE_OWNERS, LIVE_REPOSITORIES = 2, 2
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_hash", pa.int64())])
 SPAN_SQL = "struct<kind:string,start:int,end:int,value_hash:bigint>"
@@ -80,12 +80,13 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
                  keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` (default: all), ``spans`` and ``live_spans`` of every document.
 
-    ``spans``: the reported kinds, then the random tokens that only one owner holds.
-    ``live_spans``: those of ``spans`` whose value no second owner holds.
+    ``spans``: the reported kinds, then the random tokens that look live.
+    ``live_spans``: those of ``spans`` whose value is not spread over many owners and repositories.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("spans", "live_spans")]
     owned = F.coalesce(F.xxhash64(F.col(owner).cast("string")), F.lit(0))
-    rows = docs.select(F.struct(*keep).alias("row"), F.xxhash64(F.col(repository)).alias("repository"), owned.alias("owner"),
+    place = F.when(F.col(repository).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(repository))
+    rows = docs.select(F.struct(*keep).alias("row"), place.alias("repository"), owned.alias("owner"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     shape = f"row {rows.schema['row'].dataType.simpleString()}, repository long, owner long, spans array<{SPAN_SQL}>"
     scanned = materialize(rows.mapInArrow(_scan, shape).withColumn("id", F.monotonically_increasing_id()), "secret-scan")
@@ -94,7 +95,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     holders = held.groupBy(F.col("span.value_hash").alias("value_hash"), "owner", "repository").agg(F.lit(1).alias("one")) \
         .groupBy("value_hash", "owner").agg(F.sum("one").alias("repositories"))
     ownership = holders.groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = materialize(ownership.filter(F.col("owners") <= LIVE_OWNERS).select("value_hash"), "secret-live")
+    few = (F.col("owners") <= LIVE_OWNERS) | (F.col("repositories") <= LIVE_REPOSITORIES)
+    live = materialize(ownership.filter(few).select("value_hash"), "secret-live")
     judged = held.join(live, held["span.value_hash"] == live["value_hash"]) \
         .groupBy("id").agg(F.collect_set("span.value_hash").alias("live"))
     alone = F.coalesce("live", F.array().cast("array<bigint>"))
