@@ -4,13 +4,14 @@ A document that is too short or mostly repeats itself is rejected outright.
 Softer rules (symbols, repeated lines, odd word lengths, some repetition) hit
 good documents too, so they count only where a host breaks them habitually:
 failures are summed per host, each host's failure rate is shrunk towards the
-corpus rate with a beta prior fitted to all hosts, and a rule is enforced on the
-hosts whose shrunken rate stands out.  A document that breaks no rule is always kept.
+mean rate of the other hosts with a beta prior fitted to all hosts, and a rule is
+enforced on the hosts whose shrunken rate stands out from that mean.  Every host
+counts once in it, so a host's size moves neither its own bar nor that of others.  A document that breaks no rule is always kept.
 
 Everything runs as built-in Spark expressions.
 
 Defined results: a null text has no words and fails; documents without a host
-form one host of their own; repeated rows are judged one by one; a column of the
+form one host of their own; a host without others does not stand out; repeated rows are judged one by one; a column of the
 input that has the name of a result column is replaced; an empty table gives no rows.
 """
 
@@ -29,7 +30,8 @@ RULES = {
     "odd_word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
     "repeated_words": "10 * n_repeat_words > n_words",
 }
-#: A rule is enforced on a host that breaks it in this share of its documents, and this many times as often as all.
+#: A rule is enforced on a host that breaks it in this share of its documents, and this many times as often
+#: as the others do, or keeps it that many times less often than they do.
 HOST_RATE, HOST_LIFT = 0.3, 2.0
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -75,18 +77,19 @@ def host_verdicts(judged: DataFrame, host: str) -> DataFrame:
     hosts = judged.groupBy(host).agg(F.count(F.lit(1)).alias("n"), *[
         F.sum(F.array_contains("broken", rule).cast("long")).alias(rule) for rule in RULES])
     hosts = materialize(hosts, "quality-hosts")
-    share = {rule: F.sum(rule) / F.sum("n") for rule in RULES}
-    means = hosts.agg(*[F.coalesce(share[r], F.lit(0.0)).alias(r) for r in RULES]).first()
-    spread = hosts.agg(F.avg(1 / F.col("n")).alias("chance"), *[
-        F.avg((F.col(r) / F.col("n") - means[r]) ** 2).alias(r) for r in RULES]).first()
+    share = {rule: F.col(rule) / F.col("n") for rule in RULES}
+    means = hosts.agg(F.count(F.lit(1)).alias("hosts"), *[F.coalesce(F.avg(share[r]), F.lit(0.0)).alias(r) for r in RULES]).first()
+    spread = hosts.agg(F.avg(1 / F.col("n")).alias("chance"), *[F.avg((share[r] - means[r]) ** 2).alias(r) for r in RULES]).first()
     enforced = []
     for rule in RULES:
         mean = means[rule]
         chance = mean * (1 - mean)
         beyond = max((spread[rule] or 0.0) - chance * (spread["chance"] or 0.0), chance / 10_000, 1e-9)
         strength = max(chance / beyond - 1, 1.0)
-        rate = (F.col(rule) + mean * strength) / (F.col("n") + strength)
-        enforced.append(F.when(rate > max(HOST_RATE, HOST_LIFT * mean), F.lit(rule)))
+        others = (mean * means["hosts"] - share[rule]) / (means["hosts"] - 1) if means["hosts"] > 1 else share[rule]
+        rate = (F.col(rule) + others * strength) / (F.col("n") + strength)
+        bar = F.greatest(F.lit(HOST_RATE), F.least(HOST_LIFT * others, 1 - (1 - others) / HOST_LIFT))
+        enforced.append(F.when(rate > bar, F.lit(rule)))
     return hosts.select(host, F.array_compact(F.array(*enforced)).alias("enforced"))
 
 
