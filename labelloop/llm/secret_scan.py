@@ -34,8 +34,8 @@ BASE = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
-#: Candidates: long tokens that mix upper and lower case letters with digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^0-9\s]{0,64}[0-9])[A-Za-z0-9+/_-]{20,128}(?![A-Za-z0-9+/_-])", re.A)
+#: Candidates: whole tokens of any length from 20 characters; they must mix upper and lower case letters with digits.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", re.A)
 #: A value that more owners than this hold, in more repositories than this, is an example that was copied around.
 LIVE_OWNERS, LIVE_REPOSITORIES = 2, 2
 
