@@ -28,11 +28,13 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 #: Precision that the threshold of each proposed kind reaches on held-out examples.
 PRECISION = 0.98
 
-#: Patterns of the proposed kinds; they overlap each other and the strict formats.
+#: Patterns of the proposed kinds; they overlap each other and the strict formats.  Two patterns of a kind never start
+#: at the same place: local phone numbers begin with a trunk zero, or have 7 to 11 digits in groups after any other digit.
 PROPOSALS = {
-    "local_phone": r"(?<![0-9A-Za-z+.,/-])\(?0[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?![0-9A-Za-z])",
-    "id_number": r"(?<![0-9A-Za-z.,/-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9A-Za-z])",
-    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+    "local_phone": [r"(?<![0-9A-Za-z+.,/-])\(?0[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?![0-9A-Za-z])",
+                    r"(?<![0-9A-Za-z+.,/-])(?<!\b0[0-9]{1,4}\)? )(?!\(?0)(?:1[ .-])?\(?[0-9]{2}(?:\)?[ ./-]{0,2}[0-9]){5,9}(?<=[0-9]{2})(?![0-9A-Za-z]|[./-][0-9])"],
+    "id_number": [r"(?<![0-9A-Za-z.,/-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9A-Za-z])"],
+    "account": [r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"],
 }
 #: Words (in English, German, French and Spanish) that speak for a kind, or for none.
 CONTEXT = {
@@ -106,14 +108,14 @@ def strict_spans(text: Column) -> dict[str, Column]:
 
 def proposed_spans(text: Column) -> Column:
     """Candidates of all proposed kinds, each with the features (x) of its format and context."""
-    spans = F.concat(*[_located(text, pattern, kind) for kind, pattern in PROPOSALS.items()])
+    spans = F.concat(*[_located(text, pattern, kind) for kind, patterns in PROPOSALS.items() for pattern in patterns])
 
     def described(s: Column) -> Column:
         before = F.lower(F.substring(text, F.greatest(s["start"] - 31, F.lit(1)), F.least(s["start"], F.lit(32))))
         hit, digits = s["hit"], _digits(s["hit"])
         flags = [before.rlike("|".join(words)) for words in CONTEXT.values()]
         flags += [s["kind"] == kind for kind in PROPOSALS]
-        flags += [hit.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), hit.rlike(r"^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}$"), hit.startswith("(")]
+        flags += [hit.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), hit.rlike(r"^(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{4}[./-][0-9]{2}[./-][0-9]{2})\b"), hit.startswith("(")]
         numbers = [F.length(hit), F.length(digits), F.size(F.array_distinct(F.split(digits, ""))),
                    F.length(F.regexp_replace(hit, r"[^ ./-]", ""))]
         x = F.array(*[c.cast("double") for c in [*flags, *numbers]])
@@ -121,18 +123,20 @@ def proposed_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9]{2}"), F.transform(spans, described))
 
 
-def labelled_examples(seed: int, count: int = 1500) -> list[tuple[str, int]]:
-    """Made-up sentences around one number each, labelled by whether it is personal."""
+def labelled_examples(seed: int, count: int = 3000) -> list[tuple[str, str, int]]:
+    """Made-up sentences around one number each, with its kind and whether it is personal."""
     rng = random.Random(seed)
 
     def fill(shape: str) -> str:
         return "".join(str(rng.randint(0, 9)) if c == "#" else rng.choice("ABCDEFGHKLMNPRST") if c == "@" else c for c in shape)
     shapes = {
-        "local_phone": ["0## ### ####", "(0##) ###-####", "0###/######", "0#-##-##-##-##", "0#### ######"],
+        "local_phone": ["0## ### ####", "(0##) ###-####", "0###/######", "0#-##-##-##-##", "0#### ######",
+                        "(###) ###-####", "###-###-####", "### ## ## ##", "### ### ###", "###-####"],
         "id_number": ["###-##-####", "### ## ####", "#########"],
         "account": ["@@## #### #### #### #### ##", "@@##################", "@@## @@@@ #### #### ####"],
     }
     # the same shapes without their context are part numbers, codes and the like
+    dates = ["20##-0#-1#", "1#.0#.20##", "0#/2#/19##"]
     vague = ["we met near", "it was", "and then", "la", "der", "see", ""]
     rows = []
     for _ in range(count):
@@ -140,15 +144,21 @@ def labelled_examples(seed: int, count: int = 1500) -> list[tuple[str, int]]:
         personal = rng.random() < 0.5
         word = rng.choice(CONTEXT[kind]) if personal else rng.choice(CONTEXT["none"] if rng.random() < 0.6 else vague)
         lead = rng.choice(["my ", "her ", "please use ", "", "la ", "die "])
-        rows.append((f"{lead}{word}{rng.choice([': ', ' ', ' no. ', ' is '])}{fill(rng.choice(shapes[kind]))} {rng.choice(['thanks', '.', 'and more', ''])}", int(personal)))
+        if word in CONTEXT["none"] and rng.random() < 0.3:  # what speaks for the kind belongs to an earlier number
+            lead = f"{rng.choice(CONTEXT[kind])} {fill('#####')}, {lead}"
+        shape = rng.choice(shapes[kind])
+        if rng.random() < 0.1:  # a date is not personal, whatever stands before it
+            shape, personal = rng.choice(dates), False
+        rows.append((f"{lead}{word}{rng.choice([': ', ' ', ' no. ', ' is '])}{fill(shape)} {rng.choice(['thanks', '.', 'and more', ''])}", kind, int(personal)))
     return rows
 
 
 def fit_selector(spark: SparkSession) -> tuple[BoostedTrees, dict[str, float]]:
     """Boosted trees for the proposals, and per kind the least score that is precise on held-out examples."""
     def features(seed: int) -> list[tuple[str, list[float], int]]:
-        rows = spark.createDataFrame(labelled_examples(seed), "text string, label int").coalesce(1)
-        spans = rows.select(F.explode(proposed_spans(F.col("text"))).alias("s"), "label")
+        rows = spark.createDataFrame(labelled_examples(seed), "text string, kind string, label int").coalesce(1)
+        # part of an account number that looks like a phone number is none
+        spans = rows.select(F.explode(proposed_spans(F.col("text"))).alias("s"), F.expr("IF(s.kind = kind, label, 0)").alias("label"))
         return [(r["kind"], r["x"], r["label"]) for r in spans.select("s.kind", "s.x", "label").collect()]  # a few thousand
     train, held = features(1), features(2)
     model = fit_boosted_trees(spark, [x for _, x, _ in train], [y for _, _, y in train])
