@@ -36,7 +36,7 @@ from labelloop.llm.words import SPACED_WORDS, TokenBytes, WordIds, ends_of, slic
 from labelloop.session import table
 
 #: Counted id pairs in a part, about, and distinct links of documents that a task weighs, about.
-PART_PAIRS, TASK_LINKS = 500_000, 8_000_000
+PART_PAIRS, TASK_LINKS = 250_000, 1_500_000
 STATISTICS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
@@ -49,12 +49,11 @@ class Pieces(TokenBytes):
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         super().__init__([bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)])
         self.space = self.model.piece_to_id("▁")
-        self.words = WordIds(self.encode_words, SPACED_WORDS)
 
-    def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def encode_words(self, safe: list[str], alone: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Every word starts with the space that the model adds itself."""
-        found = [ids or [self.space] for ids in self.model.encode([w[1:] for w in words], num_threads=1)]
-        return words, np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
+        found = [ids or [self.space] for ids in self.model.encode([w[1:] for w in chain(safe, alone)], num_threads=1)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
 
 
 def covered(texts: list[str], tokens: TokenBytes, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -92,10 +91,10 @@ def align(a: pa.ListArray, b: pa.ListArray, size_a: pa.Array, size_b: pa.Array)
 def _aligned(batches: Iterator[pa.RecordBatch], spec: str, model: bytes, keep: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Statistics of every document, with its distinct links (``pairs``: A id, then B id, 32 bits each) and how often each occurs."""
     left, right = ByteLevel(spec), Pieces(model)
-    left.words.words = SPACED_WORDS
+    words = WordIds(left.encode_words, right.encode_words, words=SPACED_WORDS)
     for part in slices(batches, "_body"):
         texts = [f" {t}" if t else "" for t in part.column("_body").to_pylist()]
-        sides = [(t, *t.words.flat(texts)) for t in (left, right)]
+        sides = [(t, *found) for t, found in zip((left, right), words.flat(texts))]
         good = np.logical_and(*(covered(texts, *side) for side in sides))
         lists, sizes = [], []
         for tokens, ids, counts in sides:

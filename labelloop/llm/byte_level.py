@@ -103,8 +103,8 @@ class ByteLevel(TokenBytes):
         super().__init__(tokens)
         self.words = WordIds(self.encode_words)
 
-    def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        return in_a_row(words, lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], self.sizes)
+    def encode_words(self, safe: list[str], alone: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return in_a_row(safe, alone, lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], self.sizes)
 
 
 def touched_characters(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +129,7 @@ def _with_text(docs: DataFrame, text: str, keep: list[str] | None, results: str,
 
 
 def _encoded(coder: ByteLevel, texts: pa.Array) -> list[pa.Array]:
-    ids, counts = coder.words.flat(texts.to_pylist())
+    [(ids, counts)] = coder.words.flat(texts.to_pylist())
     ends = ends_of(counts)
     first, last = np.empty_like(ids), np.empty_like(ids)
     for a, b in zip(ends, ends[1:]):
@@ -159,7 +159,7 @@ def decode_documents(tokens: DataFrame, spec: str, ids: str = "ids", text: str =
 
 
 def _digests(coder: ByteLevel, texts: pa.Array) -> list[pa.Array]:
-    ids, counts = coder.words.flat(texts.to_pylist())
+    [(ids, counts)] = coder.words.flat(texts.to_pylist())
     data, ends, reach = coder.joined(ids), np.cumsum(counts), ends_of(coder.sizes[ids])
     wide = ids.astype("<u4")
     return [pa.array(counts), pa.array([hashlib.sha256(wide[b - n:b]).hexdigest() for n, b in zip(counts, ends)], pa.string()),

@@ -28,8 +28,8 @@ REMEMBERED = 6_000_000
 #: Bytes of text that a task works on at a time, about.
 SLICE = 2_000_000
 
-#: Turns distinct words into their ids: the words in an order of its choice, all ids in a row, and the ids of each word.
-Encoder = Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]
+#: Encodes distinct words, first those that may follow each other in a text, then the others: all ids in a row, and how many each word has.
+Encoder = Callable[[list[str], list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def ends_of(counts: np.ndarray) -> np.ndarray:
@@ -37,18 +37,15 @@ def ends_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate((np.zeros(1, np.int64), np.cumsum(counts, dtype=np.int64)))
 
 
-def in_a_row(words: list[str], encode: Callable[[list[str]], list[list[int]]], sizes: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Encode words together that may follow each other, which is much faster than one by one.
+def in_a_row(safe: list[str], alone: list[str], encode: Callable[[list[str]], list[list[int]]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Encode the words that may follow each other together, which is much faster than one by one.
 
     Their ids are told apart by bytes: ``sizes`` has the bytes of every token.
     """
-    safe = [w for w in words if w[0] == " " and not w[-1].isspace()]
-    alone = [w for w in words if w[0] != " " or w[-1].isspace()]
     rows = ["".join(safe[i:i + ROW]) for i in range(0, len(safe), ROW)]
     ids = np.fromiter(chain.from_iterable(encode(rows + alone)), np.int32)
-    order = safe + alone
-    cuts = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(w.encode()) for w in order])) + 1
-    return order, ids, np.diff(cuts, prepend=0)
+    cuts = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(w.encode()) for w in chain(safe, alone)])) + 1
+    return ids, np.diff(cuts, prepend=0)
 
 
 class TokenBytes:
@@ -66,35 +63,39 @@ class TokenBytes:
 
 
 class WordIds:
-    """Ids of texts, from an encoder of words."""
+    """Ids of texts, from one or more encoders of words."""
 
-    def __init__(self, encode: Encoder, words: re.Pattern = WORDS):
-        self.encode, self.words = encode, words
+    def __init__(self, *encoders: Encoder, words: re.Pattern = WORDS):
+        self.encoders, self.words = encoders, words
         self._forget()
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.ends, self.size = np.empty(0, np.int32), np.zeros(1, np.int64), 0
+        self.known, self.size = [(np.empty(0, np.int32), np.zeros(1, np.int64)) for _ in self.encoders], 0
 
     def _learn(self, words: list[str]) -> None:
-        words, ids, counts = self.encode(words)
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
-        self.ids = np.concatenate((self.ids, ids))
+        safe = [w for w in words if w[0] == " " and not w[-1].isspace()]
+        alone = [w for w in words if w[0] != " " or w[-1].isspace()]
+        self.place.update(zip(chain(safe, alone), range(len(self.place), len(self.place) + len(words))))
+        found = [encode(safe, alone) for encode in self.encoders]
+        self.known = [(np.concatenate((ids, new)), np.concatenate((ends, ends[-1] + np.cumsum(counts))))
+                      for (ids, ends), (new, counts) in zip(self.known, found)]
         self.size += sum(map(len, words))
 
-    def flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many of them each text has."""
+    def flat(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each encoder, all ids of the texts in a row, and how many of them each text has."""
         if self.size > REMEMBERED:
             self._forget()
         parts = [self.words.findall(text) for text in texts]
         if new := [w for w in set(chain.from_iterable(parts)) if w not in self.place]:
             self._learn(new)
         at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64)
-        lengths = self.ends[at + 1] - self.ends[at]
-        before = ends_of(lengths)
-        ids = self.ids[np.repeat(self.ends[at] - before[:-1], lengths) + np.arange(before[-1])]
-        return ids, np.diff(before[ends_of([len(p) for p in parts])])
+        texts_end, out = ends_of([len(p) for p in parts]), []
+        for ids, ends in self.known:
+            lengths = ends[at + 1] - ends[at]
+            before = ends_of(lengths)
+            out.append((ids[np.repeat(ends[at] - before[:-1], lengths) + np.arange(before[-1])], np.diff(before[texts_end])))
+        return out
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:

@@ -134,6 +134,6 @@ def test_words_are_remembered_within_bounds(spec, monkeypatch):
     monkeypatch.setattr(words, "REMEMBERED", 10)
     coder = byte_level.ByteLevel(spec)
     for text in ("some words", "other words", "some words"):
-        ids, counts = coder.words.flat([text])
+        [(ids, counts)] = coder.words.flat([text])
         assert coder.joined(ids).tobytes() == text.encode() and counts.tolist() == [len(ids)]
         assert coder.words.size < 20
