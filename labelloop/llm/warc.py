@@ -87,16 +87,20 @@ def _field(header: Column, name: str) -> Column:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text after every version line, with its file, block and place in reading order."""
+    """The text after every version line, with its file and a 128-bit mark of its content.
+
+    How files are split among tasks can change from one scan to the next, so pieces are found
+    again by their marks, never by their place in a scan.
+    """
     return spark.read.option("lineSep", VERSION).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), "value")
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.struct(F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value", F.octet_length("value")).alias("b")).alias("mark"))
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
     """Mark the candidates on the chain that starts at offset 0 of each file.
 
-    ``candidates``: file, place, pos, next.  Every round doubles the distance a
+    ``candidates``: file, mark, pos, next.  Every round doubles the distance a
     pointer spans, so a file of n records takes about log2(n) rounds.
     """
     nodes = cut_lineage(candidates.withColumn("live", F.col("pos") == len(VERSION)))
@@ -104,7 +108,7 @@ def _reached(candidates: DataFrame) -> DataFrame:
         hops = nodes.select("file", F.col("pos").alias("next"), F.col("next").alias("further"))
         marks = nodes.filter("live AND next IS NOT NULL").select("file", F.col("next").alias("pos"), F.lit(True).alias("hit"))
         nodes = cut_lineage(nodes.join(hops, ["file", "next"], "left").join(marks, ["file", "pos"], "left").select(
-            "file", "place", "pos", F.col("further").alias("next"), (F.col("live") | F.col("hit").isNotNull()).alias("live")))
+            "file", "mark", "pos", F.col("further").alias("next"), (F.col("live") | F.col("hit").isNotNull()).alias("live")))
     return nodes
 
 
@@ -114,24 +118,27 @@ def _whole_records(spark: SparkSession, path: str) -> DataFrame:
     header = F.substring_index("value", END, 1)
     content = F.expr(r"try_cast(regexp_extract(substring_index(value, '\r\n\r\n', 1), '(?i)(?:^|\n)Content-Length: *([0-9]+)', 1) AS bigint)")
     size = (F.octet_length("value") + len(VERSION)).cast("long")
-    sized = pieces.select("file", "block", "place", size.alias("size"),
-                          (F.octet_length(header) + len(END) + content + len(END) + len(VERSION)).alias("span"))
+    # written at once: blocks and places belong to this scan
+    sized = materialize(pieces.select(
+        "file", "block", F.monotonically_increasing_id().alias("place"), "mark", size.alias("size"),
+        (F.octet_length(header) + len(END) + content + len(END) + len(VERSION)).alias("span")), "warc-pieces")
     placed = bucketed_running_sum(sized, ["file"], "block", [F.col("place")], ["size"]) \
         .withColumn("pos", F.col("size_cum") - F.col("size"))
     # offsets count from the first byte after the version line; the text before the first one is no record
-    nodes = _reached(placed.filter("pos > 0").select("file", "place", "pos", (F.col("pos") + F.col("span")).alias("next")))
-    owner = F.last(F.when(F.col("live"), F.col("place")), ignorenulls=True).over(
-        Window.partitionBy("file").orderBy("pos"))
-    false_cuts = nodes.withColumn("owner", owner).filter("NOT live AND owner IS NOT NULL").select("place", "owner")
-    false_cuts = materialize(false_cuts, "warc-false-cuts")
-    first = pieces.filter("value <> ''").select("place", "value")
-    if false_cuts.isEmpty():
+    nodes = _reached(placed.filter("pos > 0").select("file", "mark", "pos", (F.col("pos") + F.col("span")).alias("next")))
+    first = pieces.filter("value <> ''").select("mark", "value")
+    if nodes.filter("NOT live").isEmpty():
         return first.select("value")
-    parts = materialize(false_cuts.unionByName(
-        false_cuts.select(F.col("owner").alias("place"), "owner").distinct()), "warc-parts")
-    joined = pieces.select("place", "value").join(parts, "place").groupBy("owner").agg(
-        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("cut"))
-    return first.join(parts, "place", "left_anti").select("value").unionByName(
+    owner = F.last(F.when(F.col("live"), F.col("pos")), ignorenulls=True).over(Window.partitionBy("file").orderBy("pos"))
+    owned = nodes.withColumn("owner", owner).filter("owner IS NOT NULL")
+    cut = owned.filter("NOT live").select("file", "owner").distinct()
+    marks = materialize(owned.join(cut, ["file", "owner"], "left_semi").select("mark").distinct(), "warc-cut-marks")
+    # records with the content of a cut piece are built here too, whether they are cut or not
+    parts = owned.join(marks, "mark", "left_semi").select("file", "owner", "pos", "mark")
+    texts = first.join(marks, "mark", "left_semi").dropDuplicates(["mark"])
+    joined = parts.join(texts, "mark", "left").groupBy("file", "owner").agg(
+        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("value", F.lit("")).alias("value")))).alias("cut"))
+    return first.join(marks, "mark", "left_anti").select("value").unionByName(
         joined.select(F.array_join(F.col("cut.value"), VERSION).alias("value")))
 
 
