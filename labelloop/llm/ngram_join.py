@@ -276,11 +276,13 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("body"))
     kind = rows.schema["id"].dataType.simpleString()
-    signed = rows.mapInArrow(lambda b: _sign(b, size), f"id {kind}, body string, n_shingles long, class long")
+    texts = rows.mapInArrow(lambda b: _sign(b, size), f"id {kind}, body string, n_shingles long, class long")
+    signed = materialize(texts.drop("body"), "ngram-signed")
     classes = materialize(signed.filter("class IS NOT NULL").groupBy("class").agg(
-        F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"), F.first("body").alias("body")), "ngram-classes")
+        F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n")), "ngram-classes")
     parts = 1 + int((classes.agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES)
-    dealt = classes.select("class", "body").mapInArrow(
+    # one text of every class goes on, and is never written
+    dealt = texts.filter("class IS NOT NULL").groupBy("class").agg(F.first("body").alias("body")).mapInArrow(
         lambda b: _deal(b, size, parts), "part int, owners binary, sizes binary, runs binary, hashes binary")
     counted = dealt.groupBy("part").applyInArrow(lambda key, rows: _count(key, rows, parts), "group int, owners binary, sizes binary, hashes binary, held binary")
     sets = materialize(counted.groupBy("group").applyInArrow(_gather, "class long, n int, hashes binary, held binary"), "ngram-sets")
@@ -303,7 +305,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         .join(counts, "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = known.groupBy("root").agg(F.min("least").alias("component"))
     known = materialize(known.join(smallest, "root").select("class", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "ngram-known")
-    return signed.drop("body").join(known, "class", "left").select(
+    return signed.join(known, "class", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 

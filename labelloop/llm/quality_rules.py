@@ -109,7 +109,7 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text",
     judged = with_statistics(plain, "body").select(
         "row", "host", *STATISTICS, broken.alias("broken"),
         F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words").alias("base_failed"))
-    judged = materialize(judged, "quality-judged")
+    # the hosts' sums are taken in a scan of their own: computing statistics twice beats storing every text again
     return judged.join(host_verdicts(judged, "host"), "host", "left").select(
         "row.*", *STATISTICS, "base_failed", F.array_intersect("broken", "enforced").alias("host_rules")) \
         .withColumn("kept", ~F.col("base_failed") & (F.size("host_rules") == 0))
