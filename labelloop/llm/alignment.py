@@ -1,10 +1,11 @@
 """Which tokens of two vocabularies cover the same text, and how often corpus-wide.
 
 A byte-level vocabulary (A) and a sentencepiece vocabulary (B) cut the same bytes in
-different places.  A task aligns a batch of documents in Arrow: token lists are flattened,
-running sums of token sizes give the byte where each token ends, and a hash join on those
-ends brings the cuts of both sides together.  Between two neighbouring cuts lie one token of
-A and one of B, which are linked; where both sides cut, a group of tokens ends.
+different places.  Both always cut where a space follows other characters, so a document is
+aligned part by part, and a task aligns each distinct part once.  That happens in Arrow: token
+lists are flattened, running sums of token sizes give the byte where each token ends, and a hash
+join on those ends brings the cuts of both sides together.  Between two neighbouring cuts lie one
+token of A and one of B, which are linked; where both sides cut, a group of tokens ends.
 
 Links are counted by documents: tasks count with ``Table.group_by``, Spark adds their counts
 up.  To weigh the links of each document, its distinct links go to the counts, in parts by
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from labelloop.llm.byte_level import ByteLevel
 from labelloop.llm.store import materialize
-from labelloop.llm.words import SPACED_WORDS, TokenBytes, WordIds, ends_of, slices
+from labelloop.llm.words import SPACED_WORDS, TokenBytes, Words, ends_of, runs, slices
 from labelloop.session import table
 
 #: Counted id pairs in a part, about, and distinct links of documents that a task weighs, about.
@@ -56,63 +57,81 @@ class Pieces(TokenBytes):
         return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found])
 
 
-def covered(texts: list[str], tokens: TokenBytes, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Which texts the tokens spell exactly."""
-    data, ends = tokens.joined(ids), ends_of(tokens.sizes[ids])[ends_of(counts)]
-    return np.array([data[a:b].tobytes() == t.encode() for t, a, b in zip(texts, ends, ends[1:])], bool)
-
-
 def _listed(ids: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
     """Runs of ``ids`` (as text) that stop at ``ends``, each joined to one string."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.cast(pa.string())), separator)
 
 
 def align(a: pa.ListArray, b: pa.ListArray, size_a: pa.Array, size_b: pa.Array) -> tuple[pa.Table, pa.Array, np.ndarray]:
-    """Align token lists that cover the same bytes, document by document.
+    """Align token lists that cover the same bytes, list by list.
 
-    Returns the links (document, a, b), the groups of every document as text
+    Returns the links (place of the list, a, b), the groups of every list as text
     (``a1,a2|b1;a3|b2``), and their numbers.
     """
     sides = {}
     for name, lists, sizes in (("a", a, size_a), ("b", b, size_b)):
         ids = lists.flatten()
-        # equal documents before make equal sums, so an end names its document too
-        sides[name] = pa.table({"end": pc.cumulative_sum(sizes.take(ids)), name: ids, f"document_{name}": pc.list_parent_indices(lists)})
+        # equal lists before make equal sums, so an end names its list too
+        sides[name] = pa.table({"end": pc.cumulative_sum(sizes.take(ids)), name: ids, f"list_{name}": pc.list_parent_indices(lists)})
     cuts = sides["a"].join(sides["b"], "end", join_type="full outer", use_threads=False).sort_by("end")
     both = cuts.filter(pc.and_(pc.is_valid(cuts["a"]), pc.is_valid(cuts["b"])))
     ends = both["end"].to_numpy()
     groups = pc.binary_join_element_wise(*(
         _listed(side[name].combine_chunks(), np.append(0, np.searchsorted(side["end"].to_numpy(), ends) + 1), ",") for name, side in sides.items()), "|")
-    counts = np.bincount(both["document_a"].to_numpy(), minlength=len(a))
-    links = pa.table({"document": pc.fill_null_backward(cuts["document_a"]), "a": pc.fill_null_backward(cuts["a"]), "b": pc.fill_null_backward(cuts["b"])})
+    counts = np.bincount(both["list_a"].to_numpy(), minlength=len(a))
+    links = pa.table({"list": pc.fill_null_backward(cuts["list_a"]), "a": pc.fill_null_backward(cuts["a"]), "b": pc.fill_null_backward(cuts["b"])})
     return links, _listed(groups, ends_of(counts), ";"), counts
 
 
+class Segments(Words):
+    """Parts of texts with their links, groups and numbers of tokens."""
+
+    def __init__(self, left: TokenBytes, right: TokenBytes):
+        self.sides = left, right
+        super().__init__(SPACED_WORDS)
+
+    def forget(self) -> None:
+        self.pairs, self.ends = np.empty(0, np.int64), np.zeros(1, np.int64)
+        self.groups, self.numbers, self.good = [], np.empty((0, 3), np.int64), np.empty(0, bool)
+
+    def learn(self, safe: list[str], alone: list[str]) -> None:
+        whole = pa.array([w.encode() for w in chain(safe, alone)], pa.large_binary())
+        found, good = [side.encode_words(safe, alone) for side in self.sides], np.ones(len(whole), bool)
+        for side, (ids, counts) in zip(self.sides, found):
+            spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(whole), [
+                None, pa.py_buffer(ends_of(side.sizes[ids])[ends_of(counts)]), pa.py_buffer(side.joined(ids))])
+            good &= pc.equal(spelt, whole).to_numpy(zero_copy_only=False)
+        lists = [pa.ListArray.from_arrays(pa.array(ends_of(np.where(good, counts, 0)), pa.int32()), pa.array(ids[np.repeat(good, counts)])) for ids, counts in found]
+        links, groups, n_groups = align(*lists, *(pa.array(side.sizes) for side in self.sides))
+        self.pairs = np.concatenate((self.pairs, links["a"].to_numpy().astype(np.int64) << 32 | links["b"].to_numpy()))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.bincount(links["list"].to_numpy(), minlength=len(whole)))))
+        self.groups += groups.to_pylist()
+        self.numbers = np.concatenate((self.numbers, np.column_stack([*(pc.list_value_length(x).to_numpy() for x in lists), n_groups])))
+        self.good = np.concatenate((self.good, good))
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], spec: str, model: bytes, keep: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Statistics of every document, with its distinct links (``pairs``: A id, then B id, 32 bits each) and how often each occurs."""
-    left, right = ByteLevel(spec), Pieces(model)
-    words = WordIds(left.encode_words, right.encode_words, words=SPACED_WORDS)
+    segments = Segments(ByteLevel(spec), Pieces(model))
     for part in slices(batches, "_body"):
-        texts = [f" {t}" if t else "" for t in part.column("_body").to_pylist()]
-        sides = [(t, *found) for t, found in zip((left, right), words.flat(texts))]
-        good = np.logical_and(*(covered(texts, *side) for side in sides))
-        lists, sizes = [], []
-        for tokens, ids, counts in sides:
-            kept = np.where(good, counts, 0)
-            lists.append(pa.ListArray.from_arrays(pa.array(ends_of(kept), pa.int32()), pa.array(ids[np.repeat(good, counts)])))
-            sizes.append(pa.array(tokens.sizes))
-        links, groups, n_groups = align(*lists, *sizes)
-        pair = pc.bit_wise_or(pc.shift_left(links["a"].cast(pa.int64()), 32), links["b"].cast(pa.int64()))
-        distinct = pa.table({"document": links["document"], "pair": pair}).group_by(["document", "pair"], use_threads=False) \
-            .aggregate([([], "count_all")]).sort_by([("document", "ascending"), ("pair", "ascending")])
-        document = distinct["document"].to_numpy()
-        runs = pa.array(ends_of(np.bincount(document, minlength=len(texts))), pa.int32())
+        at, cuts = segments.places([f" {t}" if t else "" for t in part.column("_body").to_pylist()])
+        texts = np.repeat(np.arange(part.num_rows), np.diff(cuts))
+        # one part that is not covered takes all tokens from its document
+        good = np.bincount(texts, ~segments.good[at], part.num_rows) == 0
+        at, texts = at[good[texts]], texts[good[texts]]
+        cuts = ends_of(np.bincount(texts, minlength=part.num_rows))
+        numbers = np.diff(np.concatenate((np.zeros((1, 3), np.int64), np.cumsum(segments.numbers[at], axis=0)))[cuts], axis=0)
+        pairs, ends = runs(segments.pairs, segments.ends, at)
+        n_links = np.diff(ends[cuts])
+        distinct = pa.table({"text": np.repeat(np.arange(part.num_rows), n_links), "pair": pairs}).group_by(["text", "pair"], use_threads=False) \
+            .aggregate([([], "count_all")]).sort_by("text")
+        lists = pa.array(ends_of(np.bincount(distinct["text"].to_numpy(), minlength=part.num_rows)), pa.int32())
+        listed, places = segments.groups, at.tolist()
+        digests = [hashlib.sha256(";".join([listed[i] for i in places[a:b]]).encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([
-            *map(part.column, keep), *(pc.list_value_length(x).cast(pa.int64()) for x in lists), pa.array(n_groups),
-            pa.array(np.bincount(links["document"].to_numpy(), minlength=len(texts))),
-            pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string()),
-            pa.ListArray.from_arrays(runs, distinct["pair"].combine_chunks()),
-            pa.ListArray.from_arrays(runs, distinct["count_all"].cast(pa.int32()).combine_chunks())], names=[*keep, *names])
+            *map(part.column, keep), *map(pa.array, numbers.T.copy()), pa.array(n_links), pa.array(digests, pa.string()),
+            pa.ListArray.from_arrays(lists, distinct["pair"].combine_chunks()),
+            pa.ListArray.from_arrays(lists, distinct["count_all"].cast(pa.int32()).combine_chunks())], names=[*keep, *names])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +142,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], parts: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Links of a batch by part: a row holds those of all documents of the batch."""
-    for batch in batches:
+    """Links by part: a row holds those of a few hundred documents."""
+    for batch in (b.slice(start, 300) for b in batches for start in range(0, b.num_rows, 300)):
         pairs, times = (batch.column(c).flatten().to_numpy() for c in ("pairs", "times"))
         rows = batch.column("_row").to_numpy()[pc.list_parent_indices(batch.column("pairs")).to_numpy()]
         part = (pairs >> 32) % parts
@@ -132,7 +151,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], parts: int, tasks: int) -> Iterato
         ends = ends_of(np.bincount(part, minlength=parts))
         some = np.flatnonzero(np.diff(ends))
         at = pa.array(np.append(ends[some], len(order)), pa.int32())
-        task = int(batch.column("_row")[0].as_py()) % 1_000_003 % tasks if batch.num_rows else 0
+        task = int(batch.column("_row")[0].as_py()) % 1_000_003 % tasks
         yield pa.RecordBatch.from_arrays([
             pa.array(some, pa.int64()), pa.array(np.full(len(some), task, np.int64)),
             *(pa.ListArray.from_arrays(at, pa.array(x[order])) for x in (rows, pairs, times))], names=["part", "task", "rows", "pairs", "times"])

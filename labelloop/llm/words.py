@@ -62,40 +62,65 @@ class TokenBytes:
         return np.frombuffer(data, np.uint8)[:int(self.sizes[ids].sum())] if data else np.empty(0, np.uint8)
 
 
-class WordIds:
-    """Ids of texts, from one or more encoders of words."""
+class Words:
+    """Distinct words that a task has met, each with a place; a subclass keeps what it learns about them."""
 
-    def __init__(self, *encoders: Encoder, words: re.Pattern = WORDS):
-        self.encoders, self.words = encoders, words
-        self._forget()
+    def __init__(self, words: re.Pattern = WORDS):
+        self.words = words
+        self._start()
 
-    def _forget(self) -> None:
+    def _start(self) -> None:
         self.place: dict[str, int] = {}
-        self.known, self.size = [(np.empty(0, np.int32), np.zeros(1, np.int64)) for _ in self.encoders], 0
-
-    def _learn(self, words: list[str]) -> None:
-        safe = [w for w in words if w[0] == " " and not w[-1].isspace()]
-        alone = [w for w in words if w[0] != " " or w[-1].isspace()]
-        self.place.update(zip(chain(safe, alone), range(len(self.place), len(self.place) + len(words))))
-        found = [encode(safe, alone) for encode in self.encoders]
-        self.known = [(np.concatenate((ids, new)), np.concatenate((ends, ends[-1] + np.cumsum(counts))))
-                      for (ids, ends), (new, counts) in zip(self.known, found)]
-        self.size += sum(map(len, words))
-
-    def flat(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each encoder, all ids of the texts in a row, and how many of them each text has."""
+        self.size = 0
+        self.forget()
+
+    def forget(self) -> None:
+        raise NotImplementedError
+
+    def learn(self, safe: list[str], alone: list[str]) -> None:
+        """Take in new words: those that may follow each other in a text, then the others."""
+        raise NotImplementedError
+
+    def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all words of the texts in a row, and where each text starts and ends there."""
         if self.size > REMEMBERED:
-            self._forget()
+            self._start()
         parts = [self.words.findall(text) for text in texts]
         if new := [w for w in set(chain.from_iterable(parts)) if w not in self.place]:
-            self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64)
-        texts_end, out = ends_of([len(p) for p in parts]), []
-        for ids, ends in self.known:
-            lengths = ends[at + 1] - ends[at]
-            before = ends_of(lengths)
-            out.append((ids[np.repeat(ends[at] - before[:-1], lengths) + np.arange(before[-1])], np.diff(before[texts_end])))
-        return out
+            safe = [w for w in new if w[0] == " " and not w[-1].isspace()]
+            alone = [w for w in new if w[0] != " " or w[-1].isspace()]
+            self.place.update(zip(chain(safe, alone), range(len(self.place), len(self.place) + len(new))))
+            self.size += sum(map(len, new))
+            self.learn(safe, alone)
+        return np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64), ends_of([len(p) for p in parts])
+
+
+def runs(values: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` at the places ``at``, one after the other, and where each starts and ends; ``ends`` cuts ``values`` into runs."""
+    lengths = ends[at + 1] - ends[at]
+    before = ends_of(lengths)
+    return values[np.repeat(ends[at] - before[:-1], lengths) + np.arange(before[-1])], before
+
+
+class WordIds(Words):
+    """Ids of texts, from an encoder of words."""
+
+    def __init__(self, encode: Encoder, words: re.Pattern = WORDS):
+        self.encode = encode
+        super().__init__(words)
+
+    def forget(self) -> None:
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, safe: list[str], alone: list[str]) -> None:
+        ids, counts = self.encode(safe, alone)
+        self.ids, self.ends = np.concatenate((self.ids, ids)), np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
+
+    def flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and how many of them each text has."""
+        at, cuts = self.places(texts)
+        ids, before = runs(self.ids, self.ends, at)
+        return ids, np.diff(before[cuts])
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
