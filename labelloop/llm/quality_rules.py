@@ -106,9 +106,9 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text",
     plain = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                         F.col(text).alias("body"))
     broken = F.array_compact(F.array(*[F.when(F.expr(test), F.lit(rule)) for rule, test in RULES.items()]))
-    judged = with_statistics(plain, "body").select(
-        "row", "host", *STATISTICS, broken.alias("broken"),
-        F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words").alias("base_failed"))
+    # a generated row is worked out once, however many later filters and columns read it
+    judged = with_statistics(plain, "body").select("row", "host", F.inline(F.array(F.struct(
+        *STATISTICS, broken.alias("broken"), F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words").alias("base_failed")))))
     # the hosts' sums are taken in a scan of their own: computing statistics twice beats storing every text again
     return judged.join(host_verdicts(judged, "host"), "host", "left").select(
         "row.*", *STATISTICS, "base_failed", F.array_intersect("broken", "enforced").alias("host_rules")) \
