@@ -310,8 +310,11 @@ def training_set(tasks: DataFrame | None, pseudo: DataFrame | None, payloads: Da
 
 
 def write_training_set(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the set at ``path``, laid out by split and label; returns its counts."""
-    rows.write.mode("overwrite").partitionBy("split", "label").parquet(path)
+    """Replace the set at ``path``, laid out by split and label; returns its counts.
+
+    The label is stored as a column too: a folder name cannot tell an empty label from none.
+    """
+    rows.withColumn("label_folder", F.url_encode("label")).write.mode("overwrite").partitionBy("split", "label_folder").parquet(path)
     written = rows.sparkSession.read.schema(TRAINING_SET_SCHEMA).parquet(path)
     return written.groupingSets([[], ["source"], ["label", "split"]], "source", "label", "split") \
         .agg(F.count(F.lit(1)).alias("rows"))

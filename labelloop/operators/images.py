@@ -47,20 +47,28 @@ HASH_RESIZE = 32
 
 # --- signatures -----------------------------------------------------------------------------
 
+def payload_format(content: Column) -> Column:
+    """Format of a payload by its signature; null where none is known."""
+    head, fmt = F.hex(F.substring(content, 1, 8)), F.lit(None).cast("string")
+    for sig, name in reversed(SIGNATURES):
+        fmt = F.when(head.startswith(sig), F.lit(name)).otherwise(fmt)
+    return fmt
+
+
+def payload_reason(content: Column) -> Column:
+    """Why a payload is rejected; null where it is accepted."""
+    return F.when(content.isNull(), F.lit("missing")) \
+        .when(F.length(content) > F.lit(MAX_BYTES), F.lit("too_large")) \
+        .when(F.length(content) < F.lit(MIN_BYTES), F.lit("too_small")) \
+        .when(payload_format(content).isNull(), F.lit("unknown_format"))
+
+
 def payload_validation(payloads: DataFrame) -> DataFrame:
     """Size and signature of each payload: its format, or why it is rejected."""
     content = F.col("content")
-    size = F.length(content).cast("bigint")
-    head = F.hex(F.substring(content, 1, 8))
-    fmt = F.lit(None).cast("string")
-    for sig, name in reversed(SIGNATURES):
-        fmt = F.when(head.startswith(sig), F.lit(name)).otherwise(fmt)
-    reason = F.when(content.isNull(), F.lit("missing")) \
-        .when(size > F.lit(MAX_BYTES), F.lit("too_large")) \
-        .when(size < F.lit(MIN_BYTES), F.lit("too_small")) \
-        .when(fmt.isNull(), F.lit("unknown_format"))
-    return payloads.select("image_ref", size.alias("size"),
-                           F.when(reason.isNull(), fmt).alias("format"), reason.alias("reject_reason"))
+    reason = payload_reason(content)
+    return payloads.select("image_ref", F.length(content).cast("bigint").alias("size"),
+                           F.when(reason.isNull(), payload_format(content)).alias("format"), reason.alias("reject_reason"))
 
 
 # --- pixel statistics -------------------------------------------------------------------------

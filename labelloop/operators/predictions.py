@@ -7,7 +7,9 @@ pruning to the columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelloop.functions import scoring
@@ -204,6 +206,38 @@ def select_diverse(pool: DataFrame, budget: int = 20, diversity_weight: float =
     return spark.createDataFrame(rows, schema)
 
 
+AUTO_THRESHOLDS = [*(k / 10 for k in range(1, 10)), 0.95, 0.99, 1.0]
+REVIEW_THRESHOLDS = [k / 10 for k in range(1, 10)]
+
+
+def threshold_tuning(samples: DataFrame, auto: Sequence[float] = tuple(AUTO_THRESHOLDS),
+                     review: Sequence[float] = tuple(REVIEW_THRESHOLDS)) -> DataFrame:
+    """What each pair of routing thresholds would have done with every round's samples.
+
+    A row is counted once, by the number of thresholds of either kind that it reaches; each
+    pair of thresholds then adds up those few counts.
+    """
+    def reached(value: Column, bounds: Sequence[float]) -> Column:
+        return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: value >= b))
+    rows = samples.filter(F.size("probabilities") > 0)
+    cells = rows.groupBy("round_num", reached(F.array_max("probabilities"), auto).alias("_auto"),
+                         reached(scoring.entropy_uncertainty("probabilities"), review).alias("_review")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.coalesce(scoring.argmax("probabilities") == F.col("label"), F.lit(False))).alias("wrong"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(a).cast("decimal(3,2)").alias("a"), F.lit(r).cast("decimal(3,2)").alias("r"))
+                      for i, a in enumerate(auto) for j, r in enumerate(review)])
+    is_auto, is_review = F.col("_auto") > F.col("p.i"), F.col("_review") > F.col("p.j")
+    out = cells.withColumn("p", F.explode(pairs)).groupBy("round_num", F.col("p.a").alias("auto_threshold"), F.col("p.r").alias("review_threshold")).agg(
+        F.sum(F.when(is_auto, F.col("n")).otherwise(0)).alias("auto_rows"), F.sum(F.when(is_auto, F.col("wrong")).otherwise(0)).alias("wrong_auto"),
+        F.sum(F.when(~is_auto & is_review, F.col("n")).otherwise(0)).alias("review_rows"),
+        F.sum(F.when(~is_auto & ~is_review, F.col("n")).otherwise(0)).alias("discard_rows"))
+    precision = F.when(F.col("auto_rows") > 0, (F.col("auto_rows") - F.col("wrong_auto")) / F.col("auto_rows"))
+    return out.select("round_num", "auto_threshold", "review_threshold", "auto_rows", "wrong_auto", precision.alias("auto_precision"), "review_rows", "discard_rows")
+
+
+def threshold_tuning_job(spark: SparkSession, root: str) -> DataFrame:
+    return threshold_tuning(table(spark, root, "samples"))
+
+
 # --- jobs over the stored tables ---------------------------------------------
 
 def review_pool_job(spark: SparkSession, root: str) -> DataFrame:

@@ -247,6 +247,38 @@ def canary_rollout(requests: DataFrame, start: str = "2026-03-15T10:00:00Z",
     return canary_verdict(canary_checks(requests, start, duration_min, interval_s), n_checks)
 
 
+def rollouts_by_instance(requests: DataFrame, duration_min: int = 30, interval_s: int = 120, lookback_s: int = 300) -> DataFrame:
+    """Verdict of every canary rollout, for the job and for each of its instances.
+
+    Rollouts follow one another without a gap, so their checks lie on one grid of ``interval_s`` and all
+    rollouts are judged in one pass.  Durations are counted per instance once; the job's quantiles come
+    from the same counts.
+    """
+    step, back, checks = interval_s * 1_000_000, lookback_s * 1_000_000, duration_min * 60 // interval_s
+    at = F.unix_micros("ts")
+    due = F.sequence(F.ceil(at / F.lit(step)), F.ceil((at + F.lit(back)) / F.lit(step)) - 1)
+    counts = served(requests).filter(F.col("job").isin(CHAMPION_JOB, CANARY_JOB)).withColumn("check", F.explode(due)) \
+        .groupBy("check", "job", "instance", "duration_s").agg(F.count(F.lit(1)).alias("n"), F.count_if(is_server_error()).alias("errors"))
+    whole = F.struct(F.lit("job").alias("scope"), F.col("job").alias("name"))
+    part = F.struct(F.lit("instance").alias("scope"), F.col("instance").alias("name"))
+    scoped = counts.withColumn("s", F.explode(F.when(F.col("job") == CANARY_JOB, F.array(whole, part)).otherwise(F.array(whole)))).select("check", "job", "s.*", "duration_s", "n", "errors")
+    keys = ["check", "job", "scope", "name"]
+    p99 = exact_quantile_weighted(scoped.filter("duration_s IS NOT NULL"), keys, "duration_s", "n")
+    measured = scoped.groupBy(*keys).agg((F.sum("errors") / F.sum("n")).alias("error")).join(p99, keys, "left")
+    champion = measured.filter(F.col("job") == CHAMPION_JOB).select("check", F.col("error").alias("champion_error"), F.col("p99").alias("champion_p99"))
+    reason = canary_rules(F.col("champion_error"), F.col("error"), F.col("champion_p99"), F.col("p99"))
+    judged = measured.filter(F.col("job") == CANARY_JOB).join(champion, "check", "left").withColumn("reason", reason)
+    number = F.pmod(F.col("check") - 1, F.lit(checks)) + 1
+    first = F.min(F.when(F.col("reason").isNotNull(), F.struct(number.cast("int").alias("failed_check"), "reason")))
+    return judged.groupBy(F.timestamp_micros((F.col("check") - number) * step).alias("started_at"), "scope", "name").agg(first.alias("f")).select(
+        "started_at", "scope", "name", F.when(F.col("f").isNotNull(), "rolled_back").otherwise("rolled_out").alias("verdict"),
+        "f.failed_check", F.col("f.reason").alias("reason_code"))
+
+
+def canary_by_instance_job(spark: SparkSession, root: str) -> DataFrame:
+    return rollouts_by_instance(table(spark, root, "requests"))
+
+
 def promotion_allowed(verdict: DataFrame) -> bool:
     """A rolled-back canary withholds promotion of the new champion."""
     row = verdict.select("verdict").first()
