@@ -36,6 +36,8 @@ NONE = np.iinfo(np.int64).max
 REMEMBERED = 300_000
 #: Most leaves of the trees that are merged together.
 LEAVES = 1 << 20
+#: Fewer pieces than this are encoded one by one.
+FEW = 16
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: The split pattern that byte-level vocabularies share.
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -68,6 +70,7 @@ class Vocabulary:
         self.special = special
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.known: dict[str, tuple[int, ...]] = {}
+        self.merges: dict[int, tuple[int, int]] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, ``NONE`` where the pair never merges."""
@@ -124,6 +127,40 @@ class Vocabulary:
         flat = ids[kept].tolist()
         return [tuple(flat[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+        """Ids of one piece, by the same steps on plain lists: faster than NumPy where few pieces are as long."""
+        if not self.merges:
+            self.merges = {pair: (rank, int(self.merged[rank])) for pair, rank in zip(self.pairs.tolist(), self.ranks.tolist())}
+        n, merges = len(piece), self.merges
+        width = 1 << max(1, (n - 1).bit_length())
+        ids, after, before = [*map(self.first.tolist().__getitem__, piece), -1], [*range(1, n + 1), n], [*range(-1, n)]
+        tree = [NONE] * (2 * width)
+
+        def leaf(at: int) -> int:
+            merge = merges.get(ids[at] << 32 | ids[after[at]]) if after[at] < n else None
+            return merge[0] << 32 | at if merge else NONE
+
+        def put(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        tree[width:width + n] = map(leaf, range(n))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != NONE:
+            at = tree[1] & 0xFFFFFFFF
+            gone = after[at]
+            ids[at] = merges[ids[at] << 32 | ids[gone]][1]
+            ids[gone], after[at] = -1, after[gone]
+            before[after[gone]] = at
+            put(gone, NONE)
+            put(at, leaf(at))
+            if before[at] >= 0:
+                put(before[at], leaf(before[at]))
+        return tuple(i for i in ids if i >= 0)
+
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces not seen before, those of similar length together."""
         new = sorted(((p.encode("utf-8", "replace"), p) for p in pieces if p not in self.known), key=lambda x: len(x[0]))
@@ -134,7 +171,8 @@ class Vocabulary:
             while end < len(new) and len(new[end][0]) <= width and (end - start) * width < LEAVES:
                 end += 1
             chunk = new[start:end]
-            self.known.update(zip([p for _, p in chunk], self.encode_pieces([b for b, _ in chunk])))
+            encoded = map(self.encode_piece, (b for b, _ in chunk)) if len(chunk) < FEW else self.encode_pieces([b for b, _ in chunk])
+            self.known.update(zip([p for _, p in chunk], encoded))
             start = end
 
     def split(self, text: str) -> list[str]:
@@ -160,9 +198,10 @@ class Vocabulary:
 SPLIT = regex.compile(PIECES)
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> str:
-    """Content of a vocabulary file (a megabyte or two), from any store that Spark reads."""
-    return spark.read.text(path, wholetext=True).first()[0]
+def read_vocabulary(path: str) -> str:
+    """Content of a vocabulary file (a megabyte or two); only Spark's driver needs the file."""
+    with open(path.removeprefix("file://"), encoding="utf-8") as content:
+        return content.read()
 
 
 def _per_document(docs: DataFrame, content: str, text: str, digest: bool, keep: list[str] | None) -> DataFrame:
@@ -193,15 +232,15 @@ def _per_document(docs: DataFrame, content: str, text: str, digest: bool, keep:
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` (default: all) with n_tokens and the token ids of every whole text."""
-    return _per_document(docs, read_vocabulary(docs.sparkSession, vocabulary), text, False, keep)
+    return _per_document(docs, read_vocabulary(vocabulary), text, False, keep)
 
 
 def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Encode and decode every whole text: columns ``keep`` with n_tokens and the digests of ids and decoded text."""
-    return _per_document(docs, read_vocabulary(docs.sparkSession, vocabulary), text, True, keep)
+    return _per_document(docs, read_vocabulary(vocabulary), text, True, keep)
 
 
 def round_trip_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Round trip of all documents with the vocabulary in the folder ``TOKENIZER_DIR``."""
-    vocabulary = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return round_trip(table(spark, sf_dir, "documents"), vocabulary, keep=["doc_id"])
