@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +60,17 @@ def base_spans(text: str) -> list[tuple[str, int, int, int]]:
 
 def candidate_spans(text: str, taken: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
     """Random-looking tokens outside the spans ``taken``."""
-    found = []
+    found, order = [], sorted((a, b) for _, a, b, _ in taken)
+    starts, reach = [a for a, _ in order], list(accumulate((b for _, b in order), max))
+
+    def free(start: int, end: int) -> bool:
+        """Of the spans that start before ``end``, none reaches beyond ``start``."""
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
     for m in CANDIDATE.finditer(text):
         token = m[0]
         mixed = any(c.isdigit() for c in token) and token.lower() != token and token.upper() != token
-        if mixed and len(set(token)) >= 12 and not any(a < m.end() and m.start() < b for _, a, b, _ in taken):
+        if mixed and len(set(token)) >= 12 and free(m.start(), m.end()):
             found.append(("random", m.start(), m.end(), _value_hash(token)))
     return found
 
