@@ -104,10 +104,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     # a text's hash tells documents with the same key, or with none, apart
     body = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("mark"), words_of(F.col(text)).alias("words"))
-    # what a row needs of its text is taken before rows multiply, so none carries all words
-    sampled = body.filter(F.size("words") >= SHINGLE).select("doc", "mark", F.size("words").alias("total"), F.expr(
-        f"transform(array(words), w -> transform(sequence(0, size(w) - {SHINGLE}, {step}), i -> {_shingle('w', 'i')}))[0]").alias("hashes")) \
-        .select("doc", "mark", "total", F.posexplode("hashes").alias("nth", "hash"))
+    # the number of words is part of what is exploded, so no row carries all words of its text
+    sampled = body.filter(F.size("words") >= SHINGLE).select("doc", "mark", F.posexplode(F.expr(
+        f"transform(array(words), w -> transform(sequence(0, size(w) - {SHINGLE}, {step}), i -> struct(size(w) AS total, {_shingle('w', 'i')} AS hash)))[0]")).alias("nth", "s")) \
+        .select("doc", "mark", "nth", "s.*")
     first = F.greatest(F.lit(0), F.least(F.col("nth") * step - F.col("place"), F.col("total") - F.col("n_words")))
     # a text with too few shingles for the similarity cannot hold the item
     hits = sampled.join(places, "hash").filter((F.col("total") - SHINGLE + 1) / (F.col("n_words") - SHINGLE + 1) >= SIMILARITY) \
@@ -117,7 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         .join(hits, F.col("id").eqNullSafe(F.col("doc")) & (F.col("sign") == F.col("mark"))) \
         .select("doc", "windows", words_of(F.col("body")).alias("all"))
     cut = F.expr("transform(windows, w -> struct(w.first AS first, w.n_words AS item_words, slice(all, w.first + 1, w.n_words) AS words))")
-    windows = near.select("doc", cut.alias("cut")).select("doc", F.explode("cut").alias("w")).select("doc", "w.*")
+    windows = near.select("doc", F.explode(cut).alias("w")).select("doc", "w.*")
     windows = windows.withColumn("n_words", F.size("words")).filter(F.col("n_words") >= SHINGLE)
     windows = materialize(described(windows), "leak-windows")
 
