@@ -37,7 +37,7 @@ from labelloop.llm.words import SPACED_WORDS, TokenBytes, Words, ends_of, runs,
 from labelloop.session import table
 
 #: Counted id pairs in a part, about, and distinct links of documents that a task weighs, about.
-PART_PAIRS, TASK_LINKS = 250_000, 1_500_000
+PART_PAIRS, TASK_LINKS = 250_000, 1_000_000
 STATISTICS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 

@@ -24,7 +24,7 @@ SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:(?! )[{SPACE}]+[^{SPACE}]*)*
 #: Words that are encoded as one text.
 ROW = 100
 #: Characters of words that a task remembers, about; the memory is emptied when it is full.
-REMEMBERED = 6_000_000
+REMEMBERED = 4_000_000
 #: Bytes of text that a task works on at a time, about.
 SLICE = 2_000_000
 
