@@ -1,4 +1,4 @@
-"""Label review: disagreeing annotators, pictures with several labels, and faulty pseudo-label batches."""
+"""Label review: disagreeing annotators, pictures with several labels, faulty pseudo-label batches and wrong pseudo-labels."""
 
 from __future__ import annotations
 
@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloop.functions.scoring import nonempty
-from labelloop.operators.assembly import PSEUDO_LABEL, batch_imbalance
+from labelloop.operators.assembly import HUMAN_LABEL, PSEUDO_LABEL, attach_payloads_to_tasks, batch_imbalance
 from labelloop.session import table, work_dir
 from labelloop.sources.annotations import task_image
 
 
 # --- annotators ----------------------------------------------------------------
 
+def plain_label(label: Column | str) -> Column:
+    """A label in lower case and without white space around it; null where nothing is left."""
+    return F.nullif(F.regexp_replace(F.lower(label), r"(?U)^\s+|\s+$", ""), F.lit(""))
+
+
 def choice(result: Column) -> Column:
-    """The first choice of the first result that has any, in lower case and without white space around it."""
+    """The first choice of the first result that has any, as a plain label."""
     chosen = F.filter(result, lambda r: F.size(r["value"]["choices"]) > 0)
-    return F.nullif(F.regexp_replace(F.lower(F.get(F.get(chosen, 0)["value"]["choices"], 0)), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    return plain_label(F.get(F.get(chosen, 0)["value"]["choices"], 0))
 
 
 def counted_labels(tasks: DataFrame) -> DataFrame:
@@ -62,15 +67,23 @@ def annotator_agreement_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- conflicting labels ------------------------------------------------------------
 
+def with_picture(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The rows that name an image, with the picture it shows as ``_shown``.
+
+    A picture is a stored content, or a reference where nothing is stored, so rows with equal
+    references or equal bytes meet.
+    """
+    stored = payloads.filter(F.length("content") > 0).groupBy("image_ref").agg(F.min(F.sha2("content", 256)).alias("_content"))
+    return rows.filter(nonempty("image_ref")).join(stored, "image_ref", "left") \
+        .withColumn("_shown", F.coalesce("_content", F.concat(F.lit("ref:"), F.col("image_ref")))).drop("_content")
+
+
 def label_conflicts(samples: DataFrame, payloads: DataFrame) -> DataFrame:
     """Samples of a round that show one picture under different class names.
 
-    A picture is a stored content, or a reference where nothing is stored, so samples with equal
-    references or equal bytes meet.  ``picture`` is the smallest reference of the group.
+    ``picture`` is the smallest reference of the group.
     """
-    stored = payloads.filter(F.length("content") > 0).groupBy("image_ref").agg(F.min(F.sha2("content", 256)).alias("_content"))
-    shown = samples.filter(nonempty("image_ref")).join(stored, "image_ref", "left") \
-        .withColumn("_shown", F.coalesce("_content", F.concat(F.lit("ref:"), F.col("image_ref"))))
+    shown = with_picture(samples, payloads)
     votes = shown.groupBy("round_num", "_shown", "class_name").agg(F.count(F.lit(1)).alias("votes"), F.min("image_ref").alias("_ref"))
     groups = votes.groupBy("round_num", "_shown").agg(
         F.min("_ref").alias("picture"), F.sum("votes").alias("group_size"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
@@ -130,3 +143,49 @@ def batch_recall_job(spark: SparkSession, root: str) -> DataFrame:
     write_rounds_without(samples, recalled, f"{out}/samples")
     recall_report(samples, recalled).write.parquet(f"{out}/report")
     return recalled
+
+
+# --- pseudo-labels against people -------------------------------------------------------
+
+#: What annotators choose when they cannot tell; it names no class.
+NO_OPINION = "unsure"
+
+
+def human_opinions(samples: DataFrame, tasks: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per picture that people labelled, the label they agree on, or null where they differ.
+
+    Of a sample, only the label of its latest round counts.
+    """
+    latest = samples.filter(F.col("source") == HUMAN_LABEL).groupBy("sample_id") \
+        .agg(F.max_by(F.struct("image_ref", F.col("class_name").alias("label")), "round_num").alias("s")).select("s.*")
+    given = latest.unionByName(attach_payloads_to_tasks(tasks, payloads).select("image_ref", "label")) \
+        .withColumn("label", plain_label("label")).filter(F.col("label") != NO_OPINION)
+    return with_picture(given, payloads).groupBy("_shown").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .select("_shown", F.when(F.col("low") == F.col("high"), F.col("low")).alias("human_label"))
+
+
+def check_pseudo_labels(pseudo: DataFrame, opinions: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The named pseudo-labels whose picture people agree on, with ``human_label`` and ``correct``."""
+    named = with_picture(pseudo.filter(plain_label("class_name").isNotNull()), payloads)
+    return named.join(opinions.filter("human_label IS NOT NULL"), "_shown").drop("_shown") \
+        .withColumn("correct", plain_label("class_name") == F.col("human_label"))
+
+
+def pseudo_label_precision(pseudo: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per model version and predicted class, how many pseudo-labels there are, were checked and are right."""
+    by = ["model_version", "predicted_class"]
+    found = checked.groupBy(*by).agg(F.lit(0).cast("bigint").alias("n"), F.count(F.lit(1)).alias("c"), F.count_if("correct").alias("r"))
+    every = pseudo.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("r"))
+    return every.unionByName(found).groupBy(*by).agg(F.sum("n").alias("pseudo_labels"), F.sum("c").alias("checked"), F.sum("r").alias("correct")) \
+        .withColumn("precision", F.when(F.col("checked") > 0, F.col("correct") / F.col("checked")))
+
+
+def pseudo_label_precision_job(spark: SparkSession, root: str) -> DataFrame:
+    """Precision of all pseudo-labels; the wrong ones are written with the label that people gave."""
+    out, payloads = work_dir(spark, "precision"), table(spark, root, "payloads")
+    pseudo = table(spark, root, "pseudo_labels").dropDuplicates(["pl_id"])
+    opinions = human_opinions(table(spark, root, "samples"), table(spark, root, "annotation_tasks"), payloads)
+    check_pseudo_labels(pseudo, opinions, payloads).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.filter("NOT correct").drop("correct").write.parquet(f"{out}/wrong")
+    return pseudo_label_precision(pseudo, checked)

@@ -77,6 +77,16 @@ ACCUMULATION_SCHEMA = ("passed boolean, reason_code string, n bigint, top_label
                        "files_consumed bigint, retrain_requested boolean")
 
 
+def batch_rejection(n: int, top_share: float | None, existing_count: int, max_ratio: float = 0.3,
+                    min_samples: int = 50, max_class_share: float = 0.8) -> str | None:
+    """Why a batch of ``n`` pseudo-labels may not join the training set; the first failure wins."""
+    if n < min_samples:
+        return "too_few_samples"
+    if top_share > max_class_share:
+        return "class_imbalance"
+    return "ratio_exceeded" if n / (existing_count + n) > max_ratio else None
+
+
 def accumulation_round(pseudo: DataFrame, existing_count: int, ledger_path: str,
                        requests_path: str | None = None, max_ratio: float = 0.3,
                        min_samples: int = 50, max_class_share: float = 0.8) -> DataFrame:
@@ -96,14 +106,7 @@ def accumulation_round(pseudo: DataFrame, existing_count: int, ledger_path: str,
     n = int(s["n"] or 0)
     top_label = s["top"]["l"] if s["top"] else None
     top_share = (-s["top"]["nc"] / n) if n else None
-    if n < min_samples:
-        reason = "too_few_samples"
-    elif top_share > max_class_share:
-        reason = "class_imbalance"
-    elif n / (existing_count + n) > max_ratio:
-        reason = "ratio_exceeded"
-    else:
-        reason = None
+    reason = batch_rejection(n, top_share, existing_count, max_ratio, min_samples, max_class_share)
     passed = reason is None
     files = 0
     if passed:

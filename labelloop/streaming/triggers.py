@@ -68,7 +68,7 @@ def mark_new_tasks(stream: DataFrame) -> DataFrame:
         _mark_first, MARKED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
-def _debounce(debounce_s: float, min_annotations: int):
+def debounce(debounce_s: float, min_annotations: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["received_at", "event_id"], kind="mergesort")
         last = frame["prior_last_fire"].iloc[0]
@@ -95,7 +95,7 @@ def process_batch(marked: DataFrame, state: DataFrame, min_annotations: int = 50
                                 .cast("bigint"))
     candidates = counted.filter(F.col("annotated") >= min_annotations) \
         .select("project_id", "event_id", "received_at", "annotated", "prior_last_fire")
-    fires = candidates.groupBy("project_id").applyInPandas(_debounce(debounce_s, min_annotations), FIRES_SCHEMA)
+    fires = candidates.groupBy("project_id").applyInPandas(debounce(debounce_s, min_annotations), FIRES_SCHEMA)
     totals = counted.groupBy("project_id").agg(F.max("annotated").alias("annotated"))
     last_fire = fires.groupBy("project_id").agg(F.max("received_at").alias("_lf"))
     new_state = totals.join(last_fire, "project_id", "left") \
