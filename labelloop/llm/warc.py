@@ -97,21 +97,38 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         F.struct(F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value", F.octet_length("value")).alias("b")).alias("mark"))
 
 
-def _reached(candidates: DataFrame) -> DataFrame:
-    """Mark the candidates on the chain that starts at offset 0 of each file.
+def _reached(nodes: DataFrame) -> DataFrame:
+    """Mark as ``live`` all nodes that a chain of ``next`` reaches from one that is live.
 
-    ``candidates``: file, mark, pos, next.  Every round doubles the distance a
-    pointer spans, so a file of n records takes about log2(n) rounds.
+    ``nodes``: file, pos, end, next, live.  Every round doubles the distance a
+    pointer spans, so a chain of n nodes takes about log2(n) rounds.
     """
-    nodes = cut_lineage(candidates.withColumn("live", F.col("pos") == len(VERSION)))
     while not nodes.filter("live AND next IS NOT NULL").isEmpty():
         hops = nodes.select("file", F.col("pos").alias("next"), F.col("next").alias("further"))
-        marks = nodes.filter("live AND next IS NOT NULL").select("file", F.col("next").alias("pos"), F.lit(True).alias("hit"))
+        marks = nodes.filter("live AND next IS NOT NULL").select("file", F.col("next").alias("pos"), F.lit(True).alias("hit")).distinct()
         nodes = cut_lineage(nodes.join(hops, ["file", "next"], "left").join(marks, ["file", "pos"], "left").select(
-            "file", "mark", "pos", F.col("further").alias("next"), (F.col("live") | F.col("hit").isNotNull()).alias("live")))
+            "file", "pos", "end", F.col("further").alias("next"), (F.col("live") | F.col("hit").isNotNull()).alias("live")))
     return nodes
 
 
+def _torn_records(placed: DataFrame) -> DataFrame:
+    """The records that do not end at the next version line: file, pos and end (null: the end of the file).
+
+    All other pieces lead to the piece after them, so only torn ones need to be followed: from where
+    one ends, the chain runs on to the next torn piece.
+    """
+    torn = cut_lineage(placed.filter(~F.col("span").eqNullSafe(F.col("size"))).select("file", "pos", (F.col("pos") + F.col("span")).alias("end")))
+    ends = torn.join(placed.select("file", F.col("pos").alias("end")), ["file", "end"], "left_semi")
+    stops = torn.select("file", F.col("pos").alias("at"), F.col("pos").alias("stop"), F.lit(None).cast("long").alias("pos")) \
+        .unionByName(ends.select("file", F.col("end").alias("at"), F.lit(None).cast("long").alias("stop"), "pos"))
+    onward = Window.partitionBy("file").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    hops = stops.withColumn("next", F.min("stop").over(onward)).filter("pos IS NOT NULL").select("file", "pos", F.col("at").alias("end"), "next")
+    starts = torn.groupBy("file").agg(F.min("pos").alias("pos")).withColumn("start", F.lit(True))
+    nodes = torn.select("file", "pos").join(hops, ["file", "pos"], "left").join(starts, ["file", "pos"], "left") \
+        .select("file", "pos", "end", "next", F.col("start").isNotNull().alias("live"))
+    return _reached(cut_lineage(nodes)).filter("live").select("file", "pos", "end")
+
+
 def _whole_records(spark: SparkSession, path: str) -> DataFrame:
     """One row (value) per verified record, without its version line."""
     pieces = _pieces(spark, path)
@@ -122,17 +139,23 @@ def _whole_records(spark: SparkSession, path: str) -> DataFrame:
     sized = materialize(pieces.select(
         "file", "block", F.monotonically_increasing_id().alias("place"), "mark", size.alias("size"),
         (F.octet_length(header) + len(END) + content + len(END) + len(VERSION)).alias("span")), "warc-pieces")
-    placed = bucketed_running_sum(sized, ["file"], "block", [F.col("place")], ["size"]) \
-        .withColumn("pos", F.col("size_cum") - F.col("size"))
-    # offsets count from the first byte after the version line; the text before the first one is no record
-    nodes = _reached(placed.filter("pos > 0").select("file", "mark", "pos", (F.col("pos") + F.col("span")).alias("next")))
     first = pieces.filter("value <> ''").select("mark", "value")
-    if nodes.filter("NOT live").isEmpty():
+    # the text before a file's first version line is empty and no record
+    if sized.filter((F.col("size") > len(VERSION)) & ~F.col("span").eqNullSafe(F.col("size"))).isEmpty():
         return first.select("value")
-    owner = F.last(F.when(F.col("live"), F.col("pos")), ignorenulls=True).over(Window.partitionBy("file").orderBy("pos"))
-    owned = nodes.withColumn("owner", owner).filter("owner IS NOT NULL")
-    cut = owned.filter("NOT live").select("file", "owner").distinct()
-    marks = materialize(owned.join(cut, ["file", "owner"], "left_semi").select("mark").distinct(), "warc-cut-marks")
+    placed = cut_lineage(bucketed_running_sum(sized, ["file"], "block", [F.col("place")], ["size"])
+                         .withColumn("pos", F.col("size_cum") - F.col("size")).filter("pos > 0")
+                         .select("file", "block", "mark", "pos", "size", "span"))
+    torn = _torn_records(placed)
+    # the number of torn records up to a piece names the one that it can be part of
+    counted = cut_lineage(bucketed_running_sum(
+        placed.join(torn.withColumn("torn", F.lit(1)), ["file", "pos"], "left").fillna(0, ["torn"]),
+        ["file"], "block", [F.col("pos")], ["torn"]).select("file", "pos", "end", "mark", "torn", "torn_cum"))
+    holders = counted.filter("torn = 1").select("file", "torn_cum", F.col("pos").alias("holder"), F.col("end").alias("until"))
+    held = F.col("holder").isNotNull() & (F.col("until").isNull() | (F.col("pos") < F.col("until")))
+    owned = counted.join(holders, ["file", "torn_cum"], "left").select(
+        "file", "pos", "mark", held.alias("held"), F.when(held, F.col("holder")).otherwise(F.col("pos")).alias("owner"))
+    marks = materialize(owned.filter("held").select("mark").distinct(), "warc-cut-marks")
     # records with the content of a cut piece are built here too, whether they are cut or not
     parts = owned.join(marks, "mark", "left_semi").select("file", "owner", "pos", "mark")
     texts = first.join(marks, "mark", "left_semi").dropDuplicates(["mark"])
