@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,11 +31,9 @@ def image_features(checked: DataFrame, size: int = INPUT_SIZE, cells: int = CELL
     """Features of every distinct picture: the mean of ``cells`` x ``cells`` parts of its normalized model input."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, transforms.SLICE):
-                part = batch.slice(start, transforms.SLICE)
-                tensors = transforms.eval_tensors(*(part.column(c).to_pylist() for c in ("pixels", "width", "height")), size)
-                means = [np.asarray(t).reshape(3, cells, size // cells, cells, size // cells).mean(axis=(2, 4)).ravel().tolist() for t in tensors]
-                yield pa.RecordBatch.from_arrays([part.column("picture"), pa.array(means, pa.list_(pa.float32()))], names=["picture", "features"])
+            tensors = transforms.eval_tensors(*(batch.column(c).to_pylist() for c in ("pixels", "width", "height")), size)
+            means = [t.reshape(3, cells, size // cells, cells, size // cells).mean(axis=(2, 4)).ravel().tolist() for t in tensors]
+            yield pa.RecordBatch.from_arrays([batch.column("picture"), pa.array(means, pa.list_(pa.float32()))], names=["picture", "features"])
     # the shuffle that finds copies also spreads the work over all tasks
     distinct = checked.filter("picture IS NOT NULL").select("picture", "pixels", "width", "height").dropDuplicates(["picture"])
     return distinct.mapInArrow(run, "picture string, features array<float>")

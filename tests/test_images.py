@@ -2,6 +2,7 @@
 
 import math
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -80,6 +81,24 @@ def test_preprocess_shape():
         assert transforms.eval_tensor(px, 8, 6, size).shape == (3, size, size)
 
 
+@pytest.mark.parametrize("width, height", [(8, 8), (20, 4), (4, 20), (300, 260), (1, 1)])
+def test_model_inputs_are_the_normalized_crop_of_the_resized_image(width, height):
+    px = np.random.default_rng(2).integers(0, 256, width * height * 3, dtype=np.uint8).tobytes()
+    resized = transforms.resize_shorter(transforms.rgb_array(px, width, height), int(224 * transforms.RESIZE_RATIO))
+    want = transforms.normalize(transforms.center_crop(resized, 224))
+    for got in transforms.eval_tensors([px] * 2, [width] * 2, [height] * 2, 224):
+        assert np.allclose(got, want, rtol=0, atol=1e-6)
+
+
+def test_model_inputs_take_no_memory_for_what_the_crop_drops():
+    tracemalloc.start()
+    try:
+        assert [t.shape for t in transforms.eval_tensors([bytes(800 * 2 * 3)], [800], [2], 224)] == [(3, 224, 224)]
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_drop_flagged_can_keep_duplicate_keepers(spark):
     flags = spark.createDataFrame(
         [("a", False, False, False, False, False, False, True, True),
