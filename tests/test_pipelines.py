@@ -1,6 +1,10 @@
 """Snapshots, planted corruptions and augmentation on the stored tables."""
 
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tables import sf
@@ -55,6 +59,24 @@ def test_augmentation_is_seeded(spark):
     assert all(len(r["tensor"]) == 3 * 16 * 16 for r in a.values())
 
 
+@pytest.mark.parametrize("job", [transforms.augment_images_job])
+def test_written_tensors_are_whole_hashed_and_compressed(spark, tmp_path, job):
+    rng = np.random.default_rng(3)
+    rows = [(f"img-{i}", 8, 8, bytearray(rng.integers(0, 256, 192, np.uint8).tobytes())) for i in range(40)]
+    spark.createDataFrame(rows, "image_ref string, width int, height int, pixels binary") \
+        .write.parquet(str(tmp_path / "payloads.parquet"))
+    listed = job(spark, str(tmp_path))
+    assert "tensor" not in listed.columns
+    files = listed.inputFiles()
+    written = spark.read.parquet(*files)
+    whole = (F.size("tensor") == 3 * 224 * 224) & (F.xxhash64("tensor") == F.col("tensor_hash"))
+    assert written.filter(whole).count() == len(rows)
+    assert {(r["image_ref"], r["tensor_hash"]) for r in listed.collect()} \
+        == {(r["image_ref"], r["tensor_hash"]) for r in written.select("image_ref", "tensor_hash").collect()}
+    groups = [pq.ParquetFile(urlparse(f).path).metadata.row_group(0) for f in files]
+    assert {g.column(i).compression for g in groups for i in range(g.num_columns)} == {"ZSTD"}
+
+
 def test_column_drift_agrees_with_detect_drift(spark):
     from labelloop.operators import drift
     root = sf("0.01")
