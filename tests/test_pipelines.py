@@ -59,7 +59,7 @@ def test_augmentation_is_seeded(spark):
     assert all(len(r["tensor"]) == 3 * 16 * 16 for r in a.values())
 
 
-@pytest.mark.parametrize("job", [transforms.augment_images_job])
+@pytest.mark.parametrize("job", [transforms.augment_images_job, transforms.preprocess_images_job])
 def test_written_tensors_are_whole_hashed_and_compressed(spark, tmp_path, job):
     rng = np.random.default_rng(3)
     rows = [(f"img-{i}", 8, 8, bytearray(rng.integers(0, 256, 192, np.uint8).tobytes())) for i in range(40)]
