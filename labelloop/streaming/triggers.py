retrain_triggers: mark new tasks with built-in stream de-duplication

Symptom: retrain_triggers spent most of its CPU time in Python, one call and several small pandas frames for each annotated task.
Evidence: On the check's larger input it took 10,493 CPU seconds a GB. Python took 8,882 of 11,085 task seconds a GB (not scaled to machine speed), nearly all in the four stages that mark new tasks.
Fix: dropDuplicates by project and task keeps the known tasks, and a window marks the earliest event of each new task. Events and new tasks share one shuffle, so the source is still read and parsed once. A running stream needs a new checkpoint and output folder and must replay its source, since the old keyed state can't be continued.
Effect: at 1 GB of input CPU 2259 -> 992 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 9598 -> 1674 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.20 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 228 -> 245 MB; with hot keys, at 1 GB of input CPU 2384 -> 1017 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -5,27 +5,23 @@ An ``ANNOTATION_CREATED`` event fires when its project has at least
 firing is at least ``debounce_s`` seconds earlier.  The count never resets
 and suppressed events do not move the clock.
 
-Which task is new is keyed state of the stream itself:
-``applyInPandasWithState`` keyed by ``(project, task)`` marks the first
-event of each task, and Spark keeps that state in its checkpointed state
-store, so a micro-batch touches only the tasks it holds.  The per-project
-count and last firing are a small table versioned by micro-batch beside the
-sink; a batch reads the version of the batch before it and writes its own,
-so a replayed batch recomputes the same result.  Inside a batch the count
-is a running sum over new tasks; only the debounce, which depends on
-earlier firings, runs per project in ``applyInPandas`` over that batch's
-candidate events.
+Which task is new is state of the stream itself: a de-duplication by
+``(project, task)`` lets the first event of each task through, and Spark
+keeps the known tasks in its checkpointed state store, so a micro-batch
+touches only the tasks it holds.  The per-project count and last firing are
+a small table versioned by micro-batch beside the sink; a batch reads the
+version of the batch before it and writes its own, so a replayed batch
+recomputes the same result.  Inside a batch the count is a running sum over
+new tasks; only the debounce, which depends on earlier firings, runs per
+project in ``applyInPandas`` over that batch's candidate events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from labelloop.sources.annotations import parse_webhooks
 from labelloop.streaming.sinks import read_batches, write_batch
@@ -33,8 +29,7 @@ from labelloop.streaming.sinks import read_batches, write_batch
 CREATED = "ANNOTATION_CREATED"
 FIRES_SCHEMA = "project_id bigint, event_id bigint, received_at timestamp, annotated bigint"
 STATE_SCHEMA = "project_id bigint, annotated bigint, last_fire timestamp"
-MARKED_SCHEMA = "event_id bigint, received_at timestamp, project_id bigint, task_id bigint, is_new int"
-#: Stands in for a missing task id in the state key; such events count as never new.
+#: A task id that stands for no task; such events count as never new, as those without one.
 NO_TASK = -1
 
 
@@ -45,27 +40,24 @@ def counted_events(events: DataFrame) -> DataFrame:
         .select("event_id", "received_at", "project_id", "task_id")
 
 
-def _mark_first(key, frames: Iterator[pd.DataFrame], state):
-    """Per (project, task): flag the earliest event of a task never seen before."""
-    seen = state.exists
-    for frame in frames:
-        frame = frame.sort_values(["received_at", "event_id"], kind="mergesort")
-        flags = [0] * len(frame)
-        if not seen and key[1] != NO_TASK and len(frame):
-            flags[0] = 1
-            seen = True
-        out = frame.assign(is_new=flags)
-        out["task_id"] = out["task_id"].where(out["task_id"] != NO_TASK, None)
-        yield out[["event_id", "received_at", "project_id", "task_id", "is_new"]]
-    if seen and not state.exists:
-        state.update((True,))
+def with_new_tasks(stream: DataFrame) -> DataFrame:
+    """Counted events, and a row with ``new_task`` for each task never seen before, kept as stream state."""
+    events = counted_events(stream).repartition("project_id", "task_id")
+
+    def rows(part: DataFrame, new_task: bool) -> DataFrame:
+        # aliases leave both parts the same shuffle below, so the stream is read and parsed once
+        return part.select(*[F.col(c).alias(c) for c in part.columns], F.lit(new_task).alias("new_task"))
+
+    return rows(events, False).unionByName(rows(events.dropDuplicates(["project_id", "task_id"]), True))
 
 
-def mark_new_tasks(stream: DataFrame) -> DataFrame:
-    """Counted events with ``is_new`` = 1 on the first event of each task, kept as stream state."""
-    ev = counted_events(stream).withColumn("task_id", F.coalesce("task_id", F.lit(NO_TASK).cast("bigint")))
-    return ev.groupBy("project_id", "task_id").applyInPandasWithState(
-        _mark_first, MARKED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def mark_new_tasks(batch: DataFrame) -> DataFrame:
+    """The events of one batch of ``with_new_tasks``, with ``is_new`` = 1 on the earliest event of each new task."""
+    in_task = Window.partitionBy("project_id", "task_id").orderBy(
+        F.desc("new_task"), F.asc_nulls_last("received_at"), F.asc_nulls_last("event_id"))
+    follows_new = F.lag("new_task", 1, False).over(in_task)
+    return batch.withColumn("is_new", F.when(F.col("task_id") != NO_TASK, follows_new.cast("int")).otherwise(0)) \
+        .filter(~F.col("new_task")).drop("new_task")
 
 
 def debounce(debounce_s: float, min_annotations: int):
@@ -111,17 +103,17 @@ def start_triggers(stream: DataFrame, root: str, checkpoint: str, min_annotation
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        marked = mark_new_tasks(batch).persist()
         states = read_batches(spark, f"{root}/state", STATE_SCHEMA).filter(F.col("batch") < batch_id)
         top = states.agg(F.max("batch")).first()[0]
         state = states.filter(F.col("batch") == F.lit(top)).drop("batch") if top is not None \
             else spark.createDataFrame([], STATE_SCHEMA)
-        fires, new_state = process_batch(batch, state, min_annotations, debounce_s)
+        fires, new_state = process_batch(marked, state, min_annotations, debounce_s)
         write_batch(fires, f"{root}/fires", batch_id)
         write_batch(new_state, f"{root}/state", batch_id)
-        batch.unpersist()
+        marked.unpersist()
 
-    writer = mark_new_tasks(stream).writeStream.foreachBatch(deliver) \
+    writer = with_new_tasks(stream).writeStream.foreachBatch(deliver) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -104,6 +104,24 @@ def test_triggers_debounce_across_restart(spark, tmp_path):
     assert got == sorted(_expected(events))
 
 
+def test_each_task_is_new_once_at_its_earliest_event(spark, tmp_path, capsys):
+    # in the first part, task 1 has its earliest event last; None and -1 are events without a task
+    first = [_event(2, 30, 1), _event(3, 20, 1), _event(4, 20, 2), _event(1, 10, 1), _event(6, 5, None), _event(8, 5, -1)]
+    second = [_event(10, 1, 1), _event(12, 60, 3), _event(14, 60, 3), _event(16, 60, 3, project=8), _event(18, 60, None)]
+    marked, read, src = {}, 0, str(tmp_path / "src")
+    for part, name in ((first, "a"), (second, "b")):
+        spark.createDataFrame(part, EVENT).repartition(3).write.parquet(f"{src}/{name}")
+        stream = triggers.with_new_tasks(spark.readStream.schema(EVENT).parquet(f"{src}/*"))
+        query = stream.writeStream.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).foreachBatch(
+            lambda batch, _: marked.update({r["event_id"]: r["is_new"] for r in triggers.mark_new_tasks(batch).collect()})).start()
+        query.awaitTermination()
+        read += sum(p.numInputRows for p in query.recentProgress)
+    assert marked == {1: 1, 2: 0, 3: 0, 4: 1, 6: 0, 8: 0, 10: 0, 12: 1, 14: 0, 16: 1, 18: 0}
+    assert read == len(first + second)
+    stream.explain()
+    assert "InPandas" not in capsys.readouterr().out
+
+
 REQ = "req_id bigint, ts timestamp, job string, instance string, handler string, method string, status int, duration_s double"
 
 
