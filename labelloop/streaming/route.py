@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,9 @@ def start_routing(stream: DataFrame, log_root: str, pseudo_root: str, checkpoint
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", F.coalesce(F.to_date("logged_at"), F.lit("1970-01-01").cast("date")))
+        # its days and its rows are both needed: kept on disk, so the source is read and scored once
+        batch = batch.withColumn("day", F.coalesce(F.to_date("logged_at"), F.lit("1970-01-01").cast("date"))) \
+            .persist(StorageLevel.DISK_ONLY)
         # a replayed batch replaces its own earlier output, so that is not compared
         earlier = read_batches(spark, log_root, f"{LOG_SCHEMA}, day date").filter(F.col("batch") < batch_id)
         new = not_yet_logged(batch, earlier).persist()
@@ -46,6 +49,7 @@ def start_routing(stream: DataFrame, log_root: str, pseudo_root: str, checkpoint
         write_batch(new.drop("day").filter((F.col("route") == scoring.AUTO_ACCUMULATE) & scoring.nonempty("image_ref")),
                     pseudo_root, batch_id)
         new.unpersist()
+        batch.unpersist()
 
     writer = routed(stream, **params).writeStream.foreachBatch(deliver) \
         .option("checkpointLocation", checkpoint)

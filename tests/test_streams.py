@@ -49,6 +49,22 @@ def test_late_predictions_are_logged_once(spark, tmp_path):
     assert [r["pred_id"] for r in spark.read.parquet(f"{out}/pseudo").collect()] == [3]
 
 
+def test_routing_reads_each_arrival_once(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    rows = [_pred(i, i % 3, [0.97, 0.03], 0.97) for i in range(12)]
+    _write(spark, rows + rows[:2], f"{src}/d0")
+    reads = spark.sparkContext.accumulator(0)
+
+    def version(value):
+        reads.add(1)
+        return value
+
+    stream = spark.readStream.schema(PRED).parquet(f"{src}/*").withColumn("model_version", F.udf(version)("model_version"))
+    route.start_routing(stream, f"{out}/log", f"{out}/pseudo", f"{out}/ck").awaitTermination()
+    assert sorted(r["pred_id"] for r in spark.read.parquet(f"{out}/pseudo").collect()) == list(range(12))
+    assert reads.value == len(rows) + 2
+
+
 def test_metrics_stream_counts_each_prediction_once(spark, tmp_path):
     rows = [_pred(i, i % 3, [0.6, 0.4], 0.6) for i in range(30)]
     rows += rows[:4]
